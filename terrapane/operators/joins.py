@@ -1,0 +1,22 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Largest row count that :func:`small_side` will broadcast.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
+
+    The check runs a bounded count (it stops after ``max_rows + 1`` rows) on
+    a persisted copy, so the small side is computed once.  Beyond the limit
+    the frame is returned unchanged and Spark plans a shuffle join, which
+    adaptive execution may still turn into a broadcast from runtime sizes.
+    """
+    df = df.persist()
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
