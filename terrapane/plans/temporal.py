@@ -32,6 +32,11 @@ def _stat(spark: SparkSession, root: str, *cols: str) -> DataFrame:
     return _features(spark, root).select(*KEYS, *cols)
 
 
+def rolling_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """All rolling statistics of each full window, one column per output."""
+    return _features(spark, root)
+
+
 def rolling_windows(spark: SparkSession, root: str) -> DataFrame:
     """Five-quarter windows per pixel series: ``start``, end ``period`` and ``values``."""
     w = _windows(spark, root)
