@@ -1,8 +1,200 @@
-def _missing(*a):
-    raise NotImplementedError
+"""Spatial texture jobs over the four-band mosaics (``mosaic_px``).
 
+Six families (``mean``, ``ndvi``, ``lac``, ``pantex``, ``hog``, ``lbpm``) are
+native window-function plans (:mod:`terrapane.operators.focal`); four
+(``gabor``, ``fourier``, ``sfs``, ``orb``) need array kernels and run per
+block with a halo (:mod:`terrapane.operators.blocks`).  Every job returns
+one row per mosaic pixel and window size.
+"""
 
-def __getattr__(name):
-    if name.startswith("__"):
-        raise AttributeError(name)
-    return _missing if name.islower() else "SELECT 1"
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from terrapane.operators import blocks as B
+from terrapane.operators import focal as FO
+from terrapane.session import output_dir
+from terrapane.sources.tables import read_table
+
+PIXEL = ["zone", "period", "x", "y", "scale"]
+#: Window sizes of each family, as the feature job runs them.
+FAMILY_SCALES = {
+    "mean": (3, 5, 7), "ndvi": (3, 5, 7), "lac": (3, 5, 7), "pantex": (3, 5, 7),
+    "hog": (3, 5, 7), "lbpm": (3, 5, 7), "gabor": (3, 5, 7),
+    "fourier": (31, 51, 71), "sfs": (31, 51, 71), "orb": (31, 51, 71),
+}
+
+
+def _mosaic(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "mosaic_px")
+
+
+def _native(spark: SparkSession, root: str, family: str) -> DataFrame:
+    f = FO.focal_features(_mosaic(spark, root), (family,), FAMILY_SCALES[family])
+    return f.select(*PIXEL, *[F.col(f"{family}_{o}").alias(o) for o in FO.OUTPUTS[family]])
+
+
+def _blocked(spark: SparkSession, root: str, family: str) -> DataFrame:
+    f = B.block_features(_mosaic(spark, root), family, FAMILY_SCALES[family])
+    return f.select(*PIXEL, *B.OUTPUTS[family])
+
+
+def focal_mean(spark: SparkSession, root: str) -> DataFrame:
+    """Windowed mean and variance of the visible brightness at sizes 3, 5, 7."""
+    return _native(spark, root, "mean")
+
+
+def focal_ndvi(spark: SparkSession, root: str) -> DataFrame:
+    """Windowed mean and variance of the vegetation index at sizes 3, 5, 7."""
+    return _native(spark, root, "ndvi")
+
+
+def lacunarity(spark: SparkSession, root: str) -> DataFrame:
+    """Gliding-box lacunarity of quantized brightness at sizes 3, 5, 7."""
+    return _native(spark, root, "lac")
+
+
+def pantex(spark: SparkSession, root: str) -> DataFrame:
+    """Least co-occurrence contrast over ten displacement vectors at sizes 3, 5, 7."""
+    return _native(spark, root, "pantex")
+
+
+def hog(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics of the normalised gradient-orientation histogram at sizes 3, 5, 7."""
+    return _native(spark, root, "hog")
+
+
+def lbp_moments(spark: SparkSession, root: str) -> DataFrame:
+    """Local binary pattern share and code moments at sizes 3, 5, 7."""
+    return _native(spark, root, "lbpm")
+
+
+def gabor(spark: SparkSession, root: str) -> DataFrame:
+    """Mean response of 14 oriented filters, with their mean and variance, at sizes 3, 5, 7."""
+    return _blocked(spark, root, "gabor")
+
+
+def fourier(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and variance of the radial power spectrum at sizes 31, 51, 71."""
+    return _blocked(spark, root, "fourier")
+
+
+def structural_features(spark: SparkSession, root: str) -> DataFrame:
+    """Line-length statistics along eight directions at sizes 31, 51, 71."""
+    return _blocked(spark, root, "sfs")
+
+
+def orb_keypoints(spark: SparkSession, root: str) -> DataFrame:
+    """Corner keypoint score statistics at sizes 31, 51, 71."""
+    return _blocked(spark, root, "orb")
+
+
+def spatial_long(mosaic: DataFrame, families: Sequence[str] = tuple(FAMILY_SCALES)) -> DataFrame:
+    """Every requested family in long form: one row per pixel, family, scale and output.
+
+    Native families of the same window sizes share one window plan; block
+    families share one halo shuffle.  Rows are
+    ``zone, period, x, y, feature, scale, output, value``.
+    """
+    parts = []
+    native = [f for f in families if f in FO.OUTPUTS]
+    for scales in sorted({FAMILY_SCALES[f] for f in native}):
+        fams = [f for f in native if FAMILY_SCALES[f] == scales]
+        parts.append(_unpivot(FO.focal_features(mosaic, fams, scales),
+                              {f: FO.OUTPUTS[f] for f in fams}))
+    blocked = {f: FAMILY_SCALES[f] for f in families if f in B.OUTPUTS}
+    if blocked:
+        parts.append(B.block_features_long(mosaic, blocked))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _unpivot(wide: DataFrame, outputs: dict[str, Sequence[str]]) -> DataFrame:
+    pairs = [F.struct(F.lit(f).alias("feature"), F.lit(o).alias("output"),
+                      F.col(f"{f}_{o}").cast("double").alias("value"))
+             for f, outs in outputs.items() for o in outs]
+    long = wide.select(*PIXEL, F.explode(F.array(*pairs)).alias("v"))
+    return long.select("zone", "period", "x", "y", "v.feature", "scale", "v.output", "v.value")
+
+
+def write_spatial_features(long: DataFrame, out: str) -> None:
+    """File the layers by zone, family and quarter; each partition is one set of layers."""
+    (long.repartition("zone", "feature", "period").sortWithinPartitions("scale", "output", "y", "x")
+     .write.mode("overwrite").partitionBy("zone", "feature", "period").parquet(out))
+
+
+def spatial_feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """All ten texture families at their three window sizes, filed by zone, family and quarter."""
+    out = output_dir(spark, root, "spatial_features")
+    write_spatial_features(spatial_long(_mosaic(spark, root)), out)
+    return spark.read.parquet(out).select("zone", "period", "x", "y", "feature", "scale",
+                                          "output", "value")
+
+
+# --- DuckDB statements that state the same results -------------------------------
+
+_CELLS = """
+m AS (SELECT zone, period, x, y,
+        CASE WHEN NOT (isfinite(B2) AND isfinite(B3) AND isfinite(B4)) THEN NULL
+             ELSE (CAST(B2 AS DOUBLE) + CAST(B3 AS DOUBLE) + CAST(B4 AS DOUBLE)) / 3 END AS g,
+        CASE WHEN NOT (isfinite(B8) AND isfinite(B4)) OR CAST(B8 AS DOUBLE) + CAST(B4 AS DOUBLE) = 0 THEN NULL
+             ELSE (CAST(B8 AS DOUBLE) - CAST(B4 AS DOUBLE)) / (CAST(B8 AS DOUBLE) + CAST(B4 AS DOUBLE)) END AS nd
+      FROM mosaic_px),
+s(scale, r) AS (VALUES (3, 1), (5, 2), (7, 3)),
+c AS (SELECT zone, period, x, y, CAST(floor(255.0 * least(greatest(g, 0.0), 4000.0) / 4000.0) AS INT) AS g8
+      FROM m WHERE g IS NOT NULL)
+"""
+
+_WINDOW = """q.zone = p.zone AND q.period = p.period
+  AND q.x BETWEEN p.x - s.r AND p.x + s.r AND q.y BETWEEN p.y - s.r AND p.y + s.r"""
+
+FOCAL_MEAN_SQL = f"""
+WITH {_CELLS}
+SELECT p.zone, p.period, p.x, p.y, s.scale, avg(q.g) AS mean, var_pop(q.g) AS variance
+FROM m p CROSS JOIN s JOIN m q ON {_WINDOW}
+GROUP BY p.zone, p.period, p.x, p.y, s.scale
+"""
+
+FOCAL_NDVI_SQL = f"""
+WITH {_CELLS}
+SELECT p.zone, p.period, p.x, p.y, s.scale, avg(q.nd) AS mean, var_pop(q.nd) AS variance
+FROM m p CROSS JOIN s JOIN m q ON {_WINDOW}
+GROUP BY p.zone, p.period, p.x, p.y, s.scale
+"""
+
+LACUNARITY_SQL = f"""
+WITH {_CELLS},
+b AS (SELECT a.zone, a.period, a.x, a.y,
+        CAST(greatest(a.g8, e.g8, f.g8, h.g8) - least(a.g8, e.g8, f.g8, h.g8) + 1 AS DOUBLE) AS mm
+      FROM c a
+      JOIN c e ON e.zone = a.zone AND e.period = a.period AND e.x = a.x + 1 AND e.y = a.y
+      JOIN c f ON f.zone = a.zone AND f.period = a.period AND f.x = a.x AND f.y = a.y + 1
+      JOIN c h ON h.zone = a.zone AND h.period = a.period AND h.x = a.x + 1 AND h.y = a.y + 1)
+SELECT p.zone, p.period, p.x, p.y, s.scale,
+       CASE WHEN count(b.mm) > 0 THEN count(b.mm) * sum(b.mm * b.mm) / (sum(b.mm) * sum(b.mm)) END AS lac
+FROM m p CROSS JOIN s LEFT JOIN b ON b.zone = p.zone AND b.period = p.period
+  AND b.x BETWEEN p.x - s.r AND p.x + s.r - 1 AND b.y BETWEEN p.y - s.r AND p.y + s.r - 1
+GROUP BY p.zone, p.period, p.x, p.y, s.scale
+"""
+
+PANTEX_SQL = f"""
+WITH {_CELLS},
+v(dx, dy) AS (VALUES (1, 0), (2, 0), (0, 1), (0, 2), (1, 1), (1, -1), (2, 1), (2, -1), (1, 2), (1, -2)),
+d AS (SELECT a.zone, a.period, a.x, a.y, v.dx, v.dy, CAST((a.g8 - b.g8) * (a.g8 - b.g8) AS DOUBLE) AS d2
+      FROM c a CROSS JOIN v JOIN c b ON b.zone = a.zone AND b.period = a.period
+        AND b.x = a.x + v.dx AND b.y = a.y + v.dy),
+w AS (SELECT p.zone, p.period, p.x, p.y, s.scale, d.dx, d.dy, avg(d.d2) AS contrast
+      FROM m p CROSS JOIN s JOIN d ON d.zone = p.zone AND d.period = p.period
+        AND d.x BETWEEN p.x - s.r AND p.x + s.r AND d.x + d.dx BETWEEN p.x - s.r AND p.x + s.r
+        AND d.y BETWEEN p.y - s.r AND p.y + s.r AND d.y + d.dy BETWEEN p.y - s.r AND p.y + s.r
+      GROUP BY ALL)
+SELECT p.zone, p.period, p.x, p.y, s.scale, min(w.contrast) AS "min"
+FROM m p CROSS JOIN s LEFT JOIN w ON w.zone = p.zone AND w.period = p.period AND w.x = p.x
+  AND w.y = p.y AND w.scale = s.scale
+GROUP BY p.zone, p.period, p.x, p.y, s.scale
+"""
