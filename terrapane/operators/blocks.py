@@ -152,11 +152,22 @@ class Block:
 
 
 def _window_sum(a: np.ndarray, r: int) -> np.ndarray:
-    """Sum of ``a`` over the (2r+1)^2 window around each cell (zero outside the array)."""
-    p = np.pad(a, ((r + 1, r), (r + 1, r)))
-    c = p.cumsum(0).cumsum(1)
-    s = 2 * r + 1
-    return c[s:, s:] - c[:-s, s:] - c[s:, :-s] + c[:-s, :-s]
+    """Sum of ``a`` over the (2r+1)^2 window around each cell (zero outside the array).
+
+    Shifted adds along each axis rather than an integral image: every cell
+    sums the same neighbours in the same order whatever the array size, so
+    results do not depend on the block size, and a window of zeros sums to
+    exactly zero next to large values.
+    """
+    rows = np.zeros_like(a, dtype=float)
+    p = np.pad(a.astype(float), ((0, 0), (r, r)))
+    for k in range(2 * r + 1):
+        rows += p[:, k:k + a.shape[1]]
+    out = np.zeros_like(rows)
+    p = np.pad(rows, ((r, r), (0, 0)))
+    for k in range(2 * r + 1):
+        out += p[k:k + a.shape[0], :]
+    return out
 
 
 def _window_max(a: np.ndarray, r: int) -> np.ndarray:

@@ -168,14 +168,18 @@ def _hog_bin(gx: Column, gy: Column) -> Column:
 
 def _lbp_code(center: Column, ring: Sequence[Column]) -> Column:
     """Rotation-invariant uniform code from the eight neighbour bits: the number
-    of set bits if the circular pattern has at most two transitions, else 9."""
+    of set bits if the circular pattern has at most two transitions, else 9.
+    NULL when the centre or a neighbour is missing."""
     ones = ring[0]
     for b in ring[1:]:
         ones = ones + b
     changes = F.abs(ring[-1] - ring[0])
     for a, b in zip(ring, ring[1:]):
         changes = changes + F.abs(b - a)
-    return F.when(center.isNotNull(), F.when(changes <= 2, ones).otherwise(F.lit(LBP_CODES - 1)))
+    known = center.isNotNull()
+    for b in ring:
+        known = known & b.isNotNull()
+    return F.when(known, F.when(changes <= 2, ones).otherwise(F.lit(LBP_CODES - 1)))
 
 
 def _needs_vertical(families: Sequence[str]) -> bool:
@@ -367,7 +371,7 @@ def _finish(families: Sequence[str], r: int) -> dict[str, Column]:
         pos = F.when(var > 1e-12, var)
         out["lbpm.max"] = F.greatest(*[s(f"lbpm_p{k}") for k in range(LBP_CODES)])
         out["lbpm.mean"] = k1
-        out["lbpm.variance"] = F.greatest(var, F.lit(0.0))
+        out["lbpm.variance"] = F.when(var.isNotNull(), F.greatest(var, F.lit(0.0)))
         out["lbpm.skew"] = m3 / F.pow(pos, 1.5)
         out["lbpm.kurtosis"] = m4 / (pos * pos) - 3.0
     return out
