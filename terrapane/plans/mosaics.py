@@ -9,6 +9,7 @@ from terrapane.functions.columns import nan_to_null
 from terrapane.operators import mosaic as M
 from terrapane.operators import temporal as T
 from terrapane.session import output_dir
+from terrapane.sources.sinks import write_layers
 from terrapane.sources.tables import read_table
 
 
@@ -60,8 +61,7 @@ def require_rows(df: DataFrame, what: str) -> None:
 
 def write_multiband_mosaics(image: DataFrame, out: str) -> None:
     """One image per zone and quarter: a partition folder ``zone=/period=``."""
-    (image.repartition("zone", "period").sortWithinPartitions("y", "x")
-     .write.mode("overwrite").partitionBy("zone", "period").parquet(out))
+    write_layers(image, out, ("zone", "period"))
 
 
 def multiband_mosaics(spark: SparkSession, root: str) -> DataFrame:
@@ -86,9 +86,7 @@ def single_band_mosaics(spark: SparkSession, root: str) -> DataFrame:
     """
     tiles = _tiles(spark, root)
     out = output_dir(spark, root, "single_band_mosaics")
-    (single_band_layers(tiles, 1.0).repartition("zone", "band", "period")
-     .sortWithinPartitions("y", "x")
-     .write.mode("overwrite").partitionBy("zone", "band", "period").parquet(out))
+    write_layers(single_band_layers(tiles, 1.0), out, ("zone", "band", "period"))
     return spark.read.parquet(out).select(*M.CELL, "value")
 
 
@@ -96,8 +94,7 @@ def interpolate_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Linear gap filling along time, written as one stack per zone, tile and band."""
     filled = T.interpolate_gaps(_tiles(spark, root))
     out = output_dir(spark, root, "interpolated_stacks")
-    (filled.repartition("zone", "tile_id", "band").sortWithinPartitions("period", "y", "x")
-     .write.mode("overwrite").partitionBy("zone", "tile_id", "band").parquet(out))
+    write_layers(filled, out, ("zone", "tile_id", "band"), sort_cols=("period", "y", "x"))
     return spark.read.parquet(out).select("zone", "tile_id", "band", "period", "x", "y",
                                           "value", "observed")
 

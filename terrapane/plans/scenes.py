@@ -15,6 +15,7 @@ from terrapane.operators import masking as MK
 from terrapane.operators import morphology as MO
 from terrapane.operators import scenes as S
 from terrapane.session import output_dir
+from terrapane.sources.sinks import write_layers
 from terrapane.sources.tables import SCENE_BANDS, read_table
 
 #: Search parameters of the scene-selection job: the southern area's box and
@@ -158,9 +159,7 @@ def _composite_inputs(spark, root, limit=S.CLOUD_LIMIT):
 
 def write_composite(comp: DataFrame, out: str) -> None:
     """Write by zone and quarter; a rerun replaces only the partitions it writes."""
-    (comp.repartition("zone", "period").sortWithinPartitions("y", "x")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("zone", "period").parquet(out))
+    write_layers(comp, out, ("zone", "period"), dynamic=True)
 
 
 COMPOSITE_COLUMNS = ["zone", "period", "x", "y", *SCENE_BANDS, "nodata"]

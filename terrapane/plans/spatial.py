@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from terrapane.operators import blocks as B
 from terrapane.operators import focal as FO
 from terrapane.session import output_dir
+from terrapane.sources.sinks import write_layers
 from terrapane.sources.tables import read_table
 
 PIXEL = ["zone", "period", "x", "y", "scale"]
@@ -124,8 +125,7 @@ def _unpivot(wide: DataFrame, outputs: dict[str, Sequence[str]]) -> DataFrame:
 
 def write_spatial_features(long: DataFrame, out: str) -> None:
     """File the layers by zone, family and quarter; each partition is one set of layers."""
-    (long.repartition("zone", "feature", "period").sortWithinPartitions("scale", "output", "y", "x")
-     .write.mode("overwrite").partitionBy("zone", "feature", "period").parquet(out))
+    write_layers(long, out, ("zone", "feature", "period"), sort_cols=("scale", "output", "y", "x"))
 
 
 def spatial_feature_table(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from terrapane.functions.series import feature_columns
 from terrapane.operators import temporal as T
 from terrapane.session import output_dir
+from terrapane.sources.sinks import write_layers
 from terrapane.sources.tables import read_table
 
 KEYS = ["zone", "band", "x", "y", "period"]
@@ -146,15 +147,11 @@ def temporal_layer_paths(spark: SparkSession, root: str) -> DataFrame:
 def write_temporal_features(features: DataFrame, out: str) -> None:
     """File the statistics in long form, partitioned by zone, band, statistic and quarter.
 
-    Rows are clustered on the partition columns first, so that each output
-    folder is written by few tasks instead of every task writing a file into
-    every folder.
+    Rows are clustered on the partition columns and a band of raster rows, so
+    each folder is written by a few tasks, each holding whole raster rows.
     """
-    long = T.features_long(features)
-    (long.repartition("zone", "band", "period")
-     .sortWithinPartitions("feature", "param", "y", "x")
-     .write.mode("overwrite").partitionBy("zone", "band", "feature", "period")
-     .parquet(out))
+    write_layers(T.features_long(features), out, ("zone", "band", "feature", "period"),
+                 sort_cols=("param", "y", "x"))
 
 
 def temporal_feature_table(spark: SparkSession, root: str) -> DataFrame:

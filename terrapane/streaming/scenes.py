@@ -32,6 +32,7 @@ from terrapane.functions.periods import period_of
 from terrapane.operators import composite as C
 from terrapane.operators import scenes as S
 from terrapane.operators.joins import small_side
+from terrapane.sources.sinks import write_layers
 from terrapane.sources.tables import SCHEMAS
 
 SCENE_KEY = ["scene_id", "product"]
@@ -145,9 +146,7 @@ def upsert_composites(batch: DataFrame, batch_id: int, arrived: str, table: str,
                                  cloud_px.join(quality.select("scene_id"), "scene_id", "left_semi"),
                                  quality)
     comp = comp.checkpoint()
-    (comp.repartition("zone", "period").sortWithinPartitions("y", "x")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("zone", "period").parquet(table))
+    write_layers(comp, table, ("zone", "period"), dynamic=True)
 
 
 def run_composite_upsert(spark: SparkSession, landing: str, scene_px: DataFrame,
