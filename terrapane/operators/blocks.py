@@ -251,10 +251,19 @@ def _gabor(b: Block, scales: Sequence[int], iy, ix) -> dict[int, dict[str, np.nd
 
 
 def _ring_matrix(s: int) -> np.ndarray:
-    f = np.fft.fftfreq(s) * s
-    rad = np.rint(np.sqrt(f[:, None] ** 2 + f[None, :] ** 2)).astype(int).ravel()
+    """Averaging weights from the half spectrum of ``rfft2`` onto rings 1..s//2.
+
+    The power spectrum of a real window is symmetric, so the half spectrum
+    holds every value: columns other than the first stand for two cells of
+    the full spectrum (``s`` is odd, so there is no Nyquist column).  With
+    those weights the ring means equal those over the full spectrum.
+    """
+    fu = np.fft.fftfreq(s) * s
+    fv = np.fft.rfftfreq(s) * s
+    rad = np.rint(np.sqrt(fu[:, None] ** 2 + fv[None, :] ** 2)).astype(int).ravel()
+    weight = np.where(fv[None, :] == 0, 1.0, 2.0).repeat(s, 0).ravel()
     rings = np.arange(1, s // 2 + 1)
-    m = (rad[:, None] == rings[None, :]).astype(float)
+    m = (rad[:, None] == rings[None, :]) * weight[:, None]
     return m / m.sum(0, keepdims=True)
 
 
@@ -276,7 +285,7 @@ def _fourier(b: Block, scales: Sequence[int], iy, ix) -> dict[int, dict[str, np.
             n = known.sum((1, 2))
             mu = win.sum((1, 2)) / np.maximum(n, 1)
             centred = (win - mu[:, None, None]) * known
-            power = np.abs(np.fft.fft2(centred)) ** 2
+            power = np.abs(np.fft.rfft2(centred)) ** 2
             prof = np.log1p(power).reshape(len(win), -1) @ ring
             mean_out[sl] = prof.mean(1)
             var_out[sl] = prof.var(1)

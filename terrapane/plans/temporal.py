@@ -228,6 +228,7 @@ def _stat_sql(*cols: str) -> str:
     return _STATS_SQL + f"SELECT zone, band, x, y, period, {', '.join(cols)} FROM f"
 
 
+ROLLING_STATISTICS_SQL = _stat_sql(*[name for name, _, _ in feature_columns()])
 ROLLING_WINDOWS_RESULT_SQL = (f"SELECT zone, band, x, y, period, start, \"values\" "
                               f"FROM ({ROLLING_WINDOWS_SQL})")
 ABS_ENERGY_SQL = _stat_sql("abs_energy")
