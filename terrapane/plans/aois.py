@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrapane.functions.geometry import box_area, polygons_meet_box, strip_count
+from terrapane.operators.clip import clip_to_areas
 from terrapane.session import output_dir
 from terrapane.sources import geojson as G
 from terrapane.sources.tables import read_table
 
 #: Largest box area (m^2) of one export strip.
 STRIP_AREA_LIMIT = 2.5e10
+#: Buffer (m) around the areas when clipping pixels; 300 is the other setting in use.
+CLIP_BUFFER_M = 100.0
 #: Cell size (degrees) of the grid that pairs scene footprints with areas.
 PAIRING_CELL_DEG = 1.0
 
@@ -96,6 +99,12 @@ def scenes_meeting_areas(scenes: DataFrame, areas: DataFrame,
     return hit.select("s.scene_id", "s.product", "a.path").distinct()
 
 
+def clip_to_aoi(spark: SparkSession, root: str, buffer_m: float = CLIP_BUFFER_M) -> DataFrame:
+    """Scene pixels with bands blanked outside every area grown by ``buffer_m`` metres."""
+    return clip_to_areas(read_table(spark, root, "scene_px"), read_table(spark, root, "scenes"),
+                         G.load_aois(_files(spark, root)), buffer_m)
+
+
 def filter_bounds(spark: SparkSession, root: str) -> DataFrame:
     """Scenes whose footprint meets an accepted area-of-interest polygon."""
     return scenes_meeting_areas(read_table(spark, root, "scenes"), G.load_aois(_files(spark, root)))

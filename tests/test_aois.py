@@ -83,3 +83,47 @@ def test_aoi_jobs_match_sql(spark, sf, con, name):
 
 def test_aoi_jobs_on_odd_files(spark, odd, odd_con):
     assert_same(aois.split_aoi(spark, odd), odd_con, aois.SPLIT_AOI_SQL)
+
+
+def brute_inside(lon, lat, rings, buffer_m):
+    """Point in polygon (even-odd) or within ``buffer_m`` of an edge, point by point."""
+    from math import cos, radians, sqrt, sin
+    s = sin(radians(lat))
+    w = sqrt(1 - 0.00669437999014 * s * s)
+    mx = 6378137.0 / w * cos(radians(lat)) * 3.141592653589793 / 180
+    my = 6378137.0 * (1 - 0.00669437999014) / w ** 3 * 3.141592653589793 / 180
+    odd = False
+    near = False
+    for ring in rings:
+        for (x1, y1), (x2, y2) in zip(ring[:-1], ring[1:]):
+            if (y1 > lat) != (y2 > lat) and lon <= x1 + (lat - y1) * (x2 - x1) / (y2 - y1):
+                odd = not odd
+            ax, ay, bx, by = (x1 - lon) * mx, (y1 - lat) * my, (x2 - lon) * mx, (y2 - lat) * my
+            vx, vy = bx - ax, by - ay
+            t = max(0.0, min(1.0, -(ax * vx + ay * vy) / (vx * vx + vy * vy)))
+            if sqrt((ax + t * vx) ** 2 + (ay + t * vy) ** 2) <= buffer_m:
+                near = True
+    return odd or near
+
+
+def test_clip_matches_a_point_by_point_test(spark):
+    from terrapane.operators.clip import clip_to_areas
+    # A made-up scene of 40 x 30 pixels over a made-up polygon with a hole.
+    outer = [[34.0, -14.0], [34.02, -14.0], [34.03, -14.015], [34.0, -14.02], [34.0, -14.0]]
+    hole = [[34.008, -14.006], [34.012, -14.006], [34.012, -14.01], [34.008, -14.01],
+            [34.008, -14.006]]
+    doc = json.dumps(feature({"type": "Polygon", "coordinates": [outer, hole]}))
+    areas = G.load_aois(files(spark, {"area": doc}))
+    minx, miny, maxx, maxy = 33.995, -14.025, 34.035, -13.995
+    nx, ny = 40, 30
+    px = spark.createDataFrame([("s", x, y, 1, 1, 1, 1, 1, 1, 4) for x in range(nx) for y in range(ny)],
+                               "scene_id string, x int, y int, B2 int, B3 int, B4 int, B8 int, "
+                               "B11 int, B12 int, SCL int")
+    sc = scenes_df(spark, {"s": (minx, miny, maxx, maxy)})
+    for buffer_m in (100.0, 300.0):
+        got = {(r["x"], r["y"]): r["inside"] for r in clip_to_areas(px, sc, areas, buffer_m).collect()}
+        dlon, dlat = (maxx - minx) / nx, (maxy - miny) / ny
+        want = {(x, y): brute_inside(minx + (x + 0.5) * dlon, maxy - (y + 0.5) * dlat,
+                                     [outer, hole], buffer_m) for x in range(nx) for y in range(ny)}
+        assert got == want
+        assert 0 < sum(want.values()) < len(want)
