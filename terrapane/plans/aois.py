@@ -149,3 +149,16 @@ s AS (SELECT *, unnest(range(n)) AS strip FROM n)
 SELECT path, CAST(strip AS INT) AS strip, minx, miny + (maxy - miny) * strip / n AS miny, maxx,
        miny + (maxy - miny) * (strip + 1) / n AS maxy FROM s
 """
+
+LOAD_AOIS_SQL = _AREAS + """
+, polys AS (
+  SELECT path, 0 AS grp, fi, 0 AS pi, CAST(geom->'$.coordinates' AS DOUBLE[][][]) AS poly
+  FROM g WHERE geom->>'$.type' = 'Polygon'
+  UNION ALL
+  SELECT path, 1 AS grp, fi, unnest(range(len(mp))) AS pi, unnest(mp) AS poly FROM (
+    SELECT path, fi, CAST(geom->'$.coordinates' AS DOUBLE[][][][]) AS mp
+    FROM g WHERE geom->>'$.type' = 'MultiPolygon') m)
+SELECT a.path, list(p.poly ORDER BY p.grp, p.fi, p.pi) AS polygons, a.minx, a.miny, a.maxx, a.maxy
+FROM areas a JOIN polys p USING (path)
+GROUP BY a.path, a.minx, a.miny, a.maxx, a.maxy
+"""

@@ -76,7 +76,7 @@ def test_footprints_meet_polygons_not_holes(spark):
     assert got == {"inside", "touching", "over_hole_edge", "around"}
 
 
-@pytest.mark.parametrize("name", ["split_aoi", "tile_bounds"])
+@pytest.mark.parametrize("name", ["load_aois", "split_aoi", "tile_bounds"])
 def test_aoi_jobs_match_sql(spark, sf, con, name):
     assert_same(getattr(aois, name)(spark, sf), con, getattr(aois, f"{name.upper()}_SQL"))
 
