@@ -127,3 +127,58 @@ def test_clip_matches_a_point_by_point_test(spark):
                                      [outer, hole], buffer_m) for x in range(nx) for y in range(ny)}
         assert got == want
         assert 0 < sum(want.values()) < len(want)
+
+
+def box_meets_polygon(box, rings):
+    """Exact box-polygon test, point by point and edge by edge."""
+    x0, y0, x1, y1 = box
+
+    def inside(px, py):
+        odd = False
+        for ring in rings:
+            for (ax, ay), (bx, by) in zip(ring[:-1], ring[1:]):
+                if (ay > py) != (by > py) and px < ax + (py - ay) * (bx - ax) / (by - ay):
+                    odd = not odd
+        return odd
+
+    def on_segment(px, py, a, b):
+        cross = (b[0] - a[0]) * (py - a[1]) - (b[1] - a[1]) * (px - a[0])
+        return abs(cross) < 1e-12 and min(a[0], b[0]) <= px <= max(a[0], b[0]) \
+            and min(a[1], b[1]) <= py <= max(a[1], b[1])
+
+    def segments_meet(p, q, a, b):
+        def orient(u, v, w):
+            val = (v[0] - u[0]) * (w[1] - u[1]) - (v[1] - u[1]) * (w[0] - u[0])
+            return 0 if abs(val) < 1e-15 else (1 if val > 0 else -1)
+        o1, o2, o3, o4 = orient(p, q, a), orient(p, q, b), orient(a, b, p), orient(a, b, q)
+        if o1 != o2 and o3 != o4:
+            return True
+        return (on_segment(a[0], a[1], p, q) or on_segment(b[0], b[1], p, q)
+                or on_segment(p[0], p[1], a, b) or on_segment(q[0], q[1], a, b))
+
+    corners = [(x0, y0), (x1, y0), (x1, y1), (x0, y1)]
+    sides = list(zip(corners, corners[1:] + corners[:1]))
+    if any(inside(cx, cy) for cx, cy in corners):
+        return True
+    for ring in rings:
+        for a, b in zip(ring[:-1], ring[1:]):
+            if x0 <= a[0] <= x1 and y0 <= a[1] <= y1:
+                return True
+            if any(segments_meet(p, q, a, b) for p, q in sides):
+                return True
+    return False
+
+
+def test_filter_bounds_matches_an_exact_point_and_edge_test(spark, sf):
+    from terrapane.sources.tables import read_table
+    areas = G.load_aois(read_table(spark, sf, "aoi_files")).collect()
+    scenes = read_table(spark, sf, "scenes").select(
+        "scene_id", "product", "minx", "miny", "maxx", "maxy").distinct().collect()
+    want = set()
+    for s in scenes:
+        box = (s["minx"], s["miny"], s["maxx"], s["maxy"])
+        for a in areas:
+            if any(box_meets_polygon(box, poly) for poly in a["polygons"]):
+                want.add((s["scene_id"], s["product"], a["path"]))
+    got = {tuple(r) for r in aois.filter_bounds(spark, sf).collect()}
+    assert got == want and len(want) > 0

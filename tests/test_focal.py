@@ -156,3 +156,29 @@ def test_native_families_match_sql_on_odd_rows(spark, odd, odd_con, name):
 def test_native_plan_stays_in_the_jvm(spark, sf):
     plan = spatial.hog(spark, sf)._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan
+
+
+def test_fourier_matches_a_direct_spectrum(spark):
+    vals, holes, nans = rand_image(seed=11, n=15, holes=3, nans=2)
+    df = image(spark, vals.tolist(), holes, nans)
+    got = {(r["x"], r["y"]): (r["mean"], r["variance"])
+           for r in B.block_features(df, "fourier", (7,), block=8).collect()}
+    g = vals.copy()
+    for x, y in holes | nans:
+        g[y, x] = np.nan
+    n, r = g.shape[0], 3
+    f = np.fft.fftfreq(7) * 7
+    ring = np.rint(np.sqrt(f[:, None] ** 2 + f[None, :] ** 2)).astype(int)
+    for (x, y), (mean, var) in got.items():
+        win = np.zeros((7, 7))
+        known = np.zeros((7, 7), bool)
+        for j in range(7):
+            for i in range(7):
+                xx, yy = x - r + i, y - r + j
+                if 0 <= xx < n and 0 <= yy < n and not np.isnan(g[yy, xx]):
+                    win[j, i], known[j, i] = g[yy, xx], True
+        win = np.where(known, win - win[known].mean(), 0.0)
+        logp = np.log1p(np.abs(np.fft.fft2(win)) ** 2)
+        prof = np.array([logp[ring == k].mean() for k in range(1, r + 1)])
+        assert math.isclose(mean, prof.mean(), rel_tol=1e-9)
+        assert math.isclose(var, prof.var(), rel_tol=1e-7, abs_tol=1e-9)

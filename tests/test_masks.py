@@ -86,3 +86,75 @@ def test_cloud_mask_has_one_row_per_pixel_and_masks_every_band(spark, sf):
     hit = masked.join(mask.select("scene_id", "x", "y"), ["scene_id", "x", "y"])
     assert hit.count() > 0
     assert hit.where("B2 IS NOT NULL OR B8 IS NOT NULL OR SCL IS NOT NULL").count() == 0
+
+
+def naive_mask(n, b8, scl, prob, azimuth, preset):
+    """The cloud and shadow mask of one square scene, cell by cell with NumPy."""
+    import math
+
+    import numpy as np
+
+    def half_away(v):
+        return int(math.copysign(math.floor(abs(v) + 0.5), v))
+
+    clouds = prob > preset.cloud_probability
+    dark = (b8 < preset.nir_dark * 10000) & (scl != 6)
+
+    def nearest(flags, f):
+        out = {}
+        for cy in range((n + f - 1) // f):
+            for cx in range((n + f - 1) // f):
+                cands = [((2 * x + 1 - (2 * f * cx + f)) ** 2 + (2 * y + 1 - (2 * f * cy + f)) ** 2, y, x)
+                         for y in range(cy * f, min(n, cy * f + f)) for x in range(cx * f, min(n, cx * f + f))]
+                _, y, x = min(cands)
+                out[(cx, cy)] = bool(flags[y, x])
+        return out
+
+    pf, cf = preset.projection_factor, preset.cleanup_factor
+    theta = math.radians(90 - azimuth)
+    shaded = set()
+    for (cx, cy), c in nearest(clouds, pf).items():
+        if c:
+            for k in range(preset.projection_steps + 1):
+                shaded.add((cx - half_away(k * math.cos(theta)), cy + half_away(k * math.sin(theta))))
+    projected = np.array([[(x // pf, y // pf) in shaded for x in range(n)] for y in range(n)])
+    raw = clouds | (projected & dark)
+    grid = nearest(raw, cf)
+
+    def disc(r):
+        return [(dx, dy) for dx in range(-r, r + 1) for dy in range(-r, r + 1) if dx * dx + dy * dy <= r * r]
+
+    kept = {c for c, v in grid.items() if v and all(grid.get((c[0] + dx, c[1] + dy), True)
+                                                     for dx, dy in disc(preset.erosion_radius))}
+    grown = {(c[0] + dx, c[1] + dy) for c in kept for dx, dy in disc(preset.dilation_radius)}
+    mask = np.array([[(x // cf, y // cf) in grown for x in range(n)] for y in range(n)])
+    return clouds, dark, projected, mask
+
+
+def test_cloud_mask_matches_a_cell_by_cell_reference(spark):
+    import numpy as np
+
+    from terrapane.operators import cloudmask as CM
+    rng = np.random.default_rng(5)
+    n = 64
+    yy, xx = np.mgrid[0:n, 0:n]
+    # A made-up scene: a cloud blob, a speck, scattered dark pixels and a water strip.
+    prob = np.where((xx - 40) ** 2 + (yy - 20) ** 2 < 120, 80, 10)
+    prob[50, 10] = 90
+    b8 = rng.integers(1000, 4000, size=(n, n))
+    scl = np.where(xx < 4, 6, 4)
+    px = spark.createDataFrame(
+        [("s", int(x), int(y), 1, 1, 1, int(b8[y, x]), 1, 1, int(scl[y, x]))
+         for y in range(n) for x in range(n)], PX)
+    cl = spark.createDataFrame([("s", int(x), int(y), int(prob[y, x])) for y in range(n) for x in range(n)],
+                               "scene_id string, x int, y int, probability int")
+    sc = spark.createDataFrame([("s", 113.0)], "scene_id string, solar_azimuth double")
+    for preset in (CM.COMPOSITE_PRESET, CM.SCENE_MASK_PRESET):
+        got = CM.cloud_shadow_mask(px, cl, sc, preset).toPandas()
+        clouds, dark, projected, mask = naive_mask(n, b8, scl, prob, 113.0, preset)
+        for col, want in (("clouds", clouds), ("dark", dark), ("projected", projected),
+                          ("cloudmask", mask)):
+            grid = np.zeros((n, n), bool)
+            grid[got["y"], got["x"]] = got[col]
+            assert np.array_equal(grid, want), (preset, col)
+        assert mask.any() and not mask.all()

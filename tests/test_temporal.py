@@ -112,3 +112,13 @@ def test_interpolation_matches_sql_on_odd_rows(spark, odd, odd_con):
 def test_statistics_plan_has_no_python(spark, sf):
     plan = temporal.rolling_statistics(spark, sf)._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_filed_table_holds_every_statistic(spark, sf):
+    from terrapane.functions.series import feature_columns
+    wide = temporal.rolling_statistics(spark, sf)
+    filed = temporal.temporal_feature_table(spark, sf)
+    assert filed.count() == wide.count() * len(feature_columns())
+    long = T.features_long(wide).select("zone", "band", "x", "y", "period", "feature", "param", "value")
+    mine = filed.select("zone", "band", "x", "y", "period", "feature", "param", "value")
+    assert long.exceptAll(mine).count() == 0
