@@ -135,3 +135,47 @@ def routing_summary(routed: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == "error").alias("failed"),
         F.count_if(F.col("reason") == "Feature not recognized").alias("not_recognized"),
         F.count_if(F.col("reason") == "Filename pattern mismatch").alias("mismatched"))
+
+
+def file_layers(routed: DataFrame, source_root: str, target_root: str) -> DataFrame:
+    """Copy the accepted layer files to their filed targets; report each copy.
+
+    ``routed`` comes from :func:`route_layers`; sources are ``path`` read
+    relative to ``source_root`` when not absolute, targets are written below
+    ``target_root``.  Each task copies the files of its rows through the
+    Arrow file-system layer, so no file passes through the driver.  A target
+    that already holds the same number of bytes is left alone, which makes a
+    rerun idempotent; a missing source is reported, not raised.
+    """
+    import pandas as pd
+    from pyarrow import fs as pafs
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    schema = StructType([StructField("path", StringType()), StructField("target", StringType()),
+                         StructField("copied", StringType())])
+
+    def copy(batches):
+        for pdf in batches:
+            out = []
+            for path, target in zip(pdf["path"], pdf["target"]):
+                src = path if path.startswith("/") or "://" in path else f"{source_root}/{path}"
+                dst = f"{target_root.rstrip('/')}/{target}"
+                sfs, spath = pafs.FileSystem.from_uri(src)
+                dfs, dpath = pafs.FileSystem.from_uri(dst)
+                info = sfs.get_file_info(spath)
+                if info.type != pafs.FileType.File:
+                    out.append((path, target, "missing source"))
+                    continue
+                have = dfs.get_file_info(dpath)
+                if have.type == pafs.FileType.File and have.size == info.size:
+                    out.append((path, target, "already filed"))
+                    continue
+                dfs.create_dir(dpath.rsplit("/", 1)[0], recursive=True)
+                with sfs.open_input_stream(spath) as fin, dfs.open_output_stream(dpath) as fout:
+                    while chunk := fin.read(1 << 22):
+                        fout.write(chunk)
+                out.append((path, target, "copied"))
+            yield pd.DataFrame(out, columns=["path", "target", "copied"])
+
+    accepted = routed.where(F.col("status") == "success").select("path", "target")
+    return accepted.mapInPandas(copy, schema)
