@@ -14,9 +14,13 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
 
     The check runs a bounded count (it stops after ``max_rows + 1`` rows) on
     a persisted copy, so the small side is computed once.  Beyond the limit
-    the frame is returned unchanged and Spark plans a shuffle join, which
-    adaptive execution may still turn into a broadcast from runtime sizes.
+    the copy is released, the frame is returned unchanged and Spark plans a
+    shuffle join, which adaptive execution may still turn into a broadcast
+    from runtime sizes.
     """
     df = df.persist()
     n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    if n <= max_rows:
+        return F.broadcast(df)
+    df.unpersist()
+    return df
