@@ -1,4 +1,4 @@
-"""Texture features: hand-worked windows, SQL statements and naive NumPy references."""
+"""Texture features: hand-worked windows, SQL statements and naive NumPy evaluations."""
 
 import math
 

@@ -131,7 +131,7 @@ def naive_mask(n, b8, scl, prob, azimuth, preset):
     return clouds, dark, projected, mask
 
 
-def test_cloud_mask_matches_a_cell_by_cell_reference(spark):
+def test_cloud_mask_matches_a_cell_by_cell_evaluation(spark):
     import numpy as np
 
     from terrapane.operators import cloudmask as CM
