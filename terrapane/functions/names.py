@@ -61,3 +61,36 @@ def group(name: Column, pattern: str, idx: int) -> Column:
 def first_match(text: str | Column, pattern: str) -> Column:
     """First match of ``pattern`` in ``text``, NULL without one."""
     return F.nullif(F.regexp_extract(col(text), f"({pattern})", 1), F.lit(""))
+
+
+def _quarter_label(period: Column) -> Column:
+    return F.format_string("%04d_Q%02d", F.floor(period / 4).cast("int"),
+                           (F.pmod(period, F.lit(4)) + 1).cast("int"))
+
+
+def format_layer_name(kind: str, **cols: Column) -> Column:
+    """The file name of a layer of ``kind`` from its fields; the inverse of the patterns above.
+
+    Fields by kind: ``band_quarter`` band, period, zone (and an optional
+    tile_id '1' or '2' appended to south); ``band_tile`` band, period, zone,
+    tile_id; ``nodata_mask`` period, zone; ``interp_stack`` band, zone;
+    ``mosaic`` period, zone; ``feature_layer`` period, zone, feature, scale,
+    output.
+    """
+    c = cols
+    if kind == "band_quarter":
+        zone = c["zone"] if "tile_id" not in c else F.concat(c["zone"], F.coalesce(c["tile_id"], F.lit("")))
+        return F.format_string("%s_S2_SR_%s_%s.tif", c["band"], _quarter_label(c["period"]), zone)
+    if kind == "band_tile":
+        return F.format_string("%s_S2_SR_%s_%s-%s.tif", c["band"], _quarter_label(c["period"]),
+                               c["zone"], c["tile_id"])
+    if kind == "nodata_mask":
+        return F.format_string("NoDataMask_%s_%s.tif", _quarter_label(c["period"]), c["zone"])
+    if kind == "interp_stack":
+        return F.format_string("%s_S2_SR_interp_linear_%s.tif", c["band"], c["zone"])
+    if kind == "mosaic":
+        return F.format_string("S2_SR_%s_%s.tif", _quarter_label(c["period"]), c["zone"])
+    if kind == "feature_layer":
+        return F.format_string("S2_SR_%s_%s_%s_SC%d_%s.tif", _quarter_label(c["period"]), c["zone"],
+                               c["feature"], c["scale"], c["output"])
+    raise ValueError(f"unknown layer kind {kind!r}")

@@ -94,3 +94,19 @@ def latest_layers(listing: DataFrame) -> DataFrame:
         F.count("*").alias("files"))
     return best.select("zone", "band", (-F.col("b.np")).cast("int").alias("period"),
                        F.col("b.path").alias("path"), "files")
+
+
+def order_layers(catalog: DataFrame, keys: tuple[str, ...] = ("zone", "band")) -> DataFrame:
+    """Add ``order``: the position of each dated layer in time within ``keys``, from 1.
+
+    Undated rows get no position.  A (zone, band) holds one row per quarter
+    and file, so each window partition stays small.
+    """
+    w = Window.partitionBy(*keys).orderBy("period", "path")
+    dated = F.col("period").isNotNull()
+    return catalog.withColumn("order", F.when(dated, F.row_number().over(w)))
+
+
+def preview(catalog: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` listed layers by path, for a quick look."""
+    return catalog.orderBy("path").limit(n)

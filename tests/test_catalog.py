@@ -72,3 +72,36 @@ def test_catalog_jobs_match_sql(spark, sf, con, name):
 @pytest.mark.parametrize("name", ["build_catalog", "file_feature_layers", "label_feature_bands"])
 def test_catalog_jobs_match_sql_on_odd_rows(spark, odd, odd_con, name):
     assert_same(getattr(catalog, name)(spark, odd), odd_con, getattr(catalog, f"{name.upper()}_SQL"))
+
+
+def test_layer_names_round_trip_through_the_catalog(spark, sf):
+    from terrapane.functions.names import format_layer_name
+    from terrapane.sources.tables import read_table
+    cat = CA.build_catalog(read_table(spark, sf, "raster_files")).where("kind IS NOT NULL")
+    c = {k: F.col(k) for k in ("band", "period", "zone", "tile_id", "feature", "scale", "output")}
+    tile_of_south = F.when(F.col("name").rlike(r"_south[12]\.tif$"), F.col("tile_id"))
+    rebuilt = (F.when(F.col("kind") == "band_quarter",
+                      format_layer_name("band_quarter", band=c["band"], period=c["period"],
+                                        zone=c["zone"], tile_id=tile_of_south))
+               .when(F.col("kind") == "band_tile", format_layer_name("band_tile", **{
+                   k: c[k] for k in ("band", "period", "zone", "tile_id")}))
+               .when(F.col("kind") == "nodata_mask", format_layer_name("nodata_mask", period=c["period"],
+                                                                       zone=c["zone"]))
+               .when(F.col("kind") == "interp_stack", format_layer_name("interp_stack", band=c["band"],
+                                                                        zone=c["zone"]))
+               .when(F.col("kind") == "mosaic", format_layer_name("mosaic", period=c["period"],
+                                                                  zone=c["zone"]))
+               .otherwise(format_layer_name("feature_layer", **{
+                   k: c[k] for k in ("period", "zone", "feature", "scale", "output")})))
+    bad = cat.where(rebuilt != F.col("name"))
+    assert cat.count() > 0
+    # Scales written with leading zeros parse to the same number but print without them.
+    assert bad.where(~F.col("name").rlike("_SC0")).count() == 0
+
+
+def test_layers_are_ordered_in_time(spark):
+    names = ["B2_S2_SR_2021_Q03_north.tif", "B2_S2_SR_2020_Q01_north.tif", "notes.txt"]
+    cat = CA.build_catalog(listing(spark, names))
+    got = {r["name"]: r["order"] for r in CA.order_layers(cat).collect()}
+    assert got == {"B2_S2_SR_2020_Q01_north.tif": 1, "B2_S2_SR_2021_Q03_north.tif": 2, "notes.txt": None}
+    assert CA.preview(cat, 2).count() == 2
