@@ -158,7 +158,8 @@ def temporal_feature_table(spark: SparkSession, root: str) -> DataFrame:
     """All rolling statistics for B8, B11 and B12, filed as a partitioned table."""
     out = output_dir(spark, root, "temporal_features")
     write_temporal_features(_features(spark, root), out)
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).select("zone", "band", "x", "y", "period", "feature", "param",
+                                          "value")
 
 
 # --- DuckDB statements that state the same results -------------------------------
@@ -275,3 +276,9 @@ SELECT zone, band, period, feature,
                  || '/' || band || '_' || feature || '_' || pkey || '_' || pval || '.tif' END AS path
 FROM n, st
 """
+
+TEMPORAL_FEATURE_TABLE_SQL = _STATS_SQL + "\nUNION ALL\n".join(
+    f"SELECT zone, band, x, y, period, '{stat}' AS feature, "
+    f"{'CAST(NULL AS VARCHAR)' if param is None else repr(param)} AS param, "
+    f"CAST({name} AS DOUBLE) AS value FROM f"
+    for name, stat, param in feature_columns())

@@ -98,7 +98,8 @@ def test_interpolation_is_idempotent_and_keeps_observations(spark, sf):
     "rolling_windows", "abs_energy", "absolute_sum_of_changes", "autocorr", "kurtosis",
     "large_standard_deviation", "maximum", "mean_abs_change", "mean_change",
     "mean_second_derivative_central", "median", "minimum", "quantile", "ratio_beyond_r_sigma",
-    "skewness", "standard_deviation", "ts_complexity_cid_ce", "variance", "temporal_layer_paths"])
+    "skewness", "standard_deviation", "ts_complexity_cid_ce", "variance", "temporal_layer_paths",
+    "temporal_feature_table"])
 def test_temporal_jobs_match_sql(spark, sf, con, name):
     sql = getattr(temporal, "ROLLING_WINDOWS_RESULT_SQL" if name == "rolling_windows"
                   else f"{name.upper()}_SQL")
