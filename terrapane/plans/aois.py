@@ -55,8 +55,16 @@ def split_aoi(spark: SparkSession, root: str) -> DataFrame:
 
 def tile_bounds(spark: SparkSession, root: str) -> DataFrame:
     """Boxes cut into equal-latitude strips of at most 2.5e10 m^2, numbered from the south."""
-    a = G.load_aois(_files(spark, root))
-    n = strip_count(box_area("minx", "miny", "maxx", "maxy"), STRIP_AREA_LIMIT)
+    return cut_strips(G.load_aois(_files(spark, root)), STRIP_AREA_LIMIT)
+
+
+def cut_strips(a: DataFrame, limit: float) -> DataFrame:
+    """Each box cut into ``n`` equal-latitude strips, numbered from 0 in the south.
+
+    ``n`` is 1 when the box's equal-area size is at most ``limit``, else
+    ``floor(area / limit) + 1``.
+    """
+    n = strip_count(box_area("minx", "miny", "maxx", "maxy"), limit)
     s = a.select("path", "minx", "miny", "maxx", "maxy", n.alias("n"))
     s = s.select("*", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("strip"))
     h = (F.col("maxy") - F.col("miny"))

@@ -182,3 +182,27 @@ def test_filter_bounds_matches_an_exact_point_and_edge_test(spark, sf):
                 want.add((s["scene_id"], s["product"], a["path"]))
     got = {tuple(r) for r in aois.filter_bounds(spark, sf).collect()}
     assert got == want and len(want) > 0
+
+
+def test_strips_tile_their_box(spark):
+    import numpy as np
+
+    from terrapane.plans.aois import STRIP_AREA_LIMIT
+    rng = np.random.default_rng(9)
+    boxes = []
+    for k in range(200):
+        x0, y0 = rng.uniform(-60, 60), rng.uniform(-70, 70)
+        boxes.append((f"a{k}", float(x0), float(y0), float(x0 + rng.uniform(0.01, 6)),
+                      float(min(y0 + rng.uniform(0.01, 6), 89.0))))
+    df = spark.createDataFrame(boxes, "path string, minx double, miny double, maxx double, maxy double")
+    strips = aois.cut_strips(df, STRIP_AREA_LIMIT).toPandas()
+    whole = {r["path"]: r["area"] for r in df.select(
+        "path", box_area("minx", "miny", "maxx", "maxy").alias("area")).collect()}
+    for path, x0, y0, x1, y1 in boxes:
+        s = strips[strips["path"] == path].sort_values("strip")
+        assert list(s["strip"]) == list(range(len(s)))
+        assert math.isclose(s["miny"].iloc[0], y0) and math.isclose(s["maxy"].iloc[-1], y1)
+        assert np.allclose(s["maxy"].to_numpy()[:-1], s["miny"].to_numpy()[1:])
+        assert (s["minx"] == x0).all() and (s["maxx"] == x1).all()
+        area = whole[path]
+        assert len(s) == (1 if area <= STRIP_AREA_LIMIT else math.floor(area / STRIP_AREA_LIMIT) + 1)
