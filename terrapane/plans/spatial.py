@@ -93,20 +93,25 @@ def orb_keypoints(spark: SparkSession, root: str) -> DataFrame:
     return _blocked(spark, root, "orb")
 
 
-def spatial_long(mosaic: DataFrame, families: Sequence[str] = tuple(FAMILY_SCALES)) -> DataFrame:
+def spatial_long(mosaic: DataFrame, spec: dict[str, Sequence[int]] | None = None) -> DataFrame:
     """Every requested family in long form: one row per pixel, family, scale and output.
 
-    Native families of the same window sizes share one window plan; block
-    families share one halo shuffle.  Rows are
+    ``spec`` maps family names to window sizes (default: all ten families at
+    their usual sizes).  Native families of the same window sizes share one
+    window plan; block families share one halo shuffle.  Rows are
     ``zone, period, x, y, feature, scale, output, value``.
     """
+    spec = {f: tuple(s) for f, s in (spec or FAMILY_SCALES).items()}
+    unknown = [f for f in spec if f not in FO.OUTPUTS and f not in B.OUTPUTS]
+    if unknown:
+        raise ValueError(f"unknown texture families: {unknown}")
     parts = []
-    native = [f for f in families if f in FO.OUTPUTS]
-    for scales in sorted({FAMILY_SCALES[f] for f in native}):
-        fams = [f for f in native if FAMILY_SCALES[f] == scales]
+    native = [f for f in spec if f in FO.OUTPUTS]
+    for scales in sorted({spec[f] for f in native}):
+        fams = [f for f in native if spec[f] == scales]
         parts.append(_unpivot(FO.focal_features(mosaic, fams, scales),
                               {f: FO.OUTPUTS[f] for f in fams}))
-    blocked = {f: FAMILY_SCALES[f] for f in families if f in B.OUTPUTS}
+    blocked = {f: spec[f] for f in spec if f in B.OUTPUTS}
     if blocked:
         parts.append(B.block_features_long(mosaic, blocked))
     out = parts[0]

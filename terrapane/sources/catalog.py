@@ -110,3 +110,13 @@ def order_layers(catalog: DataFrame, keys: tuple[str, ...] = ("zone", "band")) -
 def preview(catalog: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` listed layers by path, for a quick look."""
     return catalog.orderBy("path").limit(n)
+
+
+def union_tiles(discovered: DataFrame, declared: DataFrame) -> DataFrame:
+    """Tile codes found in the listing plus those declared by hand, each once.
+
+    Both sides have ``zone`` and ``tile_id``; a declared tile may have no
+    file yet, which is why it is added rather than discovered.
+    """
+    cols = ["zone", "tile_id"]
+    return discovered.select(*cols).unionByName(declared.select(*cols)).distinct()

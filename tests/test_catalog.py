@@ -105,3 +105,26 @@ def test_layers_are_ordered_in_time(spark):
     got = {r["name"]: r["order"] for r in CA.order_layers(cat).collect()}
     assert got == {"B2_S2_SR_2020_Q01_north.tif": 1, "B2_S2_SR_2021_Q03_north.tif": 2, "notes.txt": None}
     assert CA.preview(cat, 2).count() == 2
+
+
+def test_listing_reads_names_and_sizes_without_contents(spark):
+    import os
+    import tempfile
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(os.path.join(folder, "north"))
+    for name, size in (("north/B2_S2_SR_2021_Q03_north.tif", 10), ("notes.txt", 3)):
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(b"x" * size)
+    got = {r["path"].split("/")[-1]: r["length"] for r in CA.list_files(spark, folder).collect()}
+    assert got == {"B2_S2_SR_2021_Q03_north.tif": 10, "notes.txt": 3}
+    tifs = CA.list_files(spark, folder, "*.tif").collect()
+    assert [r["path"].split("/")[-1] for r in tifs] == ["B2_S2_SR_2021_Q03_north.tif"]
+    plan = CA.list_files(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "content" not in plan
+
+
+def test_declared_tiles_join_discovered_ones(spark):
+    found = spark.createDataFrame([("south", "0000000000-0000000000")], "zone string, tile_id string")
+    declared = spark.createDataFrame([("south", "0000000000-0000000000"), ("north", "0000000000-0000000000")],
+                                     "zone string, tile_id string")
+    assert CA.union_tiles(found, declared).count() == 2

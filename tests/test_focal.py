@@ -182,3 +182,13 @@ def test_fourier_matches_a_direct_spectrum(spark):
         prof = np.array([logp[ring == k].mean() for k in range(1, r + 1)])
         assert math.isclose(mean, prof.mean(), rel_tol=1e-9)
         assert math.isclose(var, prof.var(), rel_tol=1e-7, abs_tol=1e-9)
+
+
+def test_feature_spec_selects_families_and_sizes(spark):
+    df = image(spark, [[float((x * 7 + y * 3) % 11) * 300 for x in range(12)] for y in range(12)])
+    long = spatial.spatial_long(df, {"mean": (3,), "orb": (5,)})
+    got = {(r["feature"], r["scale"]) for r in long.select("feature", "scale").distinct().collect()}
+    assert got == {("mean", 3), ("orb", 5)}
+    assert long.count() == 144 * (2 + 5)
+    with pytest.raises(ValueError, match="unknown texture families"):
+        spatial.spatial_long(df, {"glcm": (3,)})
