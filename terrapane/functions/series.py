@@ -140,3 +140,31 @@ def _quantile(srt: Sequence[Column], q: float) -> Column:
     if below + 1 >= len(srt) or frac == 0:
         return srt[below]
     return srt[below] + frac * (srt[below + 1] - srt[below])
+
+
+def select_statistics(spec: dict[str, Sequence] | None = None) -> list[tuple[str, str, str | None]]:
+    """Output columns for a ``{statistic: [parameter values]}`` spec, checked up front.
+
+    An unknown statistic, or a parameter value the statistic does not
+    compute, is an error when the plan is built rather than a silent reuse
+    of another statistic.  ``None`` selects every output.
+    """
+    columns = feature_columns()
+    if spec is None:
+        return columns
+    known = {name: (key, values) for name, key, values in TEMPORAL_FEATURES}
+    chosen = []
+    for name, params in spec.items():
+        if name not in known:
+            raise ValueError(f"unknown statistic {name!r}")
+        key, values = known[name]
+        if key is None:
+            if params:
+                raise ValueError(f"{name} takes no parameter")
+            chosen.append(name)
+            continue
+        for v in params or values:
+            if v not in values:
+                raise ValueError(f"{name} has no output for {key}={v!r}")
+            chosen.append(f"{name}_{key}_{param_text(v).replace('.', '_')}")
+    return [c for c in columns if c[0] in chosen]

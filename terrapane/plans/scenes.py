@@ -14,6 +14,8 @@ from terrapane.operators import composite as C
 from terrapane.operators import masking as MK
 from terrapane.operators import morphology as MO
 from terrapane.operators import scenes as S
+from terrapane.functions.periods import period_of
+from terrapane.operators.joins import small_side
 from terrapane.session import output_dir
 from terrapane.sources.sinks import write_layers
 from terrapane.sources.tables import SCENE_BANDS, read_table
@@ -185,22 +187,25 @@ def mosaic_latest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cloud_free_composites(spark: SparkSession, root: str) -> DataFrame:
-    """Quarterly medians of pixels kept by the full cloud and shadow mask.
+    """Quarterly medians of pixels kept by the full cloud and shadow mask, filed by zone and quarter.
 
     Scenes are S2_SR under the 75 % cloud limit; the mask is the composite
     preset (cloud, projected shadow, erosion and dilation on coarse grids).
-    Values are stored as float, with a no-data flag on B2.
+    Values are stored as float, with a no-data flag on B2.  A rerun replaces
+    only the partitions it writes.
     """
     px, cloud, scenes = _composite_inputs(spark, root)
-    px = px.join(F.broadcast(scenes.select("scene_id")), "scene_id", "left_semi")
+    px = px.join(small_side(scenes.select("scene_id")), "scene_id", "left_semi")
     mask = CM.cloud_shadow_mask(px, cloud, _t(spark, root, "scenes")).select(*MK.PIXEL, "cloudmask")
     obs = C.observations(px, scenes).join(mask, MK.PIXEL)
     obs = obs.withColumn("clear", ~F.col("cloudmask"))
-    from terrapane.functions.periods import period_of
     comp = C.median_composite(obs, period_of("acquired"), "period")
-    return comp.select("zone", "period", "x", "y",
+    comp = comp.select("zone", "period", "x", "y",
                        *[F.col(b).cast("float").alias(b) for b in SCENE_BANDS],
                        F.col("B2").isNull().cast("byte").alias("nodata"))
+    out = output_dir(spark, root, "cloud_free_composites")
+    write_layers(comp, out, ("zone", "period"), dynamic=True)
+    return spark.read.parquet(out).select(*COMPOSITE_COLUMNS)
 
 
 # --- DuckDB statements that state the same results -------------------------------

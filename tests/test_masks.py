@@ -158,3 +158,16 @@ def test_cloud_mask_matches_a_cell_by_cell_evaluation(spark):
             grid[got["y"], got["x"]] = got[col]
             assert np.array_equal(grid, want), (preset, col)
         assert mask.any() and not mask.all()
+
+
+def test_last_day_of_a_quarter_can_be_left_out(spark):
+    import datetime as dt
+
+    from terrapane.operators import scenes as S
+    rows = [("a", "S2_SR", "z", dt.datetime(2021, 9, 30, 10), 10.0),
+            ("b", "S2_SR", "z", dt.datetime(2021, 9, 29, 10), 10.0),
+            ("c", "S2_SR", "z", dt.datetime(2021, 12, 31, 23), 10.0)]
+    df = spark.createDataFrame(rows, "scene_id string, product string, zone string, "
+                                     "acquired timestamp, cloud_pct double")
+    assert S.quality_scenes(df).count() == 3
+    assert {r["scene_id"] for r in S.quality_scenes(df, drop_last_day=True).collect()} == {"b"}

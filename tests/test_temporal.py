@@ -123,3 +123,14 @@ def test_filed_table_holds_every_statistic(spark, sf):
     long = T.features_long(wide).select("zone", "band", "x", "y", "period", "feature", "param", "value")
     mine = filed.select("zone", "band", "x", "y", "period", "feature", "param", "value")
     assert long.exceptAll(mine).count() == 0
+
+
+def test_statistic_specs_are_checked_when_built():
+    from terrapane.functions.series import select_statistics
+    got = [c[0] for c in select_statistics({"median": [], "autocorr": [2], "quantile": None})]
+    assert got == ["autocorr_lag_2", "median", "quantile_q_0_05", "quantile_q_0_95"]
+    with pytest.raises(ValueError, match="unknown statistic"):
+        select_statistics({"medain": []})
+    with pytest.raises(ValueError, match="no output"):
+        select_statistics({"autocorr": [4]})
+    assert len(select_statistics()) == 21
