@@ -84,6 +84,7 @@ def upsert_scenes(batch: DataFrame, batch_id: int, table: str,
     touched = part.select("bucket").distinct()
     old = _existing(spark, table)
     if old is not None:
+        # At most ``buckets`` rows, so broadcasting it is always safe.
         old = old.join(F.broadcast(touched), "bucket", "left_semi")
         done = old.where(F.col("last_batch") >= batch_id).select(*SCENE_KEY)
         part = part.join(done, SCENE_KEY, "left_anti")
@@ -139,7 +140,7 @@ def upsert_composites(batch: DataFrame, batch_id: int, arrived: str, table: str,
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch", "zone", "period").parquet(arrived))
     touched = rows.select("zone", "period").distinct()
-    scenes = spark.read.parquet(arrived).join(F.broadcast(touched), ["zone", "period"], "left_semi")
+    scenes = spark.read.parquet(arrived).join(small_side(touched), ["zone", "period"], "left_semi")
     quality = S.quality_scenes(scenes.withColumn("product", F.lit(S.PRODUCT)))
     quality = small_side(quality)
     comp = C.clear_sky_composite(scene_px.join(quality.select("scene_id"), "scene_id", "left_semi"),
