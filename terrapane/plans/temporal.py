@@ -71,26 +71,32 @@ def large_standard_deviation(spark, root):
 
 
 def maximum(spark, root):
+    """Largest value of each five-quarter window."""
     return _stat(spark, root, "maximum")
 
 
 def mean_abs_change(spark, root):
+    """Mean absolute change between consecutive quarters of each window."""
     return _stat(spark, root, "mean_abs_change")
 
 
 def mean_change(spark, root):
+    """Mean change between consecutive quarters: (last - first) / 4."""
     return _stat(spark, root, "mean_change")
 
 
 def mean_second_derivative_central(spark, root):
+    """Mean central second derivative of each window."""
     return _stat(spark, root, "mean_second_derivative_central")
 
 
 def median(spark, root):
+    """Median (third of five sorted values) of each window."""
     return _stat(spark, root, "median")
 
 
 def minimum(spark, root):
+    """Smallest value of each five-quarter window."""
     return _stat(spark, root, "minimum")
 
 
@@ -105,10 +111,12 @@ def ratio_beyond_r_sigma(spark, root):
 
 
 def skewness(spark, root):
+    """Skewness of each window (population moments)."""
     return _stat(spark, root, "skewness")
 
 
 def standard_deviation(spark, root):
+    """Population standard deviation of each window."""
     return _stat(spark, root, "standard_deviation")
 
 
@@ -118,6 +126,7 @@ def ts_complexity_cid_ce(spark, root):
 
 
 def variance(spark, root):
+    """Population variance of each window."""
     return _stat(spark, root, "variance")
 
 
