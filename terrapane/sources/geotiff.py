@@ -1,9 +1,11 @@
 """Georeferenced raster files (GeoTIFF) for blocks of pixel tables.
 
 Only what the raster jobs need: north-up, strip-organised, pixel-interleaved
-images of float32 or int16 samples, uncompressed or Deflate-compressed, in
-classic little-endian TIFF.  Other layouts (tiles, LZW, JPEG, big-endian,
-BigTIFF) are rejected with a clear error rather than misread.
+images in classic little-endian TIFF.  Files are written with float32 or
+int16 samples, Deflate-compressed; files are read uncompressed, Deflate or
+LZW, with or without horizontal differencing of integer samples.  Other
+layouts (tiles, JPEG, floating-point prediction, big-endian, BigTIFF) are
+rejected with a clear error rather than misread.
 
 Georeferencing maps the grid coordinates of the pixel tables: raster column
 ``c`` and row ``r`` of a block whose first pixel is ``(x0, y0)`` hold grid
@@ -94,6 +96,42 @@ def encode(stack: np.ndarray, x0: int, y0: int, description: dict,
     return bytes(out)
 
 
+def lzw_decode(data: bytes) -> bytes:
+    """Decode TIFF LZW: codes of 9 to 12 bits, most significant bit first,
+    256 clears the table, 257 ends the strip, and the code width grows one
+    code early (when the next free code reaches 2^width - 1)."""
+    out = bytearray()
+    table = [bytes((i,)) for i in range(256)] + [b"", b""]
+    width, acc, bits, prev = 9, 0, 0, b""
+    for byte in data:
+        acc = (acc << 8) | byte
+        bits += 8
+        while bits >= width:
+            bits -= width
+            code = (acc >> bits) & ((1 << width) - 1)
+            acc &= (1 << bits) - 1
+            if code == 256:
+                del table[258:]
+                width, prev = 9, b""
+                continue
+            if code == 257:
+                return bytes(out)
+            if code < len(table):
+                entry = table[code]
+                if prev:
+                    table.append(prev + entry[:1])
+            elif prev:
+                entry = prev + prev[:1]
+                table.append(entry)
+            else:
+                raise ValueError("corrupt LZW data")
+            out += entry
+            prev = entry
+            if len(table) >= (1 << width) - 1 and width < 12:
+                width += 1
+    return bytes(out)
+
+
 def _tags(buf: bytes) -> dict[int, object]:
     if buf[:4] != b"II*\0":
         raise ValueError("only classic little-endian TIFF is supported")
@@ -122,8 +160,9 @@ def decode(buf: bytes) -> tuple[np.ndarray, int, int, dict]:
     if 322 in t or 273 not in t:
         raise ValueError("tiled TIFF layouts are not supported")
     comp = t.get(259, [1])[0]
-    if comp not in (1, 8, 32946):
+    if comp not in (1, 5, 8, 32946):
         raise ValueError(f"TIFF compression {comp} is not supported")
+    predictor = t.get(317, [1])[0]
     if t.get(284, [1])[0] != 1:
         raise ValueError("only pixel-interleaved TIFF is supported")
     width, height = t[256][0], t[257][0]
@@ -133,12 +172,23 @@ def decode(buf: bytes) -> tuple[np.ndarray, int, int, dict]:
              (32, 2): "<i4"}
     if (bits, fmt) not in kinds:
         raise ValueError(f"sample type {bits} bits, format {fmt} is not supported")
+    if predictor not in (1, 2) or (predictor == 2 and fmt == 3):
+        raise ValueError(f"TIFF predictor {predictor} is not supported for this sample type")
     raw = bytearray()
     for off, cnt in zip(t[273], t[279]):
         chunk = buf[off:off + cnt]
-        raw += zlib.decompress(chunk) if comp != 1 else chunk
+        if comp == 5:
+            chunk = lzw_decode(chunk)
+        elif comp != 1:
+            chunk = zlib.decompress(chunk)
+        raw += chunk
     pixels = np.frombuffer(bytes(raw), dtype=kinds[(bits, fmt)], count=width * height * bands)
-    stack = np.moveaxis(pixels.reshape(height, width, bands), -1, 0)
+    pixels = pixels.reshape(height, width, bands)
+    if predictor == 2:
+        # Horizontal differencing: each sample is stored as the difference to
+        # its left neighbour in the same row and band.
+        pixels = np.cumsum(pixels, axis=1, dtype=pixels.dtype)
+    stack = np.moveaxis(pixels, -1, 0)
     tie = t.get(33922, [0.0, 0.0, 0.0, 0.0, 0.0, 0.0])
     scale = t.get(33550, [1.0, 1.0, 0.0])
     if scale[0] != 1.0 or scale[1] != 1.0:
