@@ -24,7 +24,7 @@ as a whole, either all of its rows hold the batch or none does.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -54,17 +54,16 @@ def merge_scene_rows(rows: DataFrame) -> DataFrame:
     Input columns: the scene columns plus ``rows`` (1 for a raw row) and
     ``last_batch``.  Values come from the rows with the latest ``ingested``;
     among those, the largest non-null cloud share and azimuth (and the
-    greatest zone and acquisition time, for determinism).  The merge is
-    associative and commutative, so partial aggregates merge like raw rows.
+    greatest zone and acquisition time, for determinism).  Each is the
+    maximum of an (ingested, value) pair, so the merge is one aggregate that
+    combines map-side: a scene repeated a million times costs one partial row
+    per task.  It is associative and commutative, so partial aggregates merge
+    like raw rows.
     """
-    w = Window.partitionBy(*SCENE_KEY)
-    tied = F.col("ingested") == F.max("ingested").over(w)
-    marked = rows.withColumn("_tied", tied)
-
     def latest(c: str):
-        return F.max(F.when(F.col("_tied"), F.col(c))).alias(c)
+        return F.max(F.struct(F.col("ingested").alias("t"), F.col(c).alias("v")))["v"].alias(c)
 
-    return marked.groupBy(*SCENE_KEY).agg(
+    return rows.groupBy(*SCENE_KEY).agg(
         latest("zone"), latest("acquired"), latest("cloud_pct"), latest("solar_azimuth"),
         F.max("ingested").alias("ingested"), F.sum("rows").alias("rows"),
         F.max("last_batch").alias("last_batch"))
