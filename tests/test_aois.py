@@ -206,3 +206,14 @@ def test_strips_tile_their_box(spark):
         assert (s["minx"] == x0).all() and (s["maxx"] == x1).all()
         area = whole[path]
         assert len(s) == (1 if area <= STRIP_AREA_LIMIT else math.floor(area / STRIP_AREA_LIMIT) + 1)
+
+
+@pytest.mark.parametrize("box,area,strips", [
+    ((33.4727, -10.5816, 34.2738, -9.5793), 9.7345e9, 1),
+    ((34.2485, -15.3036, 35.9184, -13.4809), 3.6319e10, 2),
+    ((34.2485, -17.1263, 35.9184, -13.4809), 7.2331e10, 3)])
+def test_box_areas_and_strip_counts(spark, box, area, strips):
+    df = spark.createDataFrame([("a", *box)], "path string, minx double, miny double, maxx double, maxy double")
+    got = df.select(box_area("minx", "miny", "maxx", "maxy")).first()[0]
+    assert math.isclose(got, area, rel_tol=1e-4)
+    assert aois.cut_strips(df, aois.STRIP_AREA_LIMIT).count() == strips

@@ -171,3 +171,31 @@ def test_last_day_of_a_quarter_can_be_left_out(spark):
                                      "acquired timestamp, cloud_pct double")
     assert S.quality_scenes(df).count() == 3
     assert {r["scene_id"] for r in S.quality_scenes(df, drop_last_day=True).collect()} == {"b"}
+
+
+def test_median_of_clear_values_and_the_nodata_flag(spark):
+    import datetime as dt
+
+    from terrapane.operators import composite as C
+    when = dt.datetime(2021, 8, 1)
+    # Made-up observations: three overpasses of one pixel, one without B2, and a pixel never clear.
+    px = spark.createDataFrame([
+        ("s1", 0, 0, 1, 1, 1, 1, 1, 1, 4), ("s2", 0, 0, 2, 2, 2, 2, 2, 2, 4),
+        ("s3", 0, 0, None, 3, 3, 3, 3, 3, 4), ("s1", 1, 0, 5, 5, 5, 5, 5, 5, 4)], PX)
+    cloud = spark.createDataFrame([("s1", 0, 0, 0), ("s2", 0, 0, 10), ("s3", 0, 0, 20),
+                                   ("s1", 1, 0, 90)], "scene_id string, x int, y int, probability int")
+    scenes = spark.createDataFrame([(s, "z", when) for s in ("s1", "s2", "s3")],
+                                   "scene_id string, zone string, acquired timestamp")
+    got = {r["x"]: r for r in C.clear_sky_composite(px, cloud, scenes).collect()}
+    assert got[0]["B2"] == 1.5 and got[0]["B3"] == 2.0 and got[0]["nodata"] == 0
+    assert got[1]["B2"] is None and got[1]["nodata"] == 1
+
+
+def test_cloud_probability_keeps_one_row_per_pixel(spark):
+    px = spark.createDataFrame([("a", 0, 0, 1, 1, 1, 1, 1, 1, 4), ("b", 0, 0, 1, 1, 1, 1, 1, 1, 4),
+                                ("c", 0, 0, 1, 1, 1, 1, 1, 1, 4)], PX)
+    cloud = spark.createDataFrame([("b", 0, 0, 10), ("c", 0, 0, 10), ("c", 0, 0, 40)],
+                                  "scene_id string, x int, y int, probability int")
+    joined = px.join(MK.cloud_cells(cloud).drop("clouds"), MK.PIXEL)
+    got = sorted((r["scene_id"], r["probability"]) for r in joined.collect())
+    assert got == [("b", 10), ("c", 40)]
