@@ -77,6 +77,8 @@ def upsert_scenes(batch: DataFrame, batch_id: int, table: str,
                   buckets: int = SCENE_BUCKETS) -> None:
     """Merge one micro-batch of scene rows into the bucketed scene table at ``table``."""
     spark = batch.sparkSession
+    if batch.isEmpty():
+        return
     raw = batch.select(*SCENE_COLUMNS[:-1], F.lit(1).cast("long").alias("rows"),
                        F.lit(batch_id).cast("long").alias("last_batch"))
     part = merge_scene_rows(raw).withColumn("bucket", _bucket(buckets)).checkpoint()
@@ -127,7 +129,8 @@ def upsert_composites(batch: DataFrame, batch_id: int, arrived: str, table: str,
     """Record a batch of scene rows and recompute the composites of the quarters it touches.
 
     The scene rows are kept in ``arrived``, partitioned by (zone, period) and
-    by batch, so replaying a batch rewrites the same folder.  Then every
+    by batch, so replaying a batch rewrites the same folder.  A batch without
+    rows of the product touches nothing.  Then every
     (zone, period) that the batch touches is recomputed from all arrived
     rows of that partition, and only those partitions of ``table`` are
     replaced.
@@ -136,6 +139,8 @@ def upsert_composites(batch: DataFrame, batch_id: int, arrived: str, table: str,
     rows = (batch.where(F.col("product") == S.PRODUCT)
             .select("scene_id", "zone", "acquired", "cloud_pct",
                     period_of("acquired").alias("period"), F.lit(batch_id).alias("batch")))
+    if rows.isEmpty():
+        return
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch", "zone", "period").parquet(arrived))
     touched = rows.select("zone", "period").distinct()
