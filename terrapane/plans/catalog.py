@@ -14,7 +14,7 @@ from terrapane.functions.periods import (day_label, label_period, period_first_d
                                          period_last_day)
 from terrapane.operators import features as FE
 from terrapane.session import output_dir
-from terrapane.sources.sinks import write_layers
+from terrapane.sources.sinks import read_layers, write_layers
 from terrapane.sources import catalog as CA
 from terrapane.sources.tables import SCENE_BANDS, read_table
 
@@ -102,8 +102,8 @@ def label_feature_bands(spark: SparkSession, root: str) -> DataFrame:
     FE.quarantined_stacks(stacks).write.mode("overwrite").parquet(
         output_dir(spark, root, "feature_stack_quarantine"))
     out = output_dir(spark, root, "feature_layers")
-    write_layers(FE.label_feature_bands(stacks), out, ("layer",))
-    return spark.read.parquet(out).select("path", "x", "y", "feature", "scale", "output",
+    schema = write_layers(FE.label_feature_bands(stacks), out, ("layer",))
+    return read_layers(spark, out, schema).select("path", "x", "y", "feature", "scale", "output",
                                           "layer", "value")
 
 

@@ -9,7 +9,7 @@ from terrapane.functions.columns import nan_to_null
 from terrapane.operators import mosaic as M
 from terrapane.operators import temporal as T
 from terrapane.session import output_dir
-from terrapane.sources.sinks import write_layers
+from terrapane.sources.sinks import read_layers, write_layers
 from terrapane.sources.tables import read_table
 
 
@@ -59,9 +59,9 @@ def require_rows(df: DataFrame, what: str) -> None:
         raise ValueError(f"no input rows for {what}")
 
 
-def write_multiband_mosaics(image: DataFrame, out: str) -> None:
+def write_multiband_mosaics(image: DataFrame, out: str):
     """One image per zone and quarter: a partition folder ``zone=/period=``."""
-    write_layers(image, out, ("zone", "period"))
+    return write_layers(image, out, ("zone", "period"))
 
 
 def multiband_mosaics(spark: SparkSession, root: str) -> DataFrame:
@@ -69,8 +69,8 @@ def multiband_mosaics(spark: SparkSession, root: str) -> DataFrame:
     tiles = _tiles(spark, root).where(F.col("band").isin(list(M.MULTIBAND)))
     require_rows(tiles, "multiband mosaics")
     out = output_dir(spark, root, "multiband_mosaics")
-    write_multiband_mosaics(M.multiband_image(tiles), out)
-    return spark.read.parquet(out).select("zone", "period", "x", "y", *M.MULTIBAND)
+    schema = write_multiband_mosaics(M.multiband_image(tiles), out)
+    return read_layers(spark, out, schema).select("zone", "period", "x", "y", *M.MULTIBAND)
 
 
 def single_band_layers(tiles: DataFrame, factor: float = 1.0) -> DataFrame:
@@ -86,16 +86,16 @@ def single_band_mosaics(spark: SparkSession, root: str) -> DataFrame:
     """
     tiles = _tiles(spark, root)
     out = output_dir(spark, root, "single_band_mosaics")
-    write_layers(single_band_layers(tiles, 1.0), out, ("zone", "band", "period"))
-    return spark.read.parquet(out).select(*M.CELL, "value")
+    schema = write_layers(single_band_layers(tiles, 1.0), out, ("zone", "band", "period"))
+    return read_layers(spark, out, schema).select(*M.CELL, "value")
 
 
 def interpolate_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Linear gap filling along time, written as one stack per zone, tile and band."""
     filled = T.interpolate_gaps(_tiles(spark, root))
     out = output_dir(spark, root, "interpolated_stacks")
-    write_layers(filled, out, ("zone", "tile_id", "band"), sort_cols=("period", "y", "x"))
-    return spark.read.parquet(out).select("zone", "tile_id", "band", "period", "x", "y",
+    schema = write_layers(filled, out, ("zone", "tile_id", "band"), sort_cols=("period", "y", "x"))
+    return read_layers(spark, out, schema).select("zone", "tile_id", "band", "period", "x", "y",
                                           "value", "observed")
 
 

@@ -121,4 +121,4 @@ def export_rasters(spark: SparkSession, root: str) -> DataFrame:
     manifest_dir = output_dir(spark, root, "mosaic_rasters_manifest")
     export_blocks(read_table(spark, root, "mosaic_px"), folder).write.mode("overwrite").parquet(
         manifest_dir)
-    return spark.read.parquet(manifest_dir)
+    return spark.read.schema(MANIFEST).parquet(manifest_dir)

@@ -17,7 +17,7 @@ from terrapane.operators import scenes as S
 from terrapane.functions.periods import period_of
 from terrapane.operators.joins import small_side
 from terrapane.session import output_dir
-from terrapane.sources.sinks import write_layers
+from terrapane.sources.sinks import read_layers, write_layers
 from terrapane.sources.tables import SCENE_BANDS, read_table
 
 #: Search parameters of the scene-selection job: the southern area's box and
@@ -159,9 +159,9 @@ def _composite_inputs(spark, root, limit=S.CLOUD_LIMIT):
     return _t(spark, root, "scene_px"), _t(spark, root, "cloud_px"), scenes
 
 
-def write_composite(comp: DataFrame, out: str) -> None:
+def write_composite(comp: DataFrame, out: str):
     """Write by zone and quarter; a rerun replaces only the partitions it writes."""
-    write_layers(comp, out, ("zone", "period"), dynamic=True)
+    return write_layers(comp, out, ("zone", "period"), dynamic=True)
 
 
 COMPOSITE_COLUMNS = ["zone", "period", "x", "y", *SCENE_BANDS, "nodata"]
@@ -171,8 +171,8 @@ def clear_sky_composite(spark: SparkSession, root: str) -> DataFrame:
     """Quarterly clear-sky medians of six bands with a no-data flag, filed by zone and quarter."""
     comp = C.clear_sky_composite(*_composite_inputs(spark, root))
     out = output_dir(spark, root, "clear_sky_composite")
-    write_composite(comp, out)
-    return spark.read.parquet(out).select(*COMPOSITE_COLUMNS)
+    schema = write_composite(comp, out)
+    return read_layers(spark, out, schema).select(*COMPOSITE_COLUMNS)
 
 
 def annual_composite(spark: SparkSession, root: str) -> DataFrame:
@@ -204,8 +204,8 @@ def cloud_free_composites(spark: SparkSession, root: str) -> DataFrame:
                        *[F.col(b).cast("float").alias(b) for b in SCENE_BANDS],
                        F.col("B2").isNull().cast("byte").alias("nodata"))
     out = output_dir(spark, root, "cloud_free_composites")
-    write_layers(comp, out, ("zone", "period"), dynamic=True)
-    return spark.read.parquet(out).select(*COMPOSITE_COLUMNS)
+    schema = write_layers(comp, out, ("zone", "period"), dynamic=True)
+    return read_layers(spark, out, schema).select(*COMPOSITE_COLUMNS)
 
 
 # --- DuckDB statements that state the same results -------------------------------

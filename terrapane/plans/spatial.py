@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from terrapane.operators import blocks as B
 from terrapane.operators import focal as FO
 from terrapane.session import output_dir
-from terrapane.sources.sinks import write_layers
+from terrapane.sources.sinks import read_layers, write_layers
 from terrapane.sources.tables import read_table
 
 PIXEL = ["zone", "period", "x", "y", "scale"]
@@ -128,16 +128,17 @@ def _unpivot(wide: DataFrame, outputs: dict[str, Sequence[str]]) -> DataFrame:
     return long.select("zone", "period", "x", "y", "v.feature", "scale", "v.output", "v.value")
 
 
-def write_spatial_features(long: DataFrame, out: str) -> None:
+def write_spatial_features(long: DataFrame, out: str):
     """File the layers by zone, family and quarter; each partition is one set of layers."""
-    write_layers(long, out, ("zone", "feature", "period"), sort_cols=("scale", "output", "y", "x"))
+    return write_layers(long, out, ("zone", "feature", "period"),
+                        sort_cols=("scale", "output", "y", "x"))
 
 
 def spatial_feature_table(spark: SparkSession, root: str) -> DataFrame:
     """All ten texture families at their three window sizes, filed by zone, family and quarter."""
     out = output_dir(spark, root, "spatial_features")
-    write_spatial_features(spatial_long(_mosaic(spark, root)), out)
-    return spark.read.parquet(out).select("zone", "period", "x", "y", "feature", "scale",
+    schema = write_spatial_features(spatial_long(_mosaic(spark, root)), out)
+    return read_layers(spark, out, schema).select("zone", "period", "x", "y", "feature", "scale",
                                           "output", "value")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from terrapane.functions.series import feature_columns
 from terrapane.operators import temporal as T
 from terrapane.session import output_dir
-from terrapane.sources.sinks import write_layers
+from terrapane.sources.sinks import read_layers, write_layers
 from terrapane.sources.tables import read_table
 
 KEYS = ["zone", "band", "x", "y", "period"]
@@ -153,21 +153,21 @@ def temporal_layer_paths(spark: SparkSession, root: str) -> DataFrame:
                                    F.col("s.feature"), F.col("s.param")).alias("path"))
 
 
-def write_temporal_features(features: DataFrame, out: str) -> None:
+def write_temporal_features(features: DataFrame, out: str):
     """File the statistics in long form, partitioned by zone, band, statistic and quarter.
 
     Rows are clustered on the partition columns and a band of raster rows, so
     each folder is written by a few tasks, each holding whole raster rows.
     """
-    write_layers(T.features_long(features), out, ("zone", "band", "feature", "period"),
-                 sort_cols=("param", "y", "x"))
+    return write_layers(T.features_long(features), out, ("zone", "band", "feature", "period"),
+                        sort_cols=("param", "y", "x"))
 
 
 def temporal_feature_table(spark: SparkSession, root: str) -> DataFrame:
     """All rolling statistics for B8, B11 and B12, filed as a partitioned table."""
     out = output_dir(spark, root, "temporal_features")
-    write_temporal_features(_features(spark, root), out)
-    return spark.read.parquet(out).select("zone", "band", "x", "y", "period", "feature", "param",
+    schema = write_temporal_features(_features(spark, root), out)
+    return read_layers(spark, out, schema).select("zone", "band", "x", "y", "period", "feature", "param",
                                           "value")
 
 

@@ -65,3 +65,16 @@ def test_mosaic_jobs_match_sql(spark, sf, con, name):
                                   "single_band_mosaics", "stack_bands"])
 def test_mosaic_jobs_match_sql_on_odd_rows(spark, odd, odd_con, name):
     assert_same(getattr(mosaics, name)(spark, odd), odd_con, getattr(mosaics, f"{name.upper()}_SQL"))
+
+
+def test_an_empty_result_reads_back_as_an_empty_table(spark):
+    import os
+    import tempfile
+
+    from terrapane.sources.sinks import read_layers, write_layers
+    out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "layers")
+    empty = spark.createDataFrame([], "zone string, period int, x int, y int, value double")
+    for dynamic in (False, True):
+        schema = write_layers(empty, out, ("zone", "period"), dynamic=dynamic)
+        back = read_layers(spark, out, schema)
+        assert back.count() == 0 and set(back.columns) == set(empty.columns)
