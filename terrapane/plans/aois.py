@@ -37,7 +37,8 @@ def export_aois(spark: SparkSession, root: str) -> DataFrame:
     folder = output_dir(spark, root, "aoi_boxes")
     (out.withColumn("area", F.regexp_replace(F.col("path"), r"[^A-Za-z0-9_.-]", "_"))
      .repartition("area").select("area", "geojson")
-     .write.mode("overwrite").partitionBy("area").text(folder))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("area").text(folder))
     return out
 
 

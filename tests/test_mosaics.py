@@ -78,3 +78,19 @@ def test_an_empty_result_reads_back_as_an_empty_table(spark):
         schema = write_layers(empty, out, ("zone", "period"), dynamic=dynamic)
         back = read_layers(spark, out, schema)
         assert back.count() == 0 and set(back.columns) == set(empty.columns)
+
+
+def test_a_full_rewrite_drops_partitions_a_partial_one_keeps(spark):
+    import os
+    import tempfile
+
+    from terrapane.sources.sinks import read_layers, write_layers
+    schema = "zone string, period int, x int, y int, value double"
+    first = spark.createDataFrame([("a", 1, 0, 0, 1.0), ("b", 1, 0, 0, 2.0)], schema)
+    second = spark.createDataFrame([("a", 1, 0, 0, 3.0)], schema)
+    for dynamic, zones in ((True, {"a": 3.0, "b": 2.0}), (False, {"a": 3.0})):
+        out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "layers")
+        write_layers(first, out, ("zone", "period"), dynamic=dynamic)
+        s = write_layers(second, out, ("zone", "period"), dynamic=dynamic)
+        got = {r["zone"]: r["value"] for r in read_layers(spark, out, s).collect()}
+        assert got == zones
