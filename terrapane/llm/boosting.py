@@ -112,7 +112,7 @@ class Isotonic:
 def fit_isotonic(raw: np.ndarray, y: np.ndarray) -> Isotonic:
     """Rising curve closest to the 0/1 targets in squares (pool adjacent violators).
 
-    Each pooled share is drawn half a row towards one half, so that no score is exactly 0 or 1.
+    Each pooled share is drawn towards the overall share by one row, so that no score is exactly 0 or 1.
     """
     order = np.argsort(raw, kind="stable")
     pools: list[list[float]] = []
@@ -123,6 +123,7 @@ def fit_isotonic(raw: np.ndarray, y: np.ndarray) -> Isotonic:
             pools[-1] = [pools[-1][0] + s, pools[-1][1] + n, pools[-1][2], z]
     if not pools:
         return Isotonic(np.zeros(1), np.full(1, 0.5))
-    share = [(s + 0.5) / (n + 1) for s, n, _, _ in pools]
+    mean = float(np.mean(y))
+    share = [(s + mean) / (n + 1) for s, n, _, _ in pools]
     share = np.maximum.accumulate(share)
     return Isotonic(np.array([v for p in pools for v in p[2:]]), np.repeat(share, 2))
