@@ -99,6 +99,25 @@ class Block:
         return start, end, np.append(np.searchsorted(start, self.start), len(start))
 
 
+#: Characters used in place of letters, and the letters they stand for.
+_DISGUISE = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
+_PLAIN = np.arange(256, dtype=np.uint8)
+for _a, _b in _DISGUISE.items():
+    _PLAIN[ord(_a)] = ord(_b)
+#: Letters, and the bytes of characters beyond ASCII.
+LETTER = np.array([chr(i).isalpha() or i >= 128 for i in range(256)])
+
+
+def plain_words(block: Block) -> tuple[Block, np.ndarray, np.ndarray, np.ndarray]:
+    """The block without punctuation and with disguised letters restored, and its words."""
+    data = _PLAIN[block.data]
+    keep = LETTER[data] | SPACE[data]
+    moved = np.append(0, np.cumsum(keep))
+    out = Block([])
+    out.data, out.start, out.end = data[keep], moved[block.start], moved[block.end]
+    return out, *out.words()
+
+
 def fingerprint(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """64-bit values of the byte ranges: equal for equal content, wherever it stands."""
     _, inverse = _powers(max(19, int(len(sums) - 1).bit_length()))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from terrapane.llm.boosting import Isotonic, Trees, fit_isotonic, fit_trees
 from terrapane.llm.folds import bounded_sample, fold
-from terrapane.llm.textbytes import Block, KeyTable, blocks, fingerprint, owners
+from terrapane.llm.textbytes import LETTER, SPACE, Block, KeyTable, blocks, fingerprint, owners, plain_words
 from terrapane.sources.tables import table_path
 
 #: Second-person words of the supported languages.
@@ -35,29 +35,11 @@ LEAST_DOCS, LEXICON_SIZE = 5, 20_000
 #: Labelled documents used for fitting, at most about this many.
 TRAINING_ROWS = 20_000
 
-#: Characters used in place of letters, and the letters they stand for.
-_DISGUISE = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
-_PLAIN = np.arange(256, dtype=np.uint8)
-for _a, _b in _DISGUISE.items():
-    _PLAIN[ord(_a)] = ord(_b)
-_ALPHA = np.array([chr(i).isalpha() or i >= 128 for i in range(256)])
 _UPPER = np.zeros(256, bool)
 _UPPER[65:91] = True
 _LOUD = np.zeros(256, bool)
 _LOUD[list(b"!?")] = True
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
-_INSIDE = ~_ALPHA & ~_SPACE
-
-
-def plain_words(block: Block) -> tuple[Block, np.ndarray, np.ndarray, np.ndarray]:
-    """The block without punctuation and with disguised letters restored, and its words."""
-    data = _PLAIN[block.data]
-    keep = _ALPHA[data] | _SPACE[data]
-    moved = np.append(0, np.cumsum(keep))
-    out = Block([])
-    out.data, out.start, out.end = data[keep], moved[block.start], moved[block.end]
-    return out, *out.words()
+_INSIDE = ~LETTER & ~SPACE
 
 
 def word_entries(block: Block, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -104,7 +86,7 @@ class ToxicityModel:
         count = lambda flags: (lambda c: c[block.end] - c[block.start])(np.append(0, np.cumsum(flags)))
         chars = np.maximum(block.end - block.start, 1)
         inside = np.zeros(len(data), bool)
-        inside[1:-1] = _INSIDE[data[1:-1]] & _ALPHA[data[:-2]] & _ALPHA[data[2:]]
+        inside[1:-1] = _INSIDE[data[1:-1]] & LETTER[data[:-2]] & LETTER[data[2:]]
         return np.stack([
             top, total(hit), total(hit) / size, total(best) / size, total(whole >= 2.0), total(part >= 2.0) / size,
             total(best >= 3.0), total(hit & (near > 0)), count(_UPPER[data]) / chars, count(_LOUD[data]) / chars,
