@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terrapane.llm.key_filter import key_filter, may_hold
 from terrapane.llm.textbytes import Block, blocks, fingerprint, mix
 from terrapane.session import shared_dir
 from terrapane.sources.tables import table_path
@@ -84,10 +85,29 @@ def _rows(ids: pa.Array, block: Block, row, anchor, low, width, shift=0) -> pa.R
         names=["row", "anchor", "low", "core", "whole", "strings"])
 
 
-def _first_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, block in blocks(batches):
-        row, anchor, low = anchors(block)
-        yield _rows(batch.column(batch.schema.get_field_index("row")), block, row, anchor, low, STEPS[0])
+def _first_cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, block in blocks(batches):
+        core = identifiers(block, *anchors(block), STEPS[0])[0]
+        yield pa.RecordBatch.from_arrays([pa.array(core.view(np.int64))], names=["core"])
+
+
+def _first_ranges(repeated):
+    """Ranges of the first step, without those whose core is surely not repeated."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, block in blocks(batches):
+            row, anchor, low = anchors(block)
+            out = _rows(batch.column(batch.schema.get_field_index("row")), block, row, anchor, low, STEPS[0])
+            yield out.filter(pa.array(may_hold(repeated.value, out.column(3).to_numpy())))
+    return run
+
+
+def _with_row_in(shared, inside: bool):
+    """Rows whose key may be in the filter, or those whose key is surely not."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hit = may_hold(shared.value, batch.column(batch.schema.get_field_index("row")).to_numpy())
+            yield batch.filter(pa.array(hit == inside))
+    return run
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,14 +147,17 @@ def _finer(width: int, parts: int):
     return run
 
 
-def _settle(ranges: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _repeated_cores(ranges: DataFrame) -> DataFrame:
+    return ranges.groupBy("core").agg(F.count("*").alias("seen")).where("seen > 1").select("core")
+
+
+def _settle(ranges: DataFrame, cores: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Ranges whose strings all repeat, and those to cut further.
 
     Ranges whose core stands nowhere else are dropped.  Where ranges share a
     core but differ as a whole, one of each kind goes on, also of a kind that
     is settled, because strings of the others may repeat in it.
     """
-    cores = ranges.groupBy("core").agg(F.count("*").alias("seen")).where("seen > 1").select("core")
     live = ranges.join(cores, "core").checkpoint()
     kinds = live.groupBy("core", "whole").agg(F.count("*").alias("seen"),
                                               F.min(F.struct("row", "anchor", "low")).alias("one"))
@@ -145,16 +168,22 @@ def _settle(ranges: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def repeated_strings(texts: DataFrame) -> DataFrame:
     """Ranges of string starts that repeat, as first * 2**32 + last, for texts with a key ``row``: row, strings."""
-    done, open_ranges = _settle(texts.mapInArrow(_first_ranges, _RANGES))
+    context = texts.sparkSession.sparkContext
+    cores = _repeated_cores(texts.mapInArrow(_first_cores, "core long")).checkpoint()
+    near = context.broadcast(key_filter(cores))
+    done, open_ranges = _settle(texts.mapInArrow(_first_ranges(near), _RANGES), cores)
     code = F.shiftleft(F.col("anchor").cast("long"), 32) + F.col("low")
-    wanted = open_ranges.groupBy("row").agg(F.collect_set(code).alias("ranges"))
-    around = (texts.join(wanted, "row").mapInArrow(_contexts, "row long, anchor int, low int, at int, text binary")
-              .checkpoint())
-    finer, rest = _settle(around.mapInArrow(_finer(STEPS[1], STEPS[0] // STEPS[1]), _RANGES))
+    wanted = open_ranges.groupBy("row").agg(F.collect_set(code).alias("ranges")).checkpoint()
+    holders = context.broadcast(key_filter(wanted.select("row")))
+    around = (texts.mapInArrow(_with_row_in(holders, True), texts.schema).join(wanted, "row")
+              .mapInArrow(_contexts, "row long, anchor int, low int, at int, text binary").checkpoint())
+    pieces = around.mapInArrow(_finer(STEPS[1], STEPS[0] // STEPS[1]), _RANGES)
+    finer, rest = _settle(pieces, _repeated_cores(pieces))
     home = (F.floor(F.col("low") / STEPS[0]) * STEPS[0]).cast("int")
     cut = around.select("row", "anchor", F.col("low").alias("home"), "at", "text").join(
         rest.select("row", "anchor", home.alias("home"), "low").distinct(), ["row", "anchor", "home"])
-    single, _ = _settle(cut.mapInArrow(_finer(1, STEPS[1]), _RANGES))
+    strings = cut.mapInArrow(_finer(1, STEPS[1]), _RANGES)
+    single = strings.join(_repeated_cores(strings), "core", "left_semi")
     return done.select("row", "strings").union(finer.select("row", "strings")).union(single.select("row", "strings"))
 
 
@@ -193,8 +222,12 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     shared_dir(docs.sparkSession)
     texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     found = (repeated_strings(texts.where(F.octet_length("text") >= LENGTH).select("row", "text"))
-             .groupBy("row").agg(F.collect_list("strings").alias("strings")))
-    return texts.join(found, "row", "left").mapInArrow(
+             .groupBy("row").agg(F.collect_list("strings").alias("strings")).checkpoint())
+    holders = docs.sparkSession.sparkContext.broadcast(key_filter(found.select("row")))
+    touched = texts.mapInArrow(_with_row_in(holders, True), texts.schema).join(found, "row", "left")
+    untouched = texts.mapInArrow(_with_row_in(holders, False), texts.schema).withColumn(
+        "strings", F.lit(None).cast("array<long>"))
+    return touched.unionByName(untouched).mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
