@@ -166,7 +166,7 @@ class KeyTable:
     """
 
     def __init__(self, keys: np.ndarray):
-        self.bits = max(8, int(len(keys)).bit_length() + 3)
+        self.bits = max(8, int(len(keys)).bit_length() + 2)
         slot = self._slot(keys)
         order = np.argsort(keys, kind="stable")
         self.sorted, self.order = keys[order], order
