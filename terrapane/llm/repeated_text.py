@@ -31,15 +31,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrapane.llm.key_filter import key_filter, may_hold
+from terrapane.llm.tables import stored
 from terrapane.llm.textbytes import Block, blocks, fingerprint, mix
-from terrapane.session import shared_dir
 from terrapane.sources.tables import table_path
 
 #: Bytes in a string, and in the q-grams among which its anchor is chosen.
 LENGTH, GRAM = 400, 17
 #: Offsets of an anchor within a string, and the ranges of offsets of the refinement steps.
 OFFSETS = LENGTH - GRAM + 1
-STEPS = (OFFSETS // 2, OFFSETS // 16, 1)
+STEPS = (OFFSETS // 2, OFFSETS // 16, 4, 1)
 _RANGES = "row long, anchor int, low int, core long, whole long, strings long"
 
 
@@ -112,7 +112,7 @@ def _with_row_in(shared, inside: bool):
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The text around each unsettled range: all strings of the range."""
-    names = ["row", "anchor", "low", "at", "text"]
+    names = ["row", "anchor", "home", "at", "text"]
     for batch in batches:
         get = lambda name: batch.column(batch.schema.get_field_index(name)).to_pylist()
         rows = []
@@ -133,14 +133,15 @@ _CONTEXT = (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary())
 
 
 def _finer(width: int, parts: int):
-    """Cut each range into ``parts`` ranges of ``width`` offsets."""
+    """Cut each range (``lows``: first offsets, of which a context may hold several) into ``parts`` of ``width`` offsets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, block in blocks(batches):
             get = lambda name: batch.column(batch.schema.get_field_index(name)).to_numpy().astype(np.int64)
-            row = np.repeat(np.arange(len(block)), parts)
+            lows = batch.column(batch.schema.get_field_index("lows"))
+            row = np.repeat(np.repeat(np.arange(len(block)), lows.value_lengths().to_numpy()), parts)
+            low = (lows.flatten().to_numpy().astype(np.int64)[:, None] + np.arange(parts) * width).ravel()
             at = get("at")[row]
             anchor = get("anchor")[row] - at + block.start[row]
-            low = get("low")[row] + np.tile(np.arange(parts) * width, len(block))
             holds = np.maximum(anchor - low - width + 1, block.start[row]) <= np.minimum(anchor - low, block.end[row] - LENGTH)
             row, anchor, low, at = row[holds], anchor[holds], low[holds], at[holds]
             yield _rows(batch.column(batch.schema.get_field_index("row")), block, row, anchor, low, width, at)
@@ -158,7 +159,7 @@ def _settle(ranges: DataFrame, cores: DataFrame) -> tuple[DataFrame, DataFrame]:
     core but differ as a whole, one of each kind goes on, also of a kind that
     is settled, because strings of the others may repeat in it.
     """
-    live = ranges.join(cores, "core").checkpoint()
+    live = stored(ranges.join(cores, "core"))
     kinds = live.groupBy("core", "whole").agg(F.count("*").alias("seen"),
                                               F.min(F.struct("row", "anchor", "low")).alias("one"))
     mixed = kinds.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1").select("core")
@@ -169,22 +170,25 @@ def _settle(ranges: DataFrame, cores: DataFrame) -> tuple[DataFrame, DataFrame]:
 def repeated_strings(texts: DataFrame) -> DataFrame:
     """Ranges of string starts that repeat, as first * 2**32 + last, for texts with a key ``row``: row, strings."""
     context = texts.sparkSession.sparkContext
-    cores = _repeated_cores(texts.mapInArrow(_first_cores, "core long")).checkpoint()
+    cores = stored(_repeated_cores(texts.mapInArrow(_first_cores, "core long")))
     near = context.broadcast(key_filter(cores))
     done, open_ranges = _settle(texts.mapInArrow(_first_ranges(near), _RANGES), cores)
     code = F.shiftleft(F.col("anchor").cast("long"), 32) + F.col("low")
-    wanted = open_ranges.groupBy("row").agg(F.collect_set(code).alias("ranges")).checkpoint()
+    wanted = stored(open_ranges.groupBy("row").agg(F.collect_set(code).alias("ranges")))
     holders = context.broadcast(key_filter(wanted.select("row")))
-    around = (texts.mapInArrow(_with_row_in(holders, True), texts.schema).join(wanted, "row")
-              .mapInArrow(_contexts, "row long, anchor int, low int, at int, text binary").checkpoint())
-    pieces = around.mapInArrow(_finer(STEPS[1], STEPS[0] // STEPS[1]), _RANGES)
-    finer, rest = _settle(pieces, _repeated_cores(pieces))
-    home = (F.floor(F.col("low") / STEPS[0]) * STEPS[0]).cast("int")
-    cut = around.select("row", "anchor", F.col("low").alias("home"), "at", "text").join(
-        rest.select("row", "anchor", home.alias("home"), "low").distinct(), ["row", "anchor", "home"])
-    strings = cut.mapInArrow(_finer(1, STEPS[1]), _RANGES)
-    single = strings.join(_repeated_cores(strings), "core", "left_semi")
-    return done.select("row", "strings").union(finer.select("row", "strings")).union(single.select("row", "strings"))
+    around = stored(texts.mapInArrow(_with_row_in(holders, True), texts.schema).join(wanted, "row")
+                    .mapInArrow(_contexts, "row long, anchor int, home int, at int, text binary"))
+    found = done.select("row", "strings")
+    parts = around.withColumn("lows", F.array("home"))
+    for wide, width in zip(STEPS, STEPS[1:]):
+        pieces = parts.mapInArrow(_finer(width, wide // width), _RANGES)
+        if width == 1:
+            return found.union(pieces.join(_repeated_cores(pieces), "core", "left_semi").select("row", "strings"))
+        done, rest = _settle(pieces, _repeated_cores(pieces))
+        found = found.union(done.select("row", "strings"))
+        home = (F.floor(F.col("low") / STEPS[0]) * STEPS[0]).cast("int").alias("home")
+        parts = around.join(rest.groupBy("row", "anchor", home).agg(F.collect_set("low").alias("lows")),
+                            ["row", "anchor", "home"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,10 +223,9 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     inside a character.  Null texts are empty.  Rows that repeat a document
     count as further copies of its text.
     """
-    shared_dir(docs.sparkSession)
     texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
-    found = (repeated_strings(texts.where(F.octet_length("text") >= LENGTH).select("row", "text"))
-             .groupBy("row").agg(F.collect_list("strings").alias("strings")).checkpoint())
+    found = stored(repeated_strings(texts.where(F.octet_length("text") >= LENGTH).select("row", "text"))
+                   .groupBy("row").agg(F.collect_list("strings").alias("strings")))
     holders = docs.sparkSession.sparkContext.broadcast(key_filter(found.select("row")))
     touched = texts.mapInArrow(_with_row_in(holders, True), texts.schema).join(found, "row", "left")
     untouched = texts.mapInArrow(_with_row_in(holders, False), texts.schema).withColumn(
