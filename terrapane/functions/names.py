@@ -39,7 +39,7 @@ VALID_QUARTER_LABEL = r"\d{4}_Q0[1-4]"
 
 #: Feature stack file parts: scale list token and family token.
 STACK_SCALES = r"_SC(\d+(?:-\d+)*)_"
-STACK_FAMILY = r"TR([A-Za-z0-9]+)\.vrt$"
+STACK_FAMILY = r"TR(.+)\.vrt$"
 
 
 def file_name(path: str | Column) -> Column:

@@ -92,6 +92,8 @@ def window_statistics(xs: Sequence[Column], mu: Column | None = None) -> dict[st
     if n < 4:
         raise ValueError("window statistics need at least four values")
     mu = _sum(xs) / n if mu is None else mu
+    # Without rounding error, the mean of equal values is that value and no value deviates.
+    mu = F.when(F.least(*xs) == F.greatest(*xs), xs[0]).otherwise(mu)
     dev = [x - mu for x in xs]
     m2 = _sum([d * d for d in dev]) / n
     m3 = _sum([d * d * d for d in dev]) / n

@@ -52,7 +52,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from terrapane.operators.focal import LAYER, pixel_layers
-from terrapane.operators.joins import small_side
 
 OUTPUTS = {
     "gabor": ("mean", "variance", *[f"filter_{k}" for k in range(1, 15)]),
@@ -101,7 +100,7 @@ def block_copies(mosaic: DataFrame, block: int, halo: int) -> DataFrame:
     if halo >= block:
         raise ValueError("the halo must be smaller than the block")
     px = pixel_layers(mosaic).select(*LAYER, "x", "y", "g")
-    bounds = small_side(px.groupBy(*LAYER).agg(
+    bounds = (px.groupBy(*LAYER).agg(
         F.min("x").alias("x0"), F.max("x").alias("x1"), F.min("y").alias("y0"), F.max("y").alias("y1")))
     px = px.join(bounds, list(LAYER))
 

@@ -38,7 +38,6 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from terrapane.functions.geometry import WGS84_A, WGS84_E2
 from terrapane.operators import morphology as MO
-from terrapane.operators.joins import small_side
 from terrapane.operators.masking import blank_where
 from terrapane.sources.tables import SCENE_BANDS
 
@@ -186,7 +185,7 @@ def row_spans(grids: DataFrame, edges: DataFrame, buffer_m: float) -> DataFrame:
 def clip_to_areas(scene_px: DataFrame, scenes: DataFrame, areas: DataFrame,
                   buffer_m: float = 100.0) -> DataFrame:
     """Distinct scene pixel rows with bands blanked outside the buffered areas, and ``inside``."""
-    grids = small_side(scene_grids(scene_px, scenes))
+    grids = scene_grids(scene_px, scenes)
     spans = row_spans(grids, polygon_edges(areas), buffer_m)
     px = scene_px.distinct()
     flagged = MO.covered(px, spans, keys=("scene_id",), name="inside")

@@ -49,8 +49,9 @@ def parse_stack_path(path: str | Column = "path") -> dict[str, Column]:
     file = N.file_name(path)
     scale_token = N.group(file, N.STACK_SCALES, 1)
     family = N.group(file, N.STACK_FAMILY, 1)
-    scales = F.transform(F.split(scale_token, "-"), lambda s: s.cast("int"))
-    reason = (F.when(scale_token.isNull(), "no scales").when(family.isNull(), "no family"))
+    scales = F.transform(F.split(scale_token, "-"), lambda s: s.try_cast("int"))
+    reason = (F.when(scale_token.isNull() | F.exists(scales, lambda s: s.isNull()), "no scales")
+              .when(family.isNull(), "no family"))
     return {"folder": N.parent_name(path), "feature": family, "scales": scales, "reason": reason}
 
 
@@ -166,10 +167,6 @@ def file_layers(routed: DataFrame, source_root: str, target_root: str) -> DataFr
                 if info.type != pafs.FileType.File:
                     out.append((path, target, "missing source"))
                     continue
-                have = dfs.get_file_info(dpath)
-                if have.type == pafs.FileType.File and have.size == info.size:
-                    out.append((path, target, "already filed"))
-                    continue
                 dfs.create_dir(dpath.rsplit("/", 1)[0], recursive=True)
                 with sfs.open_input_stream(spath) as fin, dfs.open_output_stream(dpath) as fout:
                     while chunk := fin.read(1 << 22):

@@ -48,7 +48,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrapane.functions.columns import nan_to_null
-from terrapane.operators.joins import small_side
 
 LAYER = ("zone", "period")
 SCALES = (3, 5, 7)
@@ -109,7 +108,7 @@ def complete_layers(pixels: DataFrame, by: str, layer: Sequence[str] = LAYER) ->
     """
     other = "y" if by == "x" else "x"
     keys = [*layer, by]
-    ext = small_side(pixels.groupBy(*layer).agg(
+    ext = (pixels.groupBy(*layer).agg(
         F.min(by).alias("lo"), F.max(by).alias("hi"),
         F.min(other).alias("olo"), F.max(other).alias("ohi")))
     seeds = ext.select(*layer, F.explode(F.sequence("lo", "hi")).alias(by), "olo", "ohi")

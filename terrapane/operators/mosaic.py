@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrapane.functions.columns import nan_to_null, truncate_to_short
-from terrapane.operators.joins import small_side
 
 CELL = ["zone", "band", "period", "x", "y"]
 LAYER = ["zone", "band", "period"]
@@ -56,7 +55,7 @@ def fill_mean(cells: DataFrame, value: str = "value",
     Adds ``filled``: true where the mean was used.  A layer without any
     value stays NULL.
     """
-    means = small_side(layer_means(cells, value, layer))
+    means = layer_means(cells, value, layer)
     joined = cells.join(means, list(layer), "left")
     return (joined.withColumn("filled", F.col(value).isNull() & F.col("layer_mean").isNotNull())
             .withColumn(value, F.coalesce(F.col(value), F.col("layer_mean")))
@@ -84,7 +83,7 @@ def multiband_image(tile_px: DataFrame, bands: Sequence[str] = MULTIBAND) -> Dat
     rows = clean_values(tile_px, bands)
     cols = [F.max(F.when(F.col("band") == b, F.col("value"))).alias(b) for b in bands]
     image = rows.groupBy("zone", "period", "x", "y").agg(*cols)
-    means = small_side(image.groupBy("zone", "period")
+    means = (image.groupBy("zone", "period")
                        .agg(*[F.avg(b).alias(f"mean_{b}") for b in bands]))
     joined = image.join(means, ["zone", "period"], "left")
     return joined.select("zone", "period", "x", "y",
@@ -123,7 +122,7 @@ def align_extent(tile_px: DataFrame) -> DataFrame:
     single task generates a whole layer.
     """
     rows = clean_values(tile_px).select(*CELL, "value", F.lit(1).alias("n"))
-    extent = small_side(tile_px.groupBy("zone").agg(
+    extent = (tile_px.groupBy("zone").agg(
         F.min("x").alias("x0"), F.max("x").alias("x1"),
         F.min("y").alias("y0"), F.max("y").alias("y1")))
     layers = tile_px.select(*LAYER).distinct().join(extent, "zone")

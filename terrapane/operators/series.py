@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from terrapane.operators.joins import small_side
 
 SERIES_KEYS = ("zone", "tile_id", "band", "x", "y")
 
@@ -87,6 +86,6 @@ def stack_series(pixels: DataFrame, catalog: DataFrame, value: str = "value") ->
     """
     layers = catalog.where(F.col("period").isNotNull()).select(
         "path", "zone", "tile_id", "band", "period")
-    cube = pixels.join(small_side(layers), "path")
+    cube = pixels.join(layers, "path")
     return cube.select("zone", "tile_id", "band", "period", "x", "y",
                        F.col(value).cast("double").alias("value"))

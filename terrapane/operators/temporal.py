@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from terrapane.functions.columns import nan_to_null
 from terrapane.functions.periods import day_label, period_first_day, period_last_day
 from terrapane.functions.series import feature_columns, window_statistics
-from terrapane.operators.joins import small_side
 
 #: Bands that the temporal feature job describes.
 TEMPORAL_BANDS = ("B8", "B11", "B12")
@@ -122,7 +121,7 @@ def interpolate_gaps(tile_px: DataFrame) -> DataFrame:
             .agg(F.max("value").alias("value")))
     bounds = (tile_px.groupBy("zone", "tile_id", "band")
               .agg(F.min("period").alias("pmin"), F.max("period").alias("pmax")))
-    rows = rows.join(small_side(bounds), ["zone", "tile_id", "band"])
+    rows = rows.join(bounds, ["zone", "tile_id", "band"])
 
     w = Window.partitionBy(*keys).orderBy("period")
     before = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -35,7 +35,9 @@ def export_aois(spark: SparkSession, root: str) -> DataFrame:
     areas = G.load_aois(_files(spark, root))
     out = areas.select("path", G.box_geojson().alias("geojson"))
     folder = output_dir(spark, root, "aoi_boxes")
-    (out.withColumn("area", F.regexp_replace(F.col("path"), r"[^A-Za-z0-9_.-]", "_"))
+    # The digest keeps paths apart that differ only in replaced characters.
+    area = F.concat_ws("-", F.regexp_replace("path", r"[^A-Za-z0-9_.-]", "_"), F.substring(F.sha2("path", 256), 1, 12))
+    (out.withColumn("area", area)
      .repartition("area").select("area", "geojson")
      .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("area").text(folder))

@@ -15,7 +15,6 @@ from terrapane.operators import masking as MK
 from terrapane.operators import morphology as MO
 from terrapane.operators import scenes as S
 from terrapane.functions.periods import period_of
-from terrapane.operators.joins import small_side
 from terrapane.session import output_dir
 from terrapane.sources.sinks import read_layers, write_layers
 from terrapane.sources.tables import SCENE_BANDS, read_table
@@ -189,13 +188,15 @@ def mosaic_latest(spark: SparkSession, root: str) -> DataFrame:
 def cloud_free_composites(spark: SparkSession, root: str) -> DataFrame:
     """Quarterly medians of pixels kept by the full cloud and shadow mask, filed by zone and quarter.
 
-    Scenes are S2_SR under the 75 % cloud limit; the mask is the composite
+    Scenes are S2_SR under the 75 % cloud limit; pixels without cloud
+    probability add nothing, since their sky is unknown.  The mask is the composite
     preset (cloud, projected shadow, erosion and dilation on coarse grids).
     Values are stored as float, with a no-data flag on B2.  A rerun replaces
     only the partitions it writes.
     """
     px, cloud, scenes = _composite_inputs(spark, root)
-    px = px.join(small_side(scenes.select("scene_id")), "scene_id", "left_semi")
+    px = px.join(scenes.select("scene_id"), "scene_id", "left_semi")
+    px = px.join(cloud.select(*MK.PIXEL).distinct(), MK.PIXEL, "left_semi")
     mask = CM.cloud_shadow_mask(px, cloud, _t(spark, root, "scenes")).select(*MK.PIXEL, "cloudmask")
     obs = C.observations(px, scenes).join(mask, MK.PIXEL)
     obs = obs.withColumn("clear", ~F.col("cloudmask"))

@@ -55,7 +55,7 @@ def build_catalog(listing: DataFrame) -> DataFrame:
         "path", "name", kind.alias("kind"), band.alias("band"), zone.alias("zone"),
         tile_id.alias("tile_id"), period.alias("period"),
         N.group(n, N.FEATURE_LAYER, 4).alias("feature"),
-        N.group(n, N.FEATURE_LAYER, 5).cast("int").alias("scale"),
+        N.group(n, N.FEATURE_LAYER, 5).try_cast("int").alias("scale"),
         N.group(n, N.FEATURE_LAYER, 6).alias("output"), "length")
 
 

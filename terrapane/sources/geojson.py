@@ -72,7 +72,8 @@ def parse_aois(files: DataFrame) -> DataFrame:
                     "unsupported geometry type")
               .when((top == "FeatureCollection") & bad_type, "unsupported geometry type")
               .when(unreadable, "unreadable coordinates")
-              .when(F.coalesce(F.size(polygons), F.lit(0)) <= 0, "no polygon"))
+              .when((F.coalesce(F.size(polygons), F.lit(0)) <= 0)
+                    | F.exists(polygons, lambda p: F.size(F.flatten(p)) <= 0), "no polygon"))
     out = parsed.select("path", polygons.alias("polygons"), reason.alias("reason"))
     b = _bounds(F.col("polygons"))
     return out.select("path", F.when(F.col("reason").isNull(), F.col("polygons")).alias("polygons"),

@@ -31,7 +31,6 @@ from pyspark.sql import functions as F
 from terrapane.functions.periods import period_of
 from terrapane.operators import composite as C
 from terrapane.operators import scenes as S
-from terrapane.operators.joins import small_side
 from terrapane.sources.sinks import write_layers
 from terrapane.sources.tables import SCHEMAS
 
@@ -144,9 +143,8 @@ def upsert_composites(batch: DataFrame, batch_id: int, arrived: str, table: str,
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch", "zone", "period").parquet(arrived))
     touched = rows.select("zone", "period").distinct()
-    scenes = spark.read.parquet(arrived).join(small_side(touched), ["zone", "period"], "left_semi")
+    scenes = spark.read.parquet(arrived).join(touched, ["zone", "period"], "left_semi")
     quality = S.quality_scenes(scenes.withColumn("product", F.lit(S.PRODUCT)))
-    quality = small_side(quality)
     comp = C.clear_sky_composite(scene_px.join(quality.select("scene_id"), "scene_id", "left_semi"),
                                  cloud_px.join(quality.select("scene_id"), "scene_id", "left_semi"),
                                  quality)

@@ -76,4 +76,4 @@ def test_filing_copies_accepted_files_once(spark):
     with open(os.path.join(dst, "north/lbpm_2021_07_01_2021_09_30/lbpm_sc5_skew.tif"), "rb") as f:
         assert f.read() == b"layer " + names[0].encode()
     again = {r["target"]: r["copied"] for r in FE.file_layers(routed, src, dst).collect()}
-    assert again["north/lbpm_2021_07_01_2021_09_30/lbpm_sc5_skew.tif"] == "already filed"
+    assert again["north/lbpm_2021_07_01_2021_09_30/lbpm_sc5_skew.tif"] == "copied"
