@@ -46,8 +46,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources reach their shares of the mix."""
-    copies = mix_documents(docs).where("copies > 0").select("doc_id", "copies")
+    """Repeat or leave out documents so that the sources reach their shares of the mix.
+
+    Adds the column ``copy``, 1 for the first; input columns named copy or copies are left out.
+    """
+    docs = docs.drop("copy", "copies")
+    copies = mix_documents(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
     return (docs.join(copies, "doc_id")
             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
             .select(*docs.columns, "copy"))

@@ -41,10 +41,12 @@ def fit_trees(x: np.ndarray, y: np.ndarray, monotone: dict[int, int] | None = No
     (only fall): splits that break this are not taken, and later splits stay
     on their side of the split's middle value.
     """
+    if not len(y):
+        return Trees(np.zeros((0, 1), np.int64), np.zeros((0, 1)), np.zeros((0, 2)), 0.0)
     monotone = monotone or {}
     edges = [np.unique(np.quantile(c, np.linspace(0, 1, bins + 1)[1:-1])) for c in x.T]
     binned = np.stack([np.searchsorted(e, c, side="left") for e, c in zip(edges, x.T)], 1)
-    share = np.clip(y.mean() if len(y) else 0.5, 1e-4, 1 - 1e-4)
+    share = np.clip(y.mean(), 1e-4, 1 - 1e-4)
     base = float(np.log(share / (1 - share)))
     raw, inner = np.full(len(y), base), (1 << depth) - 1
     features, thresholds, leaves = [], [], []

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from terrapane.llm.boosting import Isotonic, Trees, fit_isotonic, fit_trees
 from terrapane.llm.folds import bounded_sample
-from terrapane.llm.quality_rules import document_statistics
+from terrapane.llm.quality_rules import FEATURES, document_statistics
 from terrapane.llm.textbytes import Block, blocks
 from terrapane.sources.tables import table_path
 
@@ -102,7 +102,7 @@ def fit_co_training(docs: DataFrame, labels: DataFrame) -> QualityModel:
              .mapInArrow(_features, "label double, source string, lang string, n_chars long, x array<double>")
              .toArrow().combine_chunks())
     y = np.array([np.nan if v is None else v for v in table["label"].to_pylist()], float)
-    x = np.array(table["x"].to_pylist(), float).reshape(len(y), -1)
+    x = np.array(table["x"].to_pylist(), float).reshape(len(y), len(FEATURES))
     source, lang = np.array(table["source"].to_pylist(), object), np.array(table["lang"].to_pylist(), object)
     chars = np.array([v or 0 for v in table["n_chars"].to_pylist()], float)
     order = np.lexsort((*x.T, y)) if len(y) else np.zeros(0, int)
@@ -112,8 +112,6 @@ def fit_co_training(docs: DataFrame, labels: DataFrame) -> QualityModel:
     held, train = labelled[::4], np.setdiff1d(labelled, labelled[::4])
     view = PageView.fit(source[train].tolist(), lang[train].tolist(), y[train])
     page = view.features(source.tolist(), lang.tolist(), chars)
-    if not x.size:
-        x = np.zeros((0, 13))
     views = (x, page)
     taught = [{int(i): y[i] for i in train} for _ in views]
     pool = np.flatnonzero(np.isnan(y))

@@ -29,6 +29,8 @@ from terrapane.sources.tables import table_path
 FILTER_BITS, SLICES = 27, 256
 #: Bits touched by each key.
 HASHES = 2
+#: Tasks among which the documents with one line are dealt.
+SALTS = 8
 _SLICE = 1 << (FILTER_BITS - SLICES.bit_length() + 1)
 
 
@@ -170,14 +172,18 @@ def dedupe_lines(docs: DataFrame, least_chars: int = 20, least_docs: int = 3) ->
     rows without a doc_id keep all lines.
     """
     spark = docs.sparkSession
-    docs = docs.drop("n_lines", "n_dropped", "drop_keys")
+    docs = docs.drop("n_lines", "n_dropped", "drop_keys", "drop_id")
     shared = spark.sparkContext.broadcast(repeated_bits(docs, least_chars))
     suspects = (docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
                 .mapInArrow(_suspects(shared, least_chars), "doc_id long, key long"))
     repeats = (suspects.groupBy("key")
                .agg(F.count("*").alias("docs"), F.max("doc_id").alias("keeper"), F.min("doc_id").alias("other"))
                .where((F.col("docs") >= least_docs) & (F.col("other") != F.col("keeper"))))
-    drops = (suspects.join(repeats, "key").where(F.col("doc_id") != F.col("keeper"))
+    # A line in most documents is dealt to several tasks, each with its own copy of the line's row.
+    salt = F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int").alias("salt")
+    repeats = repeats.select("key", "keeper", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    drops = (suspects.select("doc_id", "key", salt).join(repeats, ["key", "salt"])
+             .where(F.col("doc_id") != F.col("keeper"))
              .groupBy("doc_id").agg(F.collect_list("key").alias("drop_keys"))
              .withColumnRenamed("doc_id", "drop_id"))
     schema = StructType(docs.schema.fields[:]).add("n_lines", LongType()).add("n_dropped", LongType())
