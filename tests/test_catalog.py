@@ -128,3 +128,12 @@ def test_declared_tiles_join_discovered_ones(spark):
     declared = spark.createDataFrame([("south", "0000000000-0000000000"), ("north", "0000000000-0000000000")],
                                      "zone string, tile_id string")
     assert CA.union_tiles(found, declared).count() == 2
+
+
+def test_oversized_scales_and_any_family_text_stop_no_job(spark):
+    df = spark.createDataFrame([("/x/a/stack_SC99999999999_TRmean.vrt", 0, 0, [1.0]),
+                                ("/x/a/stack_SC3_TRmy_fam.vrt", 0, 0, [1.0])],
+                               "path string, x int, y int, values array<double>")
+    got = {r["reason"]: r["feature"] for r in FE.parse_feature_paths(df).collect()}
+    assert got == {"no scales": "mean", None: "my_fam"}
+    assert FE.label_feature_bands(df).count() == 0

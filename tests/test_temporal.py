@@ -134,3 +134,13 @@ def test_statistic_specs_are_checked_when_built():
     with pytest.raises(ValueError, match="no output"):
         select_statistics({"autocorr": [4]})
     assert len(select_statistics()) == 21
+
+
+@pytest.mark.parametrize("value", [0.0035, 0.0017])
+def test_equal_values_have_no_shape_despite_rounding(spark, value):
+    from terrapane.functions.series import window_statistics
+    xs = [F.lit(value) for _ in range(5)]
+    stats = window_statistics(xs)
+    names = ["kurtosis", "skewness", "autocorr_lag_1", "large_standard_deviation", "variance"]
+    row = spark.range(1).select(*[stats[n].alias(n) for n in names]).first()
+    assert tuple(row) == (None, None, None, 0, 0.0)
