@@ -23,8 +23,9 @@ from terrapane.sources.tables import table_path
 
 #: Dimensions of the latent space, and extra ones that sharpen the randomised SVD.
 DIMENSIONS, EXTRA = 120, 8
-#: Words in a passage and between the starts of passages.
-PASSAGE, STRIDE = 32, 16
+#: Words between the starts of passages, and in a passage: two steps.
+STRIDE = 16
+PASSAGE = 2 * STRIDE
 #: Buckets in which document frequencies are counted.
 BUCKETS = 1 << 16
 #: Least cosine of a candidate, and least shares of the item and of its answer part found in order.
@@ -162,12 +163,18 @@ def candidates(space: ItemSpace, words: np.ndarray, first: np.ndarray):
     out = []
     for at in range(0, len(use), 512):
         part = use[at:at + 512]
-        count = end[part] - start[part]
+        # Neighbouring passages share a step of words, so each step is projected once.
+        half = np.minimum(start[part] + STRIDE, end[part])
+        two = half < end[part]
+        begin, source, step = np.unique(np.append(start[part], half[two]), return_index=True, return_inverse=True)
+        count = np.append(half, end[part][two])[source] - begin
         cut = np.cumsum(count) - count
-        word = np.repeat(start[part] - cut, count) + np.arange(count.sum())
+        word = np.repeat(begin - cut, count) + np.arange(count.sum())
         own = place[word]
         value = np.where(own >= 0, weight[word], 0).astype(np.float32)
-        near = np.add.reduceat(space.basis[own] * value[:, None], cut, axis=0)
+        sums = np.add.reduceat(space.basis[own] * value[:, None], cut, axis=0)
+        near = sums[step[:len(part)]]
+        near[two] += sums[step[len(part):]]
         cosine = near @ space.vectors.T / np.sqrt(norm[part])[:, None]
         p, item = np.nonzero(cosine >= COSINE)
         out.append((row[part[p]], start[part[p]], item, cosine[p, item]))
@@ -188,6 +195,9 @@ def _search(shared):
                 wanted = space.words[pair[1]]
                 a = max(start[k] - len(wanted), first[pair[0]])
                 near = words[a:min(start[k] + PASSAGE + len(wanted), first[pair[0] + 1])].tolist()
+                # No subsequence is longer than the number of the item's words that occur at all.
+                if sum(map(set(near).__contains__, wanted)) / len(wanted) < ITEM_SHARE:
+                    continue
                 share = common_in_order(wanted, near) / len(wanted)
                 answer = wanted[-max(1, len(wanted) // 3):]
                 if share >= ITEM_SHARE and common_in_order(answer, near) >= ANSWER_SHARE * len(answer):
