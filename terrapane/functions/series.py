@@ -55,6 +55,11 @@ def param_text(value) -> str:
     return str(value)
 
 
+def column_name(name: str, key: str, value) -> str:
+    """Column of a statistic with a parameter."""
+    return f"{name}_{key}_{param_text(value).replace('.', '_')}"
+
+
 def feature_columns() -> list[tuple[str, str, str | None]]:
     """(column name, statistic, parameter text) for every output column."""
     out = []
@@ -86,7 +91,9 @@ def _sorted(xs: Sequence[Column]) -> list[Column]:
     return [F.element_at(arr, k + 1) for k in range(n)]
 
 
-def window_statistics(xs: Sequence[Column], mu: Column | None = None) -> dict[str, Column]:
+def window_statistics(xs: Sequence[Column], mu: Column | None = None, lags: Sequence[int] = (1, 2, 3),
+                      quantiles: Sequence[float] = (0.05, 0.95),
+                      ratios: Sequence[float] = (1, 2)) -> dict[str, Column]:
     """All rolling statistics of the series ``xs`` (oldest first), by output name."""
     n = len(xs)
     if n < 4:
@@ -107,9 +114,9 @@ def window_statistics(xs: Sequence[Column], mu: Column | None = None) -> dict[st
     out: dict[str, Column] = {}
     out["abs_energy"] = _sum([x * x for x in xs])
     out["absolute_sum_of_changes"] = _sum([F.abs(d) for d in diffs])
-    for lag in (1, 2, 3):
+    for lag in lags:
         cov = _sum([dev[i] * dev[i + lag] for i in range(n - lag)])
-        out[f"autocorr_lag_{lag}"] = cov / ((n - lag) * nonzero_m2)
+        out[column_name("autocorr", "lag", lag)] = cov / ((n - lag) * nonzero_m2)
     out["kurtosis"] = m4 / (nonzero_m2 * nonzero_m2) - 3.0
     limit = LARGE_STD_R * (hi - lo)
     out["large_standard_deviation"] = F.when(
@@ -120,12 +127,12 @@ def window_statistics(xs: Sequence[Column], mu: Column | None = None) -> dict[st
     out["mean_second_derivative_central"] = (xs[-1] - xs[-2] - xs[1] + xs[0]) / (2 * (n - 2))
     out["median"] = _quantile(srt, 0.5)
     out["minimum"] = lo
-    for q in (0.05, 0.95):
-        out[f"quantile_q_{param_text(q).replace('.', '_')}"] = _quantile(srt, q)
-    for r in (1, 2):
+    for q in quantiles:
+        out[column_name("quantile", "q", q)] = _quantile(srt, q)
+    for r in ratios:
         bound = r * sigma
         beyond = [F.when(F.abs(d) - bound > TIE_TOLERANCE * bound, 1).otherwise(0) for d in dev]
-        out[f"ratio_beyond_r_sigma_r_{r}"] = _sum(beyond).cast("double") / n
+        out[column_name("ratio_beyond_r_sigma", "r", r)] = _sum(beyond).cast("double") / n
     out["skewness"] = m3 / F.pow(nonzero_m2, 1.5)
     out["standard_deviation"] = sigma
     out["ts_complexity_cid_ce"] = F.sqrt(_sum([d * d for d in diffs]))

@@ -16,53 +16,88 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
+from terrapane.functions.columns import nan_to_null
+from terrapane.functions.periods import period_label
 
 SERIES_KEYS = ("zone", "tile_id", "band", "x", "y")
 
 
 def apply_series(cube: DataFrame, fn: Callable[[np.ndarray, np.ndarray], np.ndarray],
-                 keys: Sequence[str] = SERIES_KEYS, same_length: bool = True) -> DataFrame:
+                 keys: Sequence[str] = SERIES_KEYS, same_length: bool = True,
+                 result: str = "value") -> DataFrame:
     """Apply ``fn(periods, values) -> values`` to every pixel series of ``cube``.
 
     ``cube`` has ``keys``, ``period`` and ``value``; NULL values reach ``fn``
     as NaN.  With ``same_length`` the result has one value per input period
     (an n-to-n function such as gap filling); otherwise ``fn`` returns one
-    value, reported at the series' last period (an n-to-1 summary).
+    value, reported at the series' last period (an n-to-1 summary).  With
+    another name for ``result``, the input value stays beside it.
     """
     series = cube.groupBy(*keys).agg(
         F.array_sort(F.collect_list(F.struct(F.col("period").cast("int").alias("p"),
                                              F.col("value").cast("double").alias("v")))).alias("s"))
     flat = series.select(*keys, F.col("s.p").alias("periods"), F.col("s.v").alias("values"))
     key_fields = [f for f in flat.schema.fields if f.name in keys]
+    names = ["value"] if result == "value" else ["value", result]
     schema = StructType([*key_fields, StructField("period", IntegerType()),
-                         StructField("value", DoubleType())])
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            parts = []
-            for row in pdf.itertuples(index=False):
-                periods = np.asarray(row.periods, dtype=np.int32)
-                values = np.array([np.nan if v is None else v for v in row.values], dtype=float)
-                out = np.asarray(fn(periods, values), dtype=float)
-                if same_length:
-                    if out.shape != values.shape:
-                        raise ValueError("an n-to-n series function must keep the series length")
-                    at = periods
-                else:
-                    out, at = out.reshape(1), periods[-1:]
-                part = pd.DataFrame({"period": at, "value": np.where(np.isnan(out), None, out)})
-                for k in keys:
-                    part[k] = getattr(row, k)
-                parts.append(part)
-            if parts:
-                yield pd.concat(parts)[schema.names]
-
-    return flat.mapInPandas(run, schema)
+                         *[StructField(n, DoubleType()) for n in names]])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(len(key_fields))
+            cut = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+            periods = lists.flatten().to_numpy()
+            values = batch.column(len(key_fields) + 1).flatten().to_numpy(zero_copy_only=False)
+            out = [np.asarray(fn(periods[a:z], values[a:z]), float) for a, z in zip(cut[:-1], cut[1:])]
+            if same_length:
+                if any(o.shape != (n,) for o, n in zip(out, np.diff(cut))):
+                    raise ValueError("an n-to-n series function must keep the series length")
+                at = np.arange(len(periods))
+            else:
+                out, at = [o.reshape(1) for o in out], cut[1:] - 1
+            owner = pa.array(np.searchsorted(cut, at, side="right") - 1)
+            new = {"value": values[at], result: np.concatenate([np.zeros(0), *out])}
+            yield pa.RecordBatch.from_arrays(
+                [*[batch.column(i).take(owner) for i in range(len(key_fields))], pa.array(periods[at], pa.int32()),
+                 *[pa.array(new[n], pa.float64(), mask=np.isnan(new[n])) for n in names]], names=schema.names)
+
+    return flat.mapInArrow(run, schema)
+
+
+def seasonal_trend(periods: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Least-squares line with a yearly cycle through a quarterly series.
+
+    NaN throughout where the values do not determine the line and the cycle.
+    """
+    quarter = periods % 4
+    terms = np.stack([np.ones(len(periods)), periods - periods.mean(),
+                      np.array([1.0, 0, -1, 0])[quarter], np.array([0.0, 1, 0, -1])[quarter]], axis=1)
+    seen = ~np.isnan(values)
+    if seen.sum() < 4:
+        return np.full(len(periods), np.nan)
+    factors, _, rank, _ = np.linalg.lstsq(terms[seen], values[seen], rcond=1e-10)
+    return terms @ factors if rank == 4 else np.full(len(periods), np.nan)
+
+
+def side_by_side(cube: DataFrame, skip: Sequence[int] = (), keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """One row per pixel with its values in time order, and the labels of their quarters.
+
+    The quarters run from the first to the last of the whole cube, without
+    those in ``skip``; a quarter that a pixel lacks leaves a NULL.
+    """
+    first, last = (cube.select(f("period")).scalar() for f in (F.min, F.max))
+    quarters = F.array_except(F.sequence(first, last), F.array(*[F.lit(p) for p in skip]).cast("array<int>"))
+    rows = cube.where(~F.col("period").isin(list(skip))) if skip else cube
+    series = rows.groupBy(*keys).agg(F.collect_list(F.struct("period", nan_to_null("value").alias("value"))).alias("s"))
+    series = series.withColumn("periods", quarters)
+    value = F.transform("periods", lambda p: F.array_max(
+        F.transform(F.filter("s", lambda r: r["period"] == p), lambda r: r["value"])))
+    return series.select(*keys, F.transform("periods", period_label).alias("quarters"), value.alias("values"))
 
 
 def label_periods(stack: DataFrame, first_period: int, skip: Sequence[int] = ()) -> DataFrame:

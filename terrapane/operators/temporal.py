@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from terrapane.functions.columns import nan_to_null
 from terrapane.functions.periods import day_label, period_first_day, period_last_day
-from terrapane.functions.series import feature_columns, window_statistics
+from terrapane.functions.series import TEMPORAL_FEATURES, column_name, feature_columns, window_statistics
 
 #: Bands that the temporal feature job describes.
 TEMPORAL_BANDS = ("B8", "B11", "B12")
@@ -78,6 +78,34 @@ def features_long(features: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> Dat
             .select(*keys, "period", "f.feature", "f.param", "f.value"))
 
 
+def chosen_features(windows: DataFrame, spec: dict[str, Sequence], size: int = 5,
+                    keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """Chosen statistics with the caller's own parameters, one row per window and entry.
+
+    ``spec`` maps a statistic to its parameter values, or to an empty list if
+    it takes none.  Unknown statistics, and parameters out of range, are
+    errors when the plan is built.  ``param`` is the parameter's name and
+    value (``q_0.25``), or empty.
+    """
+    known = {name: key for name, key, _ in TEMPORAL_FEATURES}
+    valid = {"lag": lambda v: v in range(1, size), "q": lambda v: 0 <= v <= 1, "r": lambda v: v >= 0}
+    for name, params in spec.items():
+        if name not in known:
+            raise ValueError(f"unknown statistic {name!r}")
+        key = known[name]
+        if bool(params) != (key is not None) or not all(valid[key](v) for v in params):
+            raise ValueError(f"{name} does not take the parameters {list(params)!r}")
+    stats = window_statistics([F.col(f"x{i + 1}") for i in range(size)], lags=spec.get("autocorr", ()),
+                              quantiles=spec.get("quantile", ()), ratios=spec.get("ratio_beyond_r_sigma", ()))
+    rows = []
+    for name, params in spec.items():
+        key = known[name]
+        for column, param in [(column_name(name, key, v), f"{key}_{v}") for v in params] or [(name, "")]:
+            rows.append(F.struct(F.lit(name).alias("feature"), F.lit(param).alias("param"),
+                                 stats[column].cast("double").alias("value")))
+    return windows.select(*keys, "period", F.inline(F.array(*rows)))
+
+
 def layer_path(zone: Column, band: Column, period: Column, feature: Column,
                param: Column) -> Column:
     """Filing path of a temporal layer.

@@ -63,6 +63,11 @@ def quarter_calendar(spark: SparkSession, root: str) -> DataFrame:
                        period_last_day("period").alias("last_day"))
 
 
+def export_status(spark: SparkSession, root: str) -> DataFrame:
+    """Planned composites and no-data masks of 2020-2024, with the files that arrived for each."""
+    return CA.export_status(_listing(spark, root), ("south1", "south2", "north"), SCENE_BANDS, 2020 * 4, 2024 * 4 + 3)
+
+
 def latest_layers(spark: SparkSession, root: str) -> DataFrame:
     """Latest quarterly band layer per zone and band in the listing."""
     return CA.latest_layers(_listing(spark, root))

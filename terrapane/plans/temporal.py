@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from terrapane.functions.columns import nan_to_null
 from terrapane.functions.series import feature_columns
+from terrapane.operators import series as S
 from terrapane.operators import temporal as T
 from terrapane.session import output_dir
 from terrapane.sources.sinks import read_layers, write_layers
@@ -130,6 +132,29 @@ def variance(spark, root):
     return _stat(spark, root, "variance")
 
 
+#: Statistics and parameters of the ``temporal_features`` job.
+CHOSEN_FEATURES = {"median": [], "quantile": [0.25, 0.75], "autocorr": [4], "ratio_beyond_r_sigma": [1.5]}
+#: Quarters left out of the time cube: the first two of 2024.
+SKIPPED_QUARTERS = (8096, 8097)
+
+
+def temporal_features(spark: SparkSession, root: str) -> DataFrame:
+    """A chosen list of rolling statistics with parameters of one's own, in long form."""
+    return T.chosen_features(_windows(spark, root), CHOSEN_FEATURES)
+
+
+def apply_series(spark: SparkSession, root: str) -> DataFrame:
+    """Each pixel series of the tiles beside its fitted trend with a yearly cycle."""
+    tiles = read_table(spark, root, "tile_px").withColumn("value", nan_to_null("value"))
+    fitted = S.apply_series(tiles, S.seasonal_trend, result="fitted")
+    return fitted.select("zone", "tile_id", "band", "period", "x", "y", "value", "fitted")
+
+
+def stack_series(spark: SparkSession, root: str) -> DataFrame:
+    """Time cube of the tiles: every pixel's values side by side, labelled by quarter."""
+    return S.side_by_side(read_table(spark, root, "tile_px"), SKIPPED_QUARTERS)
+
+
 def temporal_layer_paths(spark: SparkSession, root: str) -> DataFrame:
     """Filing path of every temporal layer the feature job can produce.
 
@@ -259,6 +284,19 @@ STANDARD_DEVIATION_SQL = _stat_sql("standard_deviation")
 TS_COMPLEXITY_CID_CE_SQL = _stat_sql("ts_complexity_cid_ce")
 VARIANCE_SQL = _stat_sql("variance")
 
+STACK_SERIES_SQL = """
+WITH b AS (SELECT min(period) p0, max(period) p1 FROM tile_px),
+q AS (SELECT CAST(unnest(range(p0, p1 + 1)) AS INT) AS period FROM b),
+k AS (SELECT DISTINCT zone, tile_id, band, x, y FROM tile_px WHERE period NOT IN (8096, 8097)),
+v AS (SELECT zone, tile_id, band, x, y, period, max(CASE WHEN isfinite(value) THEN value END) AS value
+      FROM tile_px GROUP BY ALL)
+SELECT zone, tile_id, band, x, y,
+       list(printf('%04d_Q%02d', period // 4, period % 4 + 1) ORDER BY period) AS quarters,
+       list(value ORDER BY period) AS "values"
+FROM k CROSS JOIN (SELECT * FROM q WHERE period NOT IN (8096, 8097)) LEFT JOIN v USING (zone, tile_id, band, x, y, period)
+GROUP BY zone, tile_id, band, x, y
+"""
+
 TEMPORAL_LAYER_PATHS_SQL = """
 WITH l AS (SELECT DISTINCT zone, band, period FROM tile_px WHERE band IN ('B8', 'B11', 'B12')),
 k AS (SELECT a.zone, a.band, a.period FROM l a JOIN l b

@@ -9,11 +9,13 @@ columns: kind, band, zone, tile, quarter, family, scale and output.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrapane.functions import names as N
-from terrapane.functions.periods import period_from_parts
+from terrapane.functions.periods import period_from_parts, period_label
 
 LISTING_COLUMNS = ["path", "length", "modification_time"]
 
@@ -78,6 +80,29 @@ def distinct_matches(listing: DataFrame) -> DataFrame:
     return values.select("kind", "value", F.row_number().over(w).cast("int").alias("rank"))
 
 
+def export_status(listing: DataFrame, sites: Sequence[str], bands: Sequence[str],
+                  first_period: int, last_period: int) -> DataFrame:
+    """Every planned layer with the number, total size and newest path of its files.
+
+    Planned are one composite per band and one no-data mask, for each site
+    and quarter.  A large export arrives in parts, whose names end in a tile
+    code; all parts count.  Layers without a file have 0, 0 and NULL.
+    """
+    planned = (listing.sparkSession.range(1)
+               .select(F.explode(F.array(*[F.lit(s) for s in sites])).alias("site"))
+               .select("site", F.explode(F.array(*[F.lit(b) for b in bands], F.lit(None))).alias("band"))
+               .select("site", "band", F.explode(F.sequence(F.lit(first_period), F.lit(last_period))).alias("period")))
+    prefix = F.coalesce(F.concat("band", F.lit("_S2_SR")), F.lit("NoDataMask"))
+    planned = planned.withColumn("layer", F.concat_ws("_", prefix, period_label("period"), "site"))
+    layer = F.regexp_extract(N.file_name("path"), rf"^(.*?)(-{N.TILE_CODE})?\.tif\z", 1)
+    newest = F.min(F.struct(-F.unix_micros("modification_time"), "path"))["path"]
+    files = (listing.groupBy(layer.alias("layer"))
+             .agg(F.count("*").alias("files"), F.sum("length").alias("bytes"), newest.alias("newest")))
+    return planned.join(files, "layer", "left").select(
+        "layer", "band", "site", "period", F.coalesce("files", F.lit(0)).cast("long").alias("files"),
+        F.coalesce("bytes", F.lit(0)).cast("long").alias("bytes"), "newest")
+
+
 def latest_layers(listing: DataFrame) -> DataFrame:
     """Latest quarterly band layer per zone and band, with the count of such files.
 

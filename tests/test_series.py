@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from terrapane.operators import features as FE
@@ -77,3 +78,43 @@ def test_filing_copies_accepted_files_once(spark):
         assert f.read() == b"layer " + names[0].encode()
     again = {r["target"]: r["copied"] for r in FE.file_layers(routed, src, dst).collect()}
     assert again["north/lbpm_2021_07_01_2021_09_30/lbpm_sc5_skew.tif"] == "copied"
+
+
+def test_trend_with_a_yearly_cycle_returns_such_a_curve(spark):
+    curve = [(p, 3 + 0.5 * p + (2, -1, -2, 1)[p % 4]) for p in range(8080, 8090)]
+    rows = [("z", "t", "B8", p, 0, 0, None if p == 8084 else v) for p, v in curve]
+    rows += [("z", "t", "B8", p, 1, 0, 1.0) for p in (8080, 8084, 8088, 8092)]
+    got = S.apply_series(spark.createDataFrame(rows, CUBE), S.seasonal_trend, result="fitted").collect()
+    fitted = {(r["x"], r["period"]): r["fitted"] for r in got}
+    assert all(abs(fitted[0, p] - v) < 1e-6 for p, v in curve)
+    assert [r["value"] for r in got if (r["x"], r["period"]) == (0, 8084)] == [None]
+    assert {v for (x, _), v in fitted.items() if x == 1} == {None}
+
+
+def test_time_cube_matches_its_statement(spark, sf, con):
+    from oracle import assert_same
+    from terrapane.plans import temporal
+    assert assert_same(temporal.stack_series(spark, sf), con, temporal.STACK_SERIES_SQL) > 0
+
+
+def test_chosen_statistics_take_own_parameters(spark):
+    w = spark.createDataFrame([("z", "B8", 0, 0, 8084, 1.0, 2.0, 4.0, 8.0, 20.0)],
+                              "zone string, band string, x int, y int, period int, "
+                              "x1 double, x2 double, x3 double, x4 double, x5 double")
+    spec = {"median": [], "quantile": [0.25, 0.75], "autocorr": [4], "ratio_beyond_r_sigma": [1.5]}
+    got = [(r["param"], round(r["value"], 9)) for r in T.chosen_features(w, spec).collect()]
+    assert got == [("", 4.0), ("q_0.25", 2.0), ("q_0.75", 8.0), ("lag_4", -1.625), ("r_1.5", 0.2)]
+    for bad in ({"mode": []}, {"autocorr": [5]}, {"median": [1]}):
+        with pytest.raises(ValueError):
+            T.chosen_features(w, bad)
+
+
+def test_export_status_counts_parts_and_missing_layers(spark):
+    names = ["a/B8_S2_SR_2020_Q01_north.tif", "b/B8_S2_SR_2020_Q01_north-0000000000-0000000001.tif",
+             "a/B8_S2_SR_2020_Q01_north_copy.tif", "a/b8_S2_SR_2020_Q01_north.tif"]
+    listing = spark.createDataFrame([(n, 10) for n in names], "path string, length bigint")
+    listing = listing.withColumn("modification_time", F.lit("2024-01-01").cast("timestamp"))
+    got = {r["layer"]: (r["band"], r["files"], r["bytes"], r["newest"])
+           for r in CA.export_status(listing, ["north"], ["B8"], 8080, 8080).collect()}
+    assert got == {"B8_S2_SR_2020_Q01_north": ("B8", 2, 20, names[0]),
+                   "NoDataMask_2020_Q01_north": (None, 0, 0, None)}
