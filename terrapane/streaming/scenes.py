@@ -17,9 +17,11 @@ batch ended.
 
 The scene table is bucketed by a hash of (scene_id, product).  A batch reads
 only the buckets it touches, merges its partial aggregates into them and
-rewrites them.  Every row records the last batch merged into it, and a
-replayed batch skips rows that already hold it; since a bucket is replaced
-as a whole, either all of its rows hold the batch or none does.
+rewrites them.  Every row of a bucket records the stream and batch that wrote
+it last, and a replayed batch skips the buckets that already hold it; since a
+bucket is replaced as a whole, either all of its rows hold the batch or none
+does.  A new checkpoint starts a new stream, whose batches count from 0 again
+and are merged like any others.
 """
 
 from __future__ import annotations
@@ -50,8 +52,7 @@ def scene_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) ->
 def merge_scene_rows(rows: DataFrame) -> DataFrame:
     """Merge rows or partial aggregates of the same (scene_id, product).
 
-    Input columns: the scene columns plus ``rows`` (1 for a raw row) and
-    ``last_batch``.  Values come from the rows with the latest ``ingested``;
+    Input columns: the scene columns, with ``rows`` 1 for a raw row.  Values come from the rows with the latest ``ingested``;
     among those, the largest non-null cloud share and azimuth (and the
     greatest zone and acquisition time, for determinism).  Each is the
     maximum of an (ingested, value) pair, so the merge is one aggregate that
@@ -64,33 +65,37 @@ def merge_scene_rows(rows: DataFrame) -> DataFrame:
 
     return rows.groupBy(*SCENE_KEY).agg(
         latest("zone"), latest("acquired"), latest("cloud_pct"), latest("solar_azimuth"),
-        F.max("ingested").alias("ingested"), F.sum("rows").alias("rows"),
-        F.max("last_batch").alias("last_batch"))
+        F.max("ingested").alias("ingested"), F.sum("rows").alias("rows"))
 
 
 def _bucket(buckets: int):
     return F.pmod(F.xxhash64(*SCENE_KEY), F.lit(buckets)).cast("int")
 
 
+def stream_id(batch: DataFrame) -> str:
+    """Identifier of the stream that a micro-batch belongs to; it stays the same while its checkpoint does."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
+
+
 def upsert_scenes(batch: DataFrame, batch_id: int, table: str,
                   buckets: int = SCENE_BUCKETS) -> None:
     """Merge one micro-batch of scene rows into the bucketed scene table at ``table``."""
+    stream = stream_id(batch)
     spark = batch.sparkSession
     if batch.isEmpty():
         return
-    raw = batch.select(*SCENE_COLUMNS[:-1], F.lit(1).cast("long").alias("rows"),
-                       F.lit(batch_id).cast("long").alias("last_batch"))
+    raw = batch.select(*SCENE_COLUMNS[:-1], F.lit(1).cast("long").alias("rows"))
     part = merge_scene_rows(raw).withColumn("bucket", _bucket(buckets)).checkpoint()
     touched = part.select("bucket").distinct()
     old = _existing(spark, table)
     if old is not None:
         # At most ``buckets`` rows, so broadcasting it is always safe.
         old = old.join(F.broadcast(touched), "bucket", "left_semi")
-        done = old.where(F.col("last_batch") >= batch_id).select(*SCENE_KEY)
-        part = part.join(done, SCENE_KEY, "left_anti")
-        part = old.select(part.columns).unionByName(part)
+        done = F.broadcast(old.where((F.col("stream") == stream) & (F.col("last_batch") >= batch_id))
+                           .select("bucket").distinct())
+        part = (old.select(part.columns).unionByName(part)).join(done, "bucket", "left_anti")
     merged = merge_scene_rows(part.drop("bucket")).withColumn("bucket", _bucket(buckets))
-    merged = merged.checkpoint()
+    merged = merged.withColumns({"stream": F.lit(stream), "last_batch": F.lit(batch_id).cast("long")}).checkpoint()
     (merged.repartition("bucket").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table))
 
@@ -128,7 +133,7 @@ def upsert_composites(batch: DataFrame, batch_id: int, arrived: str, table: str,
     """Record a batch of scene rows and recompute the composites of the quarters it touches.
 
     The scene rows are kept in ``arrived``, partitioned by (zone, period) and
-    by batch, so replaying a batch rewrites the same folder.  A batch without
+    by stream and batch, so replaying a batch rewrites the same folder.  A batch without
     rows of the product touches nothing.  Then every
     (zone, period) that the batch touches is recomputed from all arrived
     rows of that partition, and only those partitions of ``table`` are
@@ -137,7 +142,8 @@ def upsert_composites(batch: DataFrame, batch_id: int, arrived: str, table: str,
     spark = batch.sparkSession
     rows = (batch.where(F.col("product") == S.PRODUCT)
             .select("scene_id", "zone", "acquired", "cloud_pct",
-                    period_of("acquired").alias("period"), F.lit(batch_id).alias("batch")))
+                    period_of("acquired").alias("period"),
+                    F.lit(f"{stream_id(batch)}_{batch_id}").alias("batch")))
     if rows.isEmpty():
         return
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

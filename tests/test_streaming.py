@@ -13,8 +13,7 @@ COLUMNS = ST.SCENE_COLUMNS
 
 
 def batch_result(scenes):
-    rows = scenes.select(*COLUMNS[:-1], F.lit(1).cast("long").alias("rows"),
-                         F.lit(0).cast("long").alias("last_batch"))
+    rows = scenes.select(*COLUMNS[:-1], F.lit(1).cast("long").alias("rows"))
     return ST.merge_scene_rows(rows).select(*COLUMNS)
 
 
@@ -51,3 +50,12 @@ def test_a_replayed_batch_changes_nothing(spark, sf):
     got = ST.read_scene_table(spark, table)
     want = batch_result(scenes.unionAll(scenes))
     assert same(got, want)
+
+
+def test_a_new_checkpoint_loses_no_rows(spark, sf):
+    scenes = read_table(spark, sf, "scenes")
+    base = fresh()
+    for part in ("a", "b"):
+        scenes.coalesce(1).write.parquet(f"{base}/{part}")
+        ST.run_scene_ingest(spark, f"{base}/{part}", f"{base}/table", f"{base}/checkpoint-{part}")
+    assert same(ST.read_scene_table(spark, f"{base}/table"), batch_result(scenes.unionAll(scenes)))
