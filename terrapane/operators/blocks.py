@@ -286,8 +286,8 @@ def _fourier(b: Block, scales: Sequence[int], iy, ix) -> dict[int, dict[str, np.
             centred = (win - mu[:, None, None]) * known
             power = np.abs(np.fft.rfft2(centred)) ** 2
             prof = np.log1p(power).reshape(len(win), -1) @ ring
-            mean_out[sl] = prof.mean(1)
-            var_out[sl] = prof.var(1)
+            mean_out[sl] = np.where(n > 0, prof.mean(1), np.nan)
+            var_out[sl] = np.where(n > 0, prof.var(1), np.nan)
         out[s] = {"mean": mean_out, "variance": var_out}
     return out
 
@@ -328,9 +328,10 @@ def _sfs(b: Block, scales: Sequence[int], iy, ix) -> dict[int, dict[str, np.ndar
         half = SFS_DIRECTIONS // 2
         pair_max = np.maximum(ln[:, :half], ln[:, half:])
         pair_min = np.minimum(ln[:, :half], ln[:, half:])
-        out[s] = {"max_line_length": ln.max(1), "min_line_length": ln.min(1),
-                  "mean": ln.mean(1), "w_mean": (ln / (1.0 + dev)).mean(1), "std": ln.std(1),
-                  "max_ratio_of_orthogonal_angles": (pair_max / pair_min).max(1)}
+        stats = {"max_line_length": ln.max(1), "min_line_length": ln.min(1),
+                 "mean": ln.mean(1), "w_mean": (ln / (1.0 + dev)).mean(1), "std": ln.std(1),
+                 "max_ratio_of_orthogonal_angles": (pair_max / pair_min).max(1)}
+        out[s] = {k: np.where(np.isnan(centre), np.nan, v) for k, v in stats.items()}
     return out
 
 
@@ -374,8 +375,9 @@ def _orb(b: Block, scales: Sequence[int], iy, ix) -> dict[int, dict[str, np.ndar
         mx = _window_max(np.where(valid, smap, -np.inf), r)[iy, ix]
         with np.errstate(invalid="ignore", divide="ignore"):
             pos = np.where(var > 1e-12 * np.maximum(1.0, mu ** 2), var, np.nan)
-            out[s] = {"max": mx, "mean": mu, "variance": np.maximum(var, 0.0),
-                      "skew": m3 / pos ** 1.5, "kurtosis": m4 / pos ** 2 - 3.0}
+            stats = {"max": mx, "mean": mu, "variance": np.maximum(var, 0.0),
+                     "skew": m3 / pos ** 1.5, "kurtosis": m4 / pos ** 2 - 3.0}
+        out[s] = {k: np.where(cnt > 0, v, np.nan) for k, v in stats.items()}
     return out
 
 

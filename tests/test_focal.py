@@ -192,3 +192,112 @@ def test_feature_spec_selects_families_and_sizes(spark):
     assert long.count() == 144 * (2 + 5)
     with pytest.raises(ValueError, match="unknown texture families"):
         spatial.spatial_long(df, {"glcm": (3,)})
+
+
+def same_blocks(spark, family, scale, vals, holes, nans, want, rel=1e-7):
+    """Compare a block family with ``want(x, y)``: its expected outputs by name, or None for nulls."""
+    rows = B.block_features(image(spark, vals.tolist(), holes, nans), family, (scale,), block=16).collect()
+    assert len(rows) == vals.size - len(holes)
+    for row in rows:
+        expected = want(row["x"], row["y"])
+        for name in B.OUTPUTS[family] if expected is None else expected:
+            got, value = row[name], expected and expected[name]
+            assert got is None if value is None else math.isclose(got, value, rel_tol=rel, abs_tol=1e-6), (row, name, value)
+
+
+def gray(vals, gaps):
+    """Brightness steps 0..255 of a cell, NaN in gaps and outside the image."""
+    n = len(vals)
+    return lambda x, y: (math.floor(255 * min(vals[y][x], 4000) / 4000)
+                         if 0 <= x < n and 0 <= y < n and (x, y) not in gaps else math.nan)
+
+
+def test_line_lengths_match_a_walk(spark):
+    vals, holes, nans = rand_image(seed=5, n=17)
+    vals = 1000 + vals % 900
+    at, r = gray(vals, holes | nans), 4
+
+    def want(x, y):
+        centre = at(x, y)
+        if math.isnan(centre):
+            return None
+        lengths, weighted = [], []
+        for d in range(8):
+            seen = []
+            for sign in (1, -1):
+                for k in range(1, 99):
+                    dx, dy = round(sign * k * math.cos(math.pi * d / 8)), -round(sign * k * math.sin(math.pi * d / 8))
+                    step = abs(at(x + dx, y + dy) - centre)
+                    if max(abs(dx), abs(dy)) > r or not step < 40:
+                        break
+                    seen.append(step)
+            lengths.append(1 + len(seen))
+            weighted.append(lengths[-1] / (1 + sum(seen) / max(len(seen), 1)))
+        ratios = [max(a, b) / min(a, b) for a, b in zip(lengths[:4], lengths[4:])]
+        return {"max_line_length": max(lengths), "min_line_length": min(lengths), "mean": np.mean(lengths),
+                "w_mean": np.mean(weighted), "std": np.std(lengths), "max_ratio_of_orthogonal_angles": max(ratios)}
+
+    same_blocks(spark, "sfs", 2 * r + 1, vals, holes, nans, want)
+
+
+def test_corner_scores_match_a_plain_evaluation(spark):
+    vals, holes, nans = rand_image(seed=9, n=21)
+    at, n = gray(vals, holes | nans), len(vals)
+    cells = [(x, y) for y in range(n) for x in range(n)]
+
+    def is_corner(x, y):
+        ring = [at(x + dx, y + dy) - at(x, y) for dx, dy in B.FAST_CIRCLE]
+        if any(map(math.isnan, ring)):
+            return False
+        signs = "".join("b" if v > 20 else "d" if v < -20 else "." for v in ring) * 2
+        return "b" * 9 in signs or "d" * 9 in signs
+
+    def strength(x, y):
+        a = b = c = 0.0
+        for j in range(y - 1, y + 2):
+            for i in range(x - 1, x + 2):
+                gx, gy = (at(i + 1, j) - at(i - 1, j)) / 2, (at(i, j + 1) - at(i, j - 1)) / 2
+                inside = 0 <= i < n and 0 <= j < n
+                a += gx * gx if inside and not math.isnan(gx) else 0
+                b += gy * gy if inside and not math.isnan(gy) else 0
+                c += gx * gy if inside and not math.isnan(gx * gy) else 0
+        return a * b - c * c - 0.04 * (a + b) ** 2
+
+    corners = {p: strength(*p) for p in cells if is_corner(*p)}
+    assert len(corners) > 5
+    kept = {(x, y): v for (x, y), v in corners.items()
+            if v >= max(corners.get((i, j), -math.inf) for i in range(x - 1, x + 2) for j in range(y - 1, y + 2))}
+
+    def want(x, y):
+        near = [kept.get((i, j), 0.0) for i, j in cells
+                if abs(i - x) <= 3 and abs(j - y) <= 3 and not math.isnan(at(i, j))]
+        return {"max": max(near), "mean": np.mean(near), "variance": np.var(near)}
+
+    same_blocks(spark, "orb", 7, vals, holes, nans, want)
+
+
+def test_filter_responses_match_a_plain_correlation(spark):
+    vals, holes, nans = rand_image(seed=13, n=12)
+    n, h = len(vals), B.GABOR_HALF
+    known = vals.copy()
+    for x, y in holes | nans:
+        known[y, x] = 0.0
+    wide = np.pad(known, h, mode="edge")
+    answers = [np.array([[abs((wide[y:y + 2 * h + 1, x:x + 2 * h + 1] * kernel).sum()) for x in range(n)]
+                         for y in range(n)]) for kernel in B.gabor_bank()]
+
+    def want(x, y):
+        near = [(i, j) for j in range(max(y - 1, 0), min(y + 2, n)) for i in range(max(x - 1, 0), min(x + 2, n))
+                if (i, j) not in holes]
+        means = [np.mean([a[j, i] for i, j in near]) for a in answers]
+        return {"mean": np.mean(means), "variance": np.var(means),
+                **{f"filter_{k + 1}": v for k, v in enumerate(means)}}
+
+    same_blocks(spark, "gabor", 3, vals, holes, nans, want, rel=1e-6)
+
+
+def test_windows_without_a_value_give_nulls(spark):
+    df = image(spark, [[1.0] * 9 for _ in range(9)], nans={(x, y) for x in range(9) for y in range(9)})
+    for family in ("sfs", "orb", "fourier"):
+        for row in B.block_features(df, family, (3,), block=16).collect():
+            assert all(row[o] is None for o in B.OUTPUTS[family])
