@@ -51,9 +51,14 @@ def parse_aois(files: DataFrame) -> DataFrame:
     MultiPolygons, flattened.  Unparseable text, another top-level type (a
     bare geometry included), any other geometry type, or no polygon at all
     is rejected.
+
+    The parser stops after the first JSON value, so each text is read as the
+    first element of a list that ends with a marker: text after the value
+    spoils the list or the marker's place.
     """
-    doc = F.from_json(F.col("content"), _FILE)
-    parsed = files.select("path", doc.alias("doc"))
+    listed = F.from_json(F.concat(F.lit("["), F.col("content"), F.lit(',{"type":"end"}]')), ArrayType(_FILE))
+    whole = (F.size(listed) == 2) & (F.get(listed, F.lit(1))["type"] == "end")
+    parsed = files.select("path", F.when(whole, F.get(listed, F.lit(0))).alias("doc"))
     top = F.col("doc.type")
     feats = F.coalesce(F.col("doc.features"), F.array())
     geoms = F.transform(feats, lambda f: f["geometry"])

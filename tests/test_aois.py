@@ -217,3 +217,14 @@ def test_box_areas_and_strip_counts(spark, box, area, strips):
     got = df.select(box_area("minx", "miny", "maxx", "maxy")).first()[0]
     assert math.isclose(got, area, rel_tol=1e-4)
     assert aois.cut_strips(df, aois.STRIP_AREA_LIMIT).count() == strips
+
+
+def test_text_after_the_json_value_is_rejected(spark):
+    from terrapane.sources.geojson import parse_aois
+    good = '{"type":"Feature","geometry":{"type":"Polygon","coordinates":[[[0,0],[1,0],[1,1],[0,0]]]}}'
+    # The damaged texts are made up for the test.
+    texts = {"good": f" {good}\n", "junk": good + " junk", "twice": good + good, "list": f"{good},{good}",
+             "closed": good + "] junk", "cut": good[:-1], "empty": "", "null": None}
+    files = spark.createDataFrame(list(texts.items()), "path string, content string")
+    got = {r["path"]: r["reason"] for r in parse_aois(files).collect()}
+    assert got == {k: None if k == "good" else "unparseable JSON" for k in texts}
