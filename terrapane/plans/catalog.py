@@ -107,7 +107,7 @@ def label_feature_bands(spark: SparkSession, root: str) -> DataFrame:
     FE.quarantined_stacks(stacks).write.mode("overwrite").parquet(
         output_dir(spark, root, "feature_stack_quarantine"))
     out = output_dir(spark, root, "feature_layers")
-    schema = write_layers(FE.label_feature_bands(stacks), out, ("layer",))
+    schema = write_layers(stacks, out, ("layer",), cluster_cols=("path",), unpivot=FE.label_feature_bands)
     return read_layers(spark, out, schema).select("path", "x", "y", "feature", "scale", "output",
                                           "layer", "value")
 

@@ -181,11 +181,12 @@ def temporal_layer_paths(spark: SparkSession, root: str) -> DataFrame:
 def write_temporal_features(features: DataFrame, out: str):
     """File the statistics in long form, partitioned by zone, band, statistic and quarter.
 
-    Rows are clustered on the partition columns and a band of raster rows, so
-    each folder is written by a few tasks, each holding whole raster rows.
+    Windows are clustered by zone, band, quarter and a band of raster rows before
+    they are unpivoted, so the shuffle carries one row per window and each
+    folder is written by a few tasks, each holding whole raster rows.
     """
-    return write_layers(T.features_long(features), out, ("zone", "band", "feature", "period"),
-                        sort_cols=("param", "y", "x"))
+    return write_layers(features, out, ("zone", "band", "feature", "period"), sort_cols=("param", "y", "x"),
+                        cluster_cols=("zone", "band", "period"), unpivot=T.features_long)
 
 
 def temporal_feature_table(spark: SparkSession, root: str) -> DataFrame:
