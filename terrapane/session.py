@@ -9,12 +9,15 @@ import tempfile
 from pyspark.sql import SparkSession
 
 #: Settings every job relies on: UTC times, adaptive execution and skew-join
-#: splitting, and Arrow transfer for the few grouped Python kernels.
+#: splitting, and Arrow transfer for the few grouped Python kernels.  Tables
+#: that are partitioned by some of a join's keys are joined as they stand,
+#: which saves the pixel jobs a second shuffle of both sides.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
