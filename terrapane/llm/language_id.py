@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrapane.llm.folds import bounded_sample, fold
+from terrapane.llm.tables import stored
 from terrapane.llm.textbytes import Block, blocks, mix
 from terrapane.sources.tables import table_path
 
@@ -128,16 +129,18 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit_languages(docs: DataFrame, rows: int = TRAINING_ROWS) -> LanguageFilter:
     """Fit the filter on about ``rows`` documents with text and lang."""
     sample = bounded_sample(docs.where("text is not null and lang is not null").select("doc_id", "text", "lang"), rows)
-    counts = (sample.select("text", "lang").mapInArrow(_count, "lang string, gram long, seen long")
-              .groupBy("lang", "gram").agg(F.sum("seen").alias("seen")).where("seen > 1"))
+    # Stored, because every language reads it and the documents should be read once.
+    counts = stored(sample.select("text", "lang").mapInArrow(_count, "lang string, gram long, seen long")
+                    .groupBy("lang", "gram").agg(F.sum("seen").alias("seen")).where("seen > 1"))
     totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("seen").alias("n")).collect()}
     if not totals:
         return LanguageFilter.build({})
     rate = F.col("seen") / F.create_map(*[F.lit(v) for kv in totals.items() for v in kv])[F.col("lang")]
     most = counts.withColumn("rate", rate)
-    kept = (most.groupBy("gram").agg(F.max("rate").alias("top"), F.collect_list(F.struct("rate", "lang")).alias("in"))
-            .select("gram", "top", F.explode("in").alias("l"))
-            .where(F.col("l.rate") >= LEAST_SHARE * F.col("top")).select("gram", "l.lang", "l.rate"))
+    kept = stored(most.groupBy("gram")
+                  .agg(F.max("rate").alias("top"), F.collect_list(F.struct("rate", "lang")).alias("in"))
+                  .select("gram", "top", F.explode("in").alias("l"))
+                  .where(F.col("l.rate") >= LEAST_SHARE * F.col("top")).select("gram", "l.lang", "l.rate"))
     grams = {}
     for lang in totals:
         top = kept.where(F.col("lang") == lang).orderBy(F.desc("rate"), "gram").limit(GRAMS_PER_LANGUAGE)
