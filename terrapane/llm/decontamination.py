@@ -1,9 +1,11 @@
 """Find benchmark items in documents, also when reworded, by latent semantic retrieval.
 
 Benchmark items and passages of documents are word vectors weighted by
-TF-IDF.  A distributed randomised SVD of the items gives a latent space with
-few dimensions; in it, every passage of every document is compared with
-every item.  Pairs with a high cosine are then checked on the words
+TF-IDF.  The items are dealt into small groups, and a distributed randomised
+SVD of each group gives it a latent space; in these spaces, every passage of
+every document is compared with every item.  The number of dimensions thus
+grows with the benchmark, and an item lies within its space, however many
+other items there are.  Pairs with a high cosine are then checked on the words
 themselves: the longest common subsequence of item and passage must cover
 most of the item, and enough of its last part, where the answer stands.
 """
@@ -21,8 +23,11 @@ from pyspark.sql import functions as F
 from terrapane.llm.textbytes import Block, KeyTable, blocks, fingerprint, mix, owners, plain_words
 from terrapane.sources.tables import table_path
 
-#: Dimensions of the latent space, and extra ones that sharpen the randomised SVD.
-DIMENSIONS, EXTRA = 120, 8
+#: Dimensions of a latent space, and extra ones that sharpen the randomised SVD.
+DIMENSIONS, EXTRA = 128, 8
+#: Items that share a latent space, on average.  With more items than dimensions, parts of the items lie outside
+#: the space, and even word-for-word copies no longer come near them.
+GROUP_ITEMS = 90
 #: Words between the starts of passages, and in a passage: two steps.
 STRIDE = 16
 PASSAGE = 2 * STRIDE
@@ -181,33 +186,39 @@ def candidates(space: ItemSpace, words: np.ndarray, first: np.ndarray):
     return [np.concatenate(c) for c in zip(*out)] if out else [np.zeros(0, np.int64)] * 4
 
 
+def _matches(space: ItemSpace, words: np.ndarray, first: np.ndarray) -> dict[tuple[int, int], tuple[float, float]]:
+    """Cosine and share found in order, by text index and item, of the items that the texts hold."""
+    row, start, item, cosine = candidates(space, words, first)
+    found: dict[tuple[int, int], tuple[float, float]] = {}
+    for k in np.argsort(-cosine, kind="stable").tolist():
+        pair = int(row[k]), int(item[k])
+        if pair in found:
+            continue
+        wanted = space.words[pair[1]]
+        a = max(start[k] - len(wanted), first[pair[0]])
+        near = words[a:min(start[k] + PASSAGE + len(wanted), first[pair[0] + 1])].tolist()
+        # No subsequence is longer than the number of the item's words that occur at all.
+        if sum(map(set(near).__contains__, wanted)) / len(wanted) < ITEM_SHARE:
+            continue
+        share = common_in_order(wanted, near) / len(wanted)
+        answer = wanted[-max(1, len(wanted) // 3):]
+        if share >= ITEM_SHARE and common_in_order(answer, near) >= ANSWER_SHARE * len(answer):
+            found[pair] = float(cosine[k]), share
+    return found
+
+
 def _search(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        space: ItemSpace = shared.value
+        spaces: list[ItemSpace] = shared.value
         for batch, block in blocks(batches):
             words, first = _words(block)
-            row, start, item, cosine = candidates(space, words, first)
-            found: dict[tuple[int, int], tuple] = {}
-            for k in np.argsort(-cosine, kind="stable").tolist():
-                pair = int(row[k]), int(item[k])
-                if pair in found:
-                    continue
-                wanted = space.words[pair[1]]
-                a = max(start[k] - len(wanted), first[pair[0]])
-                near = words[a:min(start[k] + PASSAGE + len(wanted), first[pair[0] + 1])].tolist()
-                # No subsequence is longer than the number of the item's words that occur at all.
-                if sum(map(set(near).__contains__, wanted)) / len(wanted) < ITEM_SHARE:
-                    continue
-                share = common_in_order(wanted, near) / len(wanted)
-                answer = wanted[-max(1, len(wanted) // 3):]
-                if share >= ITEM_SHARE and common_in_order(answer, near) >= ANSWER_SHARE * len(answer):
-                    found[pair] = float(cosine[k]), share
+            found = [(row, space.ids[item], *values) for space in spaces
+                     for (row, item), values in _matches(space, words, first).items()]
+            row, item, cosine, share = zip(*found) if found else [()] * 4
             ids = batch.column(batch.schema.get_field_index("doc_id"))
             yield pa.RecordBatch.from_arrays(
-                [ids.take(pa.array([r for r, _ in found], pa.int64())),
-                 pa.array([space.ids[i] for _, i in found], pa.int64()),
-                 pa.array([c for c, _ in found.values()], pa.float64()),
-                 pa.array([s for _, s in found.values()], pa.float64())],
+                [ids.take(pa.array(row, pa.int64())), pa.array(item, pa.int64()),
+                 pa.array(cosine, pa.float64()), pa.array(share, pa.float64())],
                 names=["doc_id", "item_id", "cosine", "item_share"])
     return run
 
@@ -222,17 +233,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     items = benchmark.where(F.col("text").rlike(r"\p{L}"))
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    size, number = items.agg(F.sum(F.octet_length("text")), F.count("*")).first()
     schema = "doc_id long, item_id long, cosine double, item_share double"
     if not size:
         return spark.createDataFrame([], schema)
     weights = word_weights(docs)
     passes, out = -(-size // PASS_BYTES), None
+    groups = passes * -(-number // (passes * GROUP_ITEMS))
+    group = F.pmod(F.xxhash64("item_id", "text"), F.lit(groups))
+    used = sorted(r[0] for r in items.select(group).distinct().collect())
     for k in range(passes):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k)
-        if passes > 1 and part.isEmpty():
+        spaces = [fit_items(items.where(group == g), weights) for g in used if g % passes == k]
+        if not spaces:
             continue
-        shared = spark.sparkContext.broadcast(fit_items(part, weights))
+        shared = spark.sparkContext.broadcast(spaces)
         found = docs.select("doc_id", "text").mapInArrow(_search(shared), schema)
         out = found if out is None else out.union(found)
     return out

@@ -145,6 +145,14 @@ def test_leaks_are_found_also_when_edited(spark, docs, texts):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(5, 1), (500, 1)}
 
 
+def test_copies_are_found_among_many_items(spark):
+    items = [(i, prose(2000 + i, 15 + i % 45)) for i in range(1200)]
+    rows = [(i, f"{prose(5000 + i, 50)} {text} {prose(8000 + i, 50)}") for i, text in items[::4]]
+    found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                                       spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i, _ in rows}
+
+
 def test_languages_of_held_out_texts(spark):
     stock = {"x": "the cat and dog ran over this hill with them", "y": "der hund und die katze liefen über den berg"}
     r = random.Random(5)
