@@ -2,31 +2,33 @@
 
 One classifier sees only statistics of the text, the other only the page's
 metadata (source, language, stated length).  Both start from the labelled
-documents.  In each round, each view labels the unlabelled documents that
-it is surest about for the other view.  At the end both are calibrated on
+documents.  In each round, each view scores all unlabelled documents and
+labels those that it is surest about for the other view, leaving out what
+that view was taught before.  At the end both are calibrated on
 labelled documents they were not fitted on, and their evidence is added up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from terrapane.llm.boosting import Isotonic, Trees, fit_isotonic, fit_trees
 from terrapane.llm.folds import bounded_sample
 from terrapane.llm.quality_rules import FEATURES, document_statistics
 from terrapane.llm.textbytes import Block, blocks
+from terrapane.session import shared_dir
 from terrapane.sources.tables import table_path
 
-#: Labelled and unlabelled documents used for fitting, at most about these.
-LABELLED_ROWS, UNLABELLED_ROWS = 12_000, 12_000
-#: Rounds, and the share of unlabelled documents of each class that a view labels per round.
-ROUNDS, SHARE = 3, 0.1
+#: Labelled documents used for fitting, at most about this many.
+LABELLED_ROWS = 12_000
+#: Rounds, and the documents that a view labels per round: this share of the unlabelled ones, up to a fixed number.
+ROUNDS, SHARE, TAUGHT_ROWS = 3, 0.1, 1_200
 #: A pseudo-label needs at least this probability.
 SURE = 0.95
 #: Documents' worth of prior that a source's or language's quality rate starts with.
@@ -84,54 +86,95 @@ def _metadata(batch: pa.RecordBatch) -> tuple[list, list, np.ndarray]:
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, block in blocks(batches):
-        columns = [batch.column(batch.schema.get_field_index(n)) for n in ("label", "source", "lang", "n_chars")]
+        names = [n for n in batch.schema.names if n != "text"]
         x = document_statistics(block)[1]
-        yield pa.RecordBatch.from_arrays([*columns, pa.array(list(x), pa.list_(pa.float64()))],
-                                         names=["label", "source", "lang", "n_chars", "x"])
+        yield pa.RecordBatch.from_arrays([*(batch.column(batch.schema.get_field_index(n)) for n in names),
+                                          pa.array(list(x), pa.list_(pa.float64()))], names=[*names, "x"])
+
+
+_PAGE = "source string, lang string, n_chars long, x array<double>"
+
+
+def _unlabelled(columns: DataFrame, labels: DataFrame) -> DataFrame:
+    """Features of all documents without a label, kept in the shared folder; rows of one document share a key."""
+    shared_dir(columns.sparkSession)
+    return (columns.mapInArrow(_features, f"doc_id long, {_PAGE}").join(labels, "doc_id", "left_anti")
+            .select(F.xxhash64("doc_id", "source", "lang", "n_chars", "x").alias("key"), "source", "lang", "n_chars", "x")
+            .dropDuplicates(["key"]).checkpoint())
+
+
+def _surest(pool: DataFrame, score: Callable[[pa.RecordBatch], np.ndarray], taught: list[int], count: int) -> list[Row]:
+    """The ``count`` documents of the pool with the highest scores from SURE on, without those already taught."""
+    known = np.array(taught, np.int64)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sure = score(batch)
+            fresh = ~np.isin(batch.column(batch.schema.get_field_index("key")).to_numpy(), known)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sure, pa.float64())],
+                                             names=[*batch.schema.names, "sure"]).filter(pa.array(fresh & (sure >= SURE)))
+
+    return (pool.mapInArrow(run, f"key long, {_PAGE}, sure double")
+            .orderBy(F.desc("sure"), "key").limit(count).collect())
 
 
 def fit_co_training(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Train both views on bounded samples of ``docs``; ``labels`` holds doc_id and label, 1 for good."""
+    """Train both views on ``docs``; ``labels`` holds doc_id and label, 1 for good.
+
+    The labelled documents are sampled if there are very many.  All others
+    take part in every round, and the surest of them are added to the
+    training set, whose size is bounded.
+    """
     labels = labels.where("doc_id is not null and label is not null").select("doc_id", F.col("label").cast("double"))
     columns = docs.select("doc_id", "text", F.col("source").cast("string"), F.col("lang").cast("string"),
                           F.col("n_chars").cast("long"))
-    known = columns.join(bounded_sample(labels, LABELLED_ROWS), "doc_id")
-    free = bounded_sample(columns.join(labels, "doc_id", "left_anti").select("doc_id"), UNLABELLED_ROWS, "free")
-    unknown = columns.join(free, "doc_id", "left_semi").withColumn("label", F.lit(None).cast("double"))
-    table = (known.union(unknown.select(known.columns)).drop("doc_id")
-             .mapInArrow(_features, "label double, source string, lang string, n_chars long, x array<double>")
-             .toArrow().combine_chunks())
-    y = np.array([np.nan if v is None else v for v in table["label"].to_pylist()], float)
+    table = (columns.join(bounded_sample(labels, LABELLED_ROWS), "doc_id").select("label", "text", "source", "lang", "n_chars")
+             .mapInArrow(_features, f"label double, {_PAGE}").toArrow().combine_chunks())
+    y = table["label"].to_numpy().astype(float)
     x = np.array(table["x"].to_pylist(), float).reshape(len(y), len(FEATURES))
     source, lang = np.array(table["source"].to_pylist(), object), np.array(table["lang"].to_pylist(), object)
     chars = np.array([v or 0 for v in table["n_chars"].to_pylist()], float)
     order = np.lexsort((*x.T, y)) if len(y) else np.zeros(0, int)
     x, y, source, lang, chars = x[order], y[order], source[order], lang[order], chars[order]
 
-    labelled = np.flatnonzero(~np.isnan(y))
-    held, train = labelled[::4], np.setdiff1d(labelled, labelled[::4])
+    held = np.arange(len(y))[::4]
+    train = np.setdiff1d(np.arange(len(y)), held)
     view = PageView.fit(source[train].tolist(), lang[train].tolist(), y[train])
-    page = view.features(source.tolist(), lang.tolist(), chars)
-    views = (x, page)
-    taught = [{int(i): y[i] for i in train} for _ in views]
-    pool = np.flatnonzero(np.isnan(y))
+    views = (x, view.features(source.tolist(), lang.tolist(), chars))
+    good = float(np.clip(y[held].mean(), 0.01, 0.99)) if len(held) else 0.5
+
+    def features(k: int, batch: pa.RecordBatch) -> np.ndarray:
+        if k:
+            return view.features(*_metadata(batch))
+        flat = batch.column(batch.schema.get_field_index("x")).flatten().to_numpy()
+        return flat.reshape(batch.num_rows, len(FEATURES))
+
+    # What each view was taught: features and label by document key.
+    taught: tuple[dict, dict] = {}, {}
 
     def fitted(k: int) -> tuple[Trees, Isotonic]:
-        rows = np.array(sorted(taught[k]), np.int64)
-        trees = fit_trees(views[k][rows], np.array([taught[k][i] for i in rows.tolist()]), trees=50)
+        more = [taught[k][key] for key in sorted(taught[k])]
+        trees = fit_trees(np.concatenate([views[k][train], *(row for row, _ in more)]),
+                          np.append(y[train], [label for _, label in more]), trees=50)
         return trees, fit_isotonic(trees.raw(views[k][held]), y[held])
 
     models = [fitted(0), fitted(1)]
-    for _ in range(ROUNDS):
+    pool = _unlabelled(columns, labels)
+    size = min(int(SHARE * pool.count()), TAUGHT_ROWS) if len(y) else 0
+    for _ in range(ROUNDS if size else 0):
         for k, other in ((0, 1), (1, 0)):
             trees, curve = models[k]
-            p = curve(trees.raw(views[k][pool]))
-            for label, sure in ((1.0, p), (0.0, 1 - p)):
-                most = pool[np.argsort(-sure, kind="stable")[:int(SHARE * (sure > 0.5).sum())]]
-                sure_ids = set(pool[sure >= SURE].tolist())
-                taught[other].update((int(i), label) for i in most.tolist() if i in sure_ids and int(i) not in taught[other])
+            for label, share in ((1.0, good), (0.0, 1 - good)):
+                def score(batch: pa.RecordBatch, k=k, trees=trees, curve=curve, label=label) -> np.ndarray:
+                    p = curve(trees.raw(features(k, batch)))
+                    return p if label else 1 - p
+
+                rows = _surest(pool, score, list(taught[other]), max(1, round(size * share)))
+                own = (np.array([r.x for r in rows], float).reshape(len(rows), len(FEATURES)) if other == 0 else
+                       view.features([r.source for r in rows], [r.lang for r in rows],
+                                     np.array([r.n_chars or 0 for r in rows], float)))
+                taught[other].update((r.key, (own[i:i + 1], label)) for i, r in enumerate(rows))
         models = [fitted(0), fitted(1)]
-    good = float(np.clip(y[held].mean(), 0.01, 0.99)) if len(held) else 0.5
     return QualityModel(*models[0], *models[1], view, good)
 
 

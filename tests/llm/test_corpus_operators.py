@@ -174,6 +174,18 @@ def test_toxicity_learns_its_lexicon(spark):
     assert np.mean([(r.score >= 0.5) == (r.doc_id % 4 == 0) for r in got]) > 0.97
 
 
+def test_each_round_of_co_training_adds_documents(spark, monkeypatch):
+    # Made-up pages: good ones hold prose, poor ones mostly signs.
+    rows = [(i, prose(i, 40) if i % 2 else "$ % 12 " * 20 + prose(i, 2), "ab"[i % 2], "x", 100) for i in range(2400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, n_chars long")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(800)], "doc_id long, label int")
+    sizes, fit = [], co_training.fit_trees
+    monkeypatch.setattr(co_training, "fit_trees", lambda x, y, **more: sizes.append(len(y)) or fit(x, y, **more))
+    model = co_training.fit_co_training(docs, labels)
+    assert sizes == [n for k in range(4) for n in [600 + 160 * k] * 2]
+    assert all((r.score > 0.5) == r.doc_id % 2 for r in co_training.score_quality(docs, model).collect())
+
+
 def test_monotone_trees_and_rising_calibration():
     r = np.random.default_rng(3)
     x = r.random((2000, 2))
