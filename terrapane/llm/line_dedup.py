@@ -176,7 +176,8 @@ def dedupe_lines(docs: DataFrame, least_chars: int = 20, least_docs: int = 3) ->
     shared = spark.sparkContext.broadcast(repeated_bits(docs, least_chars))
     suspects = (docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
                 .mapInArrow(_suspects(shared, least_chars), "doc_id long, key long"))
-    repeats = (suspects.groupBy("key")
+    # Rows of one document count once; the lines are then summed within the tasks, so a frequent one stays spread.
+    repeats = (suspects.distinct().groupBy("key")
                .agg(F.count("*").alias("docs"), F.max("doc_id").alias("keeper"), F.min("doc_id").alias("other"))
                .where((F.col("docs") >= least_docs) & (F.col("other") != F.col("keeper"))))
     # A line in most documents is dealt to several tasks, each with its own copy of the line's row.

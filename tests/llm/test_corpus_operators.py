@@ -67,6 +67,13 @@ def test_line_dedup_matches_plain_rule(docs, texts):
         assert (r.text or "", r.n_lines, r.n_dropped) == ("\n".join(kept), len(lines), len(lines) - len(kept))
 
 
+def test_repeated_rows_count_as_one_document_for_shared_lines(spark):
+    two, three = "a line that two documents share", "a line that three documents share"
+    rows = [(1, f"{two}\n{three}")] * 2 + [(2, f"{two}\n{three}"), (3, three)]
+    out = line_dedup.dedupe_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in out) == [(1, two), (1, two), (2, two), (3, three)]
+
+
 def test_similarity_join_matches_all_pairs(docs, texts):
     sets = {}
     for i, t in texts.items():
