@@ -1,193 +1,31 @@
 """Clipping scene pixels to areas of interest grown by a buffer.
 
-A pixel is kept when its centre lies inside some polygon of an area (outer
-ring minus holes, edges included) or within ``buffer_m`` metres of one of
-its edges; the bands of the other pixels are blanked.
-
-Pixel centres are placed on the ground through each scene's footprint: the
-scene's pixel extent spans its footprint box, so column ``x`` of a scene
-with pixel columns ``x_lo..x_hi`` and box ``minx..maxx`` is centred at
-``minx + (x - x_lo + 0.5) * (maxx - minx) / (x_hi - x_lo + 1)``, and rows
-likewise from the northern edge down.  Distances use the WGS 84 radii of
-curvature at the row's latitude.
-
-The test runs per raster row, not per pixel (a scanline fill):
-
-1. each raster row of each scene is paired with the polygon edges near its
-   latitude, through an equi-join on latitude bands;
-2. an edge that crosses the row's latitude gives a crossing position; sorted
-   per polygon, consecutive crossings bound the inside stretches of the row;
-3. the buffer around an edge (a capsule, which is convex) meets the row in
-   one stretch, computed in closed form on Arrow batches of (row, edge)
-   pairs (the expression is too large for generated code);
-4. a sweep along the row marks the pixels covered by any stretch.
-
-So the work grows with rows times nearby edges, not with pixels times edges,
-and no pixel is ever paired with a polygon.
+A pixel is kept when its centre lies in some polygon of an area (outer ring
+minus holes, edges included) or within ``buffer_m`` metres of one of its
+edges; the bands of the other pixels are blanked.  The areas are tiles of the
+zone's pixel grid (see :mod:`terrapane.operators.areas`), made once per zone
+and not once per scene.
 """
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from terrapane.functions.geometry import WGS84_A, WGS84_E2
-from terrapane.operators import morphology as MO
+from terrapane.operators.areas import area_tiles, in_mask, pixel_extents, tile_key
 from terrapane.operators.masking import blank_where
 from terrapane.sources.tables import SCENE_BANDS
 
-#: Height in degrees of the latitude bands that pair raster rows with edges.
-LAT_BAND_DEG = 0.01
-
-
-def scene_grids(scene_px: DataFrame, scenes: DataFrame) -> DataFrame:
-    """Per scene: its pixel extent and footprint box, and the cell size in degrees."""
-    extent = scene_px.groupBy("scene_id").agg(
-        F.min("x").alias("x_lo"), F.max("x").alias("x_hi"),
-        F.min("y").alias("y_lo"), F.max("y").alias("y_hi"))
-    boxes = scenes.groupBy("scene_id").agg(
-        F.min("minx").alias("minx"), F.min("miny").alias("miny"),
-        F.max("maxx").alias("maxx"), F.max("maxy").alias("maxy"))
-    g = extent.join(boxes, "scene_id")
-    return g.select("*", ((F.col("maxx") - F.col("minx")) / (F.col("x_hi") - F.col("x_lo") + 1))
-                    .alias("dlon"),
-                    ((F.col("maxy") - F.col("miny")) / (F.col("y_hi") - F.col("y_lo") + 1))
-                    .alias("dlat"))
 
+def clip_to_areas(scene_px: DataFrame, zones: DataFrame, areas: DataFrame, grids: DataFrame,
+                  buffer_m: float = 100.0) -> DataFrame:
+    """Distinct scene pixel rows with bands blanked outside the buffered areas, and ``inside``.
 
-def polygon_edges(areas: DataFrame) -> DataFrame:
-    """Edges (lon1, lat1, lon2, lat2) of every ring, tagged with (path, polygon)."""
-    polys = areas.select("path", F.posexplode("polygons").alias("poly", "rings"))
-    rings = polys.select("path", "poly", F.explode("rings").alias("ring"))
-    pairs = F.zip_with(F.slice("ring", 1, F.size("ring") - 1), F.slice("ring", 2, F.size("ring")),
-                       lambda p, q: F.struct(p[0].alias("lon1"), p[1].alias("lat1"),
-                                             q[0].alias("lon2"), q[1].alias("lat2")))
-    return rings.select("path", "poly", F.explode(pairs).alias("e")).select("path", "poly", "e.*")
-
-
-def _metres_per_degree(lat: Column) -> tuple[Column, Column]:
-    """(east-west, north-south) metres per degree at latitude ``lat``."""
-    s = F.sin(F.radians(lat))
-    w = F.sqrt(1 - WGS84_E2 * s * s)
-    n = WGS84_A / w
-    m = WGS84_A * (1 - WGS84_E2) / (w * w * w)
-    return n * F.cos(F.radians(lat)) * (math.pi / 180), m * (math.pi / 180)
-
-
-def capsule_span(ax, ay, bx, by, d: float):
-    """(lo, hi) of the stretch of the line y = 0 within distance ``d`` of the
-    segments from (ax, ay) to (bx, by), as NumPy arrays; NaN where the line
-    misses a segment's capsule.
-
-    The capsule around a segment is convex, so its trace on a line is one
-    stretch: the hull of the traces of the two end discs and of the band
-    along the segment (points whose perpendicular foot lies on the segment).
+    ``zones`` has the zone of each scene_id.  Pixels whose zone or grid is
+    unknown cannot be placed and count as outside.
     """
-    ax, ay, bx, by = (np.asarray(v, dtype=float) for v in (ax, ay, bx, by))
-    vx, vy = bx - ax, by - ay
-    length = np.hypot(vx, vy)
-    los, his = [], []
-    for px, py in ((ax, ay), (bx, by)):
-        half = np.sqrt(np.clip(d * d - py * py, 0.0, None))
-        hit = np.abs(py) <= d
-        los.append(np.where(hit, px - half, np.inf))
-        his.append(np.where(hit, px + half, -np.inf))
-    with np.errstate(divide="ignore", invalid="ignore"):
-        # Perpendicular distance |c0 - vy t| <= d * length, with c0 = vy ax - vx ay.
-        c0 = vy * ax - vx * ay
-        p1, p2 = (c0 - d * length) / vy, (c0 + d * length) / vy
-        flat = np.abs(ay) <= d
-        p_lo = np.where(vy != 0, np.minimum(p1, p2), np.where(flat, -np.inf, np.inf))
-        p_hi = np.where(vy != 0, np.maximum(p1, p2), np.where(flat, np.inf, -np.inf))
-        # Foot on the segment: 0 <= (t - ax) vx - ay vy <= length^2.
-        q1, q2 = ax + ay * vy / vx, ax + (length * length + ay * vy) / vx
-        along = (-ay * vy >= 0) & (-ay * vy <= length * length)
-        q_lo = np.where(vx != 0, np.minimum(q1, q2), np.where(along, -np.inf, np.inf))
-        q_hi = np.where(vx != 0, np.maximum(q1, q2), np.where(along, np.inf, -np.inf))
-    b_lo, b_hi = np.maximum(p_lo, q_lo), np.minimum(p_hi, q_hi)
-    band = (length > 0) & (b_lo <= b_hi)
-    los.append(np.where(band, b_lo, np.inf))
-    his.append(np.where(band, b_hi, -np.inf))
-    lo, hi = np.minimum.reduce(los), np.maximum.reduce(his)
-    miss = lo > hi
-    return np.where(miss, np.nan, lo), np.where(miss, np.nan, hi)
-
-
-_SPAN = StructType([StructField("scene_id", StringType()), StructField("y", IntegerType()),
-                    StructField("lo", IntegerType()), StructField("hi", IntegerType())])
-
-
-def row_spans(grids: DataFrame, edges: DataFrame, buffer_m: float) -> DataFrame:
-    """Stretches ``[lo, hi]`` of pixel columns kept in each raster row of each scene."""
-    rows = grids.select("scene_id", "minx", "maxx", "dlon", "x_lo", "x_hi",
-                        F.explode(F.sequence("y_lo", "y_hi")).alias("y"),
-                        "y_lo", "maxy", "dlat")
-    rows = rows.withColumn("lat", F.col("maxy") - (F.col("y") - F.col("y_lo") + 0.5) * F.col("dlat"))
-    mx, my = _metres_per_degree(F.col("lat"))
-    rows = rows.withColumns({"band": F.floor(F.col("lat") / LAT_BAND_DEG).cast("long"),
-                             "mx": mx, "my": my})
-    reach = buffer_m / 110_000.0 + LAT_BAND_DEG
-    e = edges.select("*", F.explode(F.sequence(
-        F.floor((F.least("lat1", "lat2") - reach) / LAT_BAND_DEG).cast("long"),
-        F.floor((F.greatest("lat1", "lat2") + reach) / LAT_BAND_DEG).cast("long"))).alias("band"))
-    pairs = rows.join(e, "band")
-
-    def col_of(lon: Column) -> Column:
-        """Fractional pixel column whose centre lies at longitude ``lon``."""
-        return (lon - F.col("minx")) / F.col("dlon") + F.col("x_lo") - 0.5
-
-    # Inside stretches: crossings of the row latitude, paired per polygon.
-    lat = F.col("lat")
-    crosses = (F.col("lat1") > lat) != (F.col("lat2") > lat)
-    at = F.col("lon1") + (lat - F.col("lat1")) * (F.col("lon2") - F.col("lon1")) / (
-        F.col("lat2") - F.col("lat1"))
-    cross = pairs.where(crosses).select("scene_id", "y", "path", "poly", col_of(at).alias("u"))
-    w = Window.partitionBy("scene_id", "y", "path", "poly").orderBy("u")
-    ranked = cross.select("*", F.row_number().over(w).alias("k"), F.lead("u").over(w).alias("u2"))
-    inside = ranked.where(F.col("k") % 2 == 1).select(
-        "scene_id", "y", F.ceil("u").cast("int").alias("lo"), F.floor("u2").cast("int").alias("hi"))
-
-    # Buffer stretches: each edge's capsule on the row, in metres east of minx.
-    # Only edges whose longitudes come within the buffer of the scene matter.
-    slack = buffer_m / F.col("mx")
-    close = ((F.least("lon1", "lon2") <= F.col("maxx") + slack)
-             & (F.greatest("lon1", "lon2") >= F.col("minx") - slack))
-    near_pairs = pairs.where(close).select(
-        "scene_id", "y", "minx", "dlon", "x_lo", "mx",
-        ((F.col("lon1") - F.col("minx")) * F.col("mx")).alias("ax"),
-        ((F.col("lat1") - lat) * F.col("my")).alias("ay"),
-        ((F.col("lon2") - F.col("minx")) * F.col("mx")).alias("bx"),
-        ((F.col("lat2") - lat) * F.col("my")).alias("by"))
-
-    def spans(batches):
-        for pdf in batches:
-            lo, hi = capsule_span(pdf["ax"], pdf["ay"], pdf["bx"], pdf["by"], buffer_m)
-            ok = ~np.isnan(lo)
-            # Metres east of minx to fractional pixel columns (centres), then whole pixels.
-            scale = (pdf["mx"] * pdf["dlon"]).to_numpy()
-            base = pdf["x_lo"].to_numpy() - 0.5
-            first = np.ceil(lo[ok] / scale[ok] + base[ok])
-            last = np.floor(hi[ok] / scale[ok] + base[ok])
-            yield pd.DataFrame({"scene_id": pdf["scene_id"][ok].to_numpy(),
-                                "y": pdf["y"][ok].to_numpy().astype("int32"),
-                                "lo": np.clip(first, -2**31, 2**31 - 1).astype("int32"),
-                                "hi": np.clip(last, -2**31, 2**31 - 1).astype("int32")})
-
-    near = near_pairs.mapInPandas(spans, _SPAN)
-    return inside.unionByName(near).where(F.col("lo") <= F.col("hi"))
-
-
-def clip_to_areas(scene_px: DataFrame, scenes: DataFrame, areas: DataFrame,
-                  buffer_m: float = 100.0) -> DataFrame:
-    """Distinct scene pixel rows with bands blanked outside the buffered areas, and ``inside``."""
-    grids = scene_grids(scene_px, scenes)
-    spans = row_spans(grids, polygon_edges(areas), buffer_m)
-    px = scene_px.distinct()
-    flagged = MO.covered(px, spans, keys=("scene_id",), name="inside")
-    return blank_where(flagged, ~F.col("inside"), SCENE_BANDS).select(
-        "scene_id", "x", "y", *SCENE_BANDS, "inside")
+    px = scene_px.join(zones, "scene_id", "left").distinct()
+    tiles = area_tiles(areas, pixel_extents(px.where(F.col("zone").isNotNull()), grids), buffer_m, merged=True)
+    found = px.select("*", *tile_key()).join(tiles.withColumn("near", F.lit(True)), ["zone", "tx", "ty"], "left")
+    flagged = found.withColumn("inside", F.col("near").isNotNull() & in_mask())
+    return blank_where(flagged, ~F.col("inside"), SCENE_BANDS).select("scene_id", "x", "y", *SCENE_BANDS, "inside")

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrapane.functions.geometry import box_area, polygons_meet_box, strip_count
+from terrapane.functions.periods import period_of
+from terrapane.operators.areas import PAIRING_CELL_DEG, box_cells, pixels_in_areas
 from terrapane.operators.clip import clip_to_areas
+from terrapane.operators.composite import with_cloud_status
 from terrapane.session import output_dir
 from terrapane.sources import geojson as G
 from terrapane.sources.tables import read_table
@@ -15,8 +18,6 @@ from terrapane.sources.tables import read_table
 STRIP_AREA_LIMIT = 2.5e10
 #: Buffer (m) around the areas when clipping pixels; 300 is the other setting in use.
 CLIP_BUFFER_M = 100.0
-#: Cell size (degrees) of the grid that pairs scene footprints with areas.
-PAIRING_CELL_DEG = 1.0
 
 
 def _files(spark: SparkSession, root: str) -> DataFrame:
@@ -76,13 +77,6 @@ def cut_strips(a: DataFrame, limit: float) -> DataFrame:
                     (F.col("miny") + h * (F.col("strip") + 1) / F.col("n")).alias("maxy"))
 
 
-def _cells(df: DataFrame, cell: float) -> DataFrame:
-    """Grid cells a box covers, as an exploded (cx, cy) key."""
-    cx = F.sequence(F.floor(F.col("minx") / cell).cast("int"), F.floor(F.col("maxx") / cell).cast("int"))
-    cy = F.sequence(F.floor(F.col("miny") / cell).cast("int"), F.floor(F.col("maxy") / cell).cast("int"))
-    return df.select("*", F.explode(cx).alias("cx")).select("*", F.explode(cy).alias("cy"))
-
-
 def scenes_meeting_areas(scenes: DataFrame, areas: DataFrame,
                          cell: float = PAIRING_CELL_DEG) -> DataFrame:
     """(scene_id, product, path) where a scene box shares a point with an area polygon.
@@ -96,8 +90,8 @@ def scenes_meeting_areas(scenes: DataFrame, areas: DataFrame,
     nothing is broadcast without a bound.
     """
     boxes = scenes.select("scene_id", "product", "minx", "miny", "maxx", "maxy").distinct()
-    s = _cells(boxes, cell).alias("s")
-    a = _cells(areas.select("path", "polygons", "minx", "miny", "maxx", "maxy"), cell).alias("a")
+    s = box_cells(boxes, cell).alias("s")
+    a = box_cells(areas.select("path", "polygons", "minx", "miny", "maxx", "maxy"), cell).alias("a")
     j = s.join(a, ["cx", "cy"])
     ox = F.greatest(F.col("s.minx"), F.col("a.minx"))
     oy = F.greatest(F.col("s.miny"), F.col("a.miny"))
@@ -112,8 +106,37 @@ def scenes_meeting_areas(scenes: DataFrame, areas: DataFrame,
 
 def clip_to_aoi(spark: SparkSession, root: str, buffer_m: float = CLIP_BUFFER_M) -> DataFrame:
     """Scene pixels with bands blanked outside every area grown by ``buffer_m`` metres."""
-    return clip_to_areas(read_table(spark, root, "scene_px"), read_table(spark, root, "scenes"),
-                         G.load_aois(_files(spark, root)), buffer_m)
+    zones = read_table(spark, root, "scenes").groupBy("scene_id").agg(F.min("zone").alias("zone"))
+    return clip_to_areas(read_table(spark, root, "scene_px"), zones, G.load_aois(_files(spark, root)),
+                         read_table(spark, root, "grids"), buffer_m)
+
+
+def vegetation_by_area(scene_px: DataFrame, cloud_px: DataFrame, scenes: DataFrame, areas: DataFrame,
+                       grids: DataFrame) -> DataFrame:
+    """Mean vegetation index and clear-sky coverage per area and quarter.
+
+    Counted are distinct pixel rows with both bands, a defined index and a
+    clear sky.  Pixels outside every area are dropped first, before any pixel
+    is shuffled for its cloud status.  A scene delivered as several products
+    has the smallest zone and time among them.
+    """
+    times = scenes.groupBy("scene_id").agg(F.min("zone").alias("zone"), F.min("acquired").alias("acquired"))
+    red, infrared = F.col("B4").cast("double"), F.col("B8").cast("double")
+    px = scene_px.where(red.isNotNull() & infrared.isNotNull() & (red + infrared != 0)).join(times, "scene_id")
+    inside = pixels_in_areas(px, areas, grids).repartition("scene_id", "x", "y").distinct()
+    clear = with_cloud_status(inside, cloud_px).where("clear")
+    ndvi = (infrared - red) / (infrared + red)
+    by_pixel = clear.groupBy("path", period_of("acquired").alias("period"), "zone", "x", "y").agg(
+        F.count("*").alias("n"), F.sum(ndvi).alias("total"))
+    return by_pixel.groupBy("path", "period").agg(
+        F.count("*").alias("pixels"), F.sum("n").alias("observations"), (F.sum("total") / F.sum("n")).alias("ndvi"))
+
+
+def aoi_vegetation(spark: SparkSession, root: str) -> DataFrame:
+    """Quarterly vegetation index and clear-sky coverage of the administrative areas and the sites."""
+    files = _files(spark, root).unionByName(read_table(spark, root, "site_aois"))
+    return vegetation_by_area(*(read_table(spark, root, t) for t in ("scene_px", "cloud_px", "scenes")),
+                              G.load_aois(files), read_table(spark, root, "grids"))
 
 
 def filter_bounds(spark: SparkSession, root: str) -> DataFrame:
@@ -161,7 +184,7 @@ SELECT path, CAST(strip AS INT) AS strip, minx, miny + (maxy - miny) * strip / n
        miny + (maxy - miny) * (strip + 1) / n AS maxy FROM s
 """
 
-LOAD_AOIS_SQL = _AREAS + """
+_POLYGONS = """
 , polys AS (
   SELECT path, 0 AS grp, fi, 0 AS pi, CAST(geom->'$.coordinates' AS DOUBLE[][][]) AS poly
   FROM g WHERE geom->>'$.type' = 'Polygon'
@@ -169,7 +192,29 @@ LOAD_AOIS_SQL = _AREAS + """
   SELECT path, 1 AS grp, fi, unnest(range(len(mp))) AS pi, unnest(mp) AS poly FROM (
     SELECT path, fi, CAST(geom->'$.coordinates' AS DOUBLE[][][][]) AS mp
     FROM g WHERE geom->>'$.type' = 'MultiPolygon') m)
+"""
+
+LOAD_AOIS_SQL = _AREAS + _POLYGONS + """
 SELECT a.path, list(p.poly ORDER BY p.grp, p.fi, p.pi) AS polygons, a.minx, a.miny, a.maxx, a.maxy
 FROM areas a JOIN polys p USING (path)
 GROUP BY a.path, a.minx, a.miny, a.maxx, a.maxy
 """
+
+#: Point by point: every pixel centre against every edge of the areas whose box holds it.
+AOI_VEGETATION_SQL = _AREAS.replace("FROM aoi_files", "FROM (FROM aoi_files UNION ALL FROM site_aois)") + _POLYGONS + """
+, rings AS (SELECT path, (grp, fi, pi) AS id, unnest(poly) AS ring FROM polys WHERE path NOT IN (SELECT path FROM bad)),
+edges AS (SELECT path, id, unnest(ring[:-2]) AS a, unnest(ring[2:]) AS b FROM rings),
+z AS (SELECT scene_id, min(zone) AS zone, min(acquired) AS acquired FROM scenes GROUP BY scene_id),
+obs AS (SELECT DISTINCT p.* FROM scene_px p JOIN (
+          SELECT scene_id, x, y FROM cloud_px GROUP BY ALL HAVING max(probability) <= 30) c USING (scene_id, x, y)
+        WHERE B4 + B8 <> 0),
+o AS (SELECT zone, x, y, CAST(year(acquired) * 4 + quarter(acquired) - 1 AS INT) AS period,
+             (B8 - B4) / CAST(B8 + B4 AS DOUBLE) AS ndvi FROM obs JOIN z USING (scene_id)),
+c AS (SELECT DISTINCT zone, x, y, x0 + (x + 0.5) * dx AS lon, y0 - (y + 0.5) * dy AS lat FROM o JOIN grids USING (zone)),
+near AS (SELECT c.*, path FROM c JOIN areas ON lon BETWEEN minx AND maxx AND lat BETWEEN miny AND maxy),
+inside AS (SELECT DISTINCT path, zone, x, y FROM (SELECT path, id, zone, x, y FROM near JOIN edges USING (path)
+           WHERE (a[2] > lat) <> (b[2] > lat) AND lon < a[1] + (lat - a[2]) * (b[1] - a[1]) / (b[2] - a[2])
+           GROUP BY ALL HAVING count(*) % 2 = 1))
+SELECT path, period, count(DISTINCT (zone, x, y)) AS pixels, count(*) AS observations, avg(ndvi) AS ndvi
+FROM o JOIN inside USING (zone, x, y) GROUP BY path, period
+"""

@@ -28,6 +28,8 @@ SCHEMAS: dict[str, StructType] = {
                         *[(b, _I) for b in SCENE_BANDS], ("SCL", _I)),
     "cloud_px": _schema(("scene_id", _S), ("x", _I), ("y", _I), ("probability", _I)),
     "aoi_files": _schema(("path", _S), ("content", _S)),
+    "site_aois": _schema(("path", _S), ("content", _S)),
+    "grids": _schema(("zone", _S), ("crs", _S), ("x0", _D), ("y0", _D), ("dx", _D), ("dy", _D), ("pixel_m", _D)),
     "tile_px": _schema(("zone", _S), ("tile_id", _S), ("band", _S), ("period", _I),
                        ("x", _I), ("y", _I), ("value", _D)),
     "mosaic_px": _schema(("zone", _S), ("period", _I), ("x", _I), ("y", _I),

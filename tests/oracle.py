@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("scenes", "scene_px", "cloud_px", "aoi_files", "tile_px", "mosaic_px",
-          "feature_stacks", "raster_files")
+          "feature_stacks", "raster_files", "site_aois", "grids")
 
 
 def data_dir(sf: str) -> str:

@@ -119,9 +119,11 @@ def test_clip_matches_a_point_by_point_test(spark):
     px = spark.createDataFrame([("s", x, y, 1, 1, 1, 1, 1, 1, 4) for x in range(nx) for y in range(ny)],
                                "scene_id string, x int, y int, B2 int, B3 int, B4 int, B8 int, "
                                "B11 int, B12 int, SCL int")
-    sc = scenes_df(spark, {"s": (minx, miny, maxx, maxy)})
+    zones = spark.createDataFrame([("s", "z")], "scene_id string, zone string")
+    grids = spark.createDataFrame([("z", minx, maxy, (maxx - minx) / nx, (maxy - miny) / ny)],
+                                  "zone string, x0 double, y0 double, dx double, dy double")
     for buffer_m in (100.0, 300.0):
-        got = {(r["x"], r["y"]): r["inside"] for r in clip_to_areas(px, sc, areas, buffer_m).collect()}
+        got = {(r["x"], r["y"]): r["inside"] for r in clip_to_areas(px, zones, areas, grids, buffer_m).collect()}
         dlon, dlat = (maxx - minx) / nx, (maxy - miny) / ny
         want = {(x, y): brute_inside(minx + (x + 0.5) * dlon, maxy - (y + 0.5) * dlat,
                                      [outer, hole], buffer_m) for x in range(nx) for y in range(ny)}
@@ -228,3 +230,41 @@ def test_text_after_the_json_value_is_rejected(spark):
     files = spark.createDataFrame(list(texts.items()), "path string, content string")
     got = {r["path"]: r["reason"] for r in parse_aois(files).collect()}
     assert got == {k: None if k == "good" else "unparseable JSON" for k in texts}
+
+
+@pytest.fixture
+def unit_grid(spark):
+    """A made-up zone whose pixel (x, y) has its centre at longitude x and latitude -y."""
+    return spark.createDataFrame([("z", -0.5, 0.5, 1.0, 1.0)], "zone string, x0 double, y0 double, dx double, dy double")
+
+
+def test_pixels_on_edges_holes_and_shared_borders_belong_to_an_area(spark, unit_grid):
+    from terrapane.operators.areas import pixels_in_areas
+    ring = lambda x0, y0, x1, y1: [[x0, -y0], [x1, -y0], [x1, -y1], [x0, -y1], [x0, -y0]]
+    docs = {"holed": {"type": "Polygon", "coordinates": [ring(2, 2, 150, 140), ring(70, 70, 72, 73)]},
+            "pair": {"type": "MultiPolygon", "coordinates": [[ring(10, 5, 20, 9)], [ring(20, 5, 30, 9)], [ring(19, 5, 21, 9)]]},
+            "tip": {"type": "Polygon", "coordinates": [[[5, -5], [8, -9], [2, -9], [5, -5]]]},
+            "far": {"type": "Polygon", "coordinates": [ring(900, 2, 910, 20)]}}
+    areas = G.load_aois(files(spark, {k: json.dumps(feature(g)) for k, g in docs.items()}))
+    px = spark.range(160 * 150).selectExpr("'z' as zone", "cast(id % 160 as int) as x", "cast(id div 160 as int) as y")
+    got = {}
+    for r in pixels_in_areas(px, areas, unit_grid).collect():
+        assert (r.x, r.y) not in got.setdefault(r.path, set())
+        got[r.path].add((r.x, r.y))
+    assert got == {
+        "holed": {(x, y) for x in range(2, 151) for y in range(2, 141) if not (x == 71 and y in (71, 72))},
+        "pair": {(x, y) for x in range(10, 31) for y in range(5, 10)},
+        "tip": {(x, y) for y in range(5, 10) for x in range(2, 9) if abs(x - 5) <= (y - 5) * 0.75}}
+
+
+def test_tiles_inside_an_area_have_no_mask(spark, unit_grid):
+    from terrapane.operators.areas import area_tiles, pixel_extents
+    doc = feature({"type": "Polygon", "coordinates": [[[10, -10], [300, -10], [300, -300], [10, -300], [10, -10]]]})
+    px = spark.createDataFrame([("z", 0, 0), ("z", 400, 400)], "zone string, x int, y int")
+    tiles = area_tiles(G.load_aois(files(spark, {"a": json.dumps(doc)})), pixel_extents(px, unit_grid)).collect()
+    assert {(t.tx, t.ty) for t in tiles if t["mask"] is None} == {(x, y) for x in (1, 2, 3) for y in (1, 2, 3)}
+    assert len(tiles) == 25
+
+
+def test_vegetation_by_area_matches_a_point_by_point_statement(spark, sf, con):
+    assert assert_same(aois.aoi_vegetation(spark, sf), con, aois.AOI_VEGETATION_SQL) > 10
