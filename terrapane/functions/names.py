@@ -21,8 +21,8 @@ YEAR_QUARTER = r"(\d{4})_Q(0[1-4])"
 BAND_QUARTER = rf"^({BAND})_S2_SR_{YEAR_QUARTER}_(north|south|south1|south2)\.tif$"
 #: ``{band}_S2_SR_{yyyy}_Q{qq}_{zone}-{row offset}-{column offset}.tif``
 BAND_TILE = rf"^({BAND})_S2_SR_{YEAR_QUARTER}_(north|south)-(\d{{10}})-(\d{{10}})\.tif$"
-#: ``NoDataMask_{yyyy}_Q{qq}_{zone}.tif``
-NODATA_MASK = rf"^NoDataMask_{YEAR_QUARTER}_(north|south)\.tif$"
+#: ``NoDataMask_{yyyy}_Q{qq}_{zone}.tif``, zone as for band quarters.
+NODATA_MASK = rf"^NoDataMask_{YEAR_QUARTER}_(north|south|south1|south2)\.tif$"
 #: ``{band}_S2_SR_interp_linear_{zone}.tif``
 INTERP_STACK = rf"^({BAND})_S2_SR_interp_linear_(north|south)\.tif$"
 #: ``S2_SR_{yyyy}_Q{qq}_{zone}.tif``
@@ -37,6 +37,9 @@ TILE_CODE = r"\d{10}-\d{10}"
 QUARTER_LABEL = r"\d{4}_Q\d{2}"
 VALID_QUARTER_LABEL = r"\d{4}_Q0[1-4]"
 
+#: Grids whose composites form time series: the whole north, and the tiles of the south.
+SERIES_GRID = rf"north|south-{TILE_CODE}"
+
 #: Feature stack file parts: scale list token and family token.
 STACK_SCALES = r"_SC(\d+(?:-\d+)*)_"
 STACK_FAMILY = r"TR(.+)\.vrt$"

@@ -32,6 +32,11 @@ FAMILY_OUTPUTS: dict[str, tuple[str, ...]] = {
             "max_ratio_of_orthogonal_angles"),
 }
 
+#: Window sizes of each family, as the texture jobs run them.
+FAMILY_SCALES = {f: (31, 51, 71) if f in ("fourier", "orb", "sfs") else (3, 5, 7) for f in FAMILY_OUTPUTS}
+#: Every layer of an image as (family, scale, output): the order of a feature vector.
+LAYERS = [(f, s, o) for f, outs in FAMILY_OUTPUTS.items() for s in FAMILY_SCALES[f] for o in outs]
+
 #: Families whose layers the filing job accepts.
 ALLOWED_FAMILIES = tuple(sorted(FAMILY_OUTPUTS))
 
@@ -81,6 +86,13 @@ def quarantined_stacks(stacks: DataFrame) -> DataFrame:
         "path", "x", "y", "reason")
 
 
+def _image_name() -> Column:
+    """The stack's folder without its trailing family."""
+    trimmed = F.expr("substring(folder, 1, length(folder) - length(feature) - 1)")
+    return F.when(F.col("folder").endswith(F.concat(F.lit("_"), F.col("feature"))),
+                  trimmed).otherwise(F.col("folder"))
+
+
 def label_feature_bands(stacks: DataFrame) -> DataFrame:
     """One row per stack element: family, scale, output label, layer name and value.
 
@@ -95,15 +107,39 @@ def label_feature_bands(stacks: DataFrame) -> DataFrame:
     n = F.size("outputs")
     scale = F.element_at("scales", (F.floor(F.col("k") / n) + 1).cast("int"))
     output = F.element_at("outputs", (F.pmod(F.col("k"), n) + 1).cast("int"))
-    trimmed = F.expr("substring(folder, 1, length(folder) - length(feature) - 1)")
-    image = F.when(F.col("folder").endswith(F.concat(F.lit("_"), F.col("feature"))),
-                   trimmed).otherwise(F.col("folder"))
+    image = _image_name()
     return exploded.select(
         "path", "x", "y", "feature", scale.alias("scale"), output.alias("output"),
         F.format_string("%s_%s_SC%d_%s", image, F.col("feature"), scale, output).alias("layer"),
         nan_to_null("v").alias("value"))
 
 
+def feature_matrix(stacks: DataFrame) -> DataFrame:
+    """One vector of all texture layers per pixel of an image: image, x, y, features, present.
+
+    ``features`` has a fixed slot for each of :data:`LAYERS`; a layer that is
+    missing or NaN at the pixel is NULL, and ``present`` counts the others.
+    Of several values for a slot the largest counts.  Stacks cross the
+    shuffle as they are, and only then are spread over the slots, so it
+    carries no empty ones.
+    """
+    groups = list(dict.fromkeys((f, s) for f, s, _ in LAYERS))
+    number = F.create_map(*[F.lit(v) for i, (f, s) in enumerate(groups) for v in (f"{f} {s}", i)])
+    rows = (_checked_stacks(stacks).where(F.col("reason").isNull())
+            .select(_image_name().alias("image"), "x", "y", "feature", "scales", F.size("outputs").alias("n"), "values")
+            .repartition("image", "x", "y")
+            .select("*", F.posexplode("scales").alias("k", "scale"))
+            .select("image", "x", "y",
+                    F.try_element_at(number, F.concat_ws(" ", "feature", "scale")).alias("group"),
+                    F.slice("values", F.col("k") * F.col("n") + 1, F.col("n")).alias("values")))
+    slots = [F.max(F.when(F.col("group") == i, nan_to_null(F.get("values", F.lit(k))))).alias(f"{f}_{s}_{o}")
+             for i, (f, s) in enumerate(groups) for k, o in enumerate(FAMILY_OUTPUTS[f])]
+    wide = rows.groupBy("image", "x", "y").agg(*slots)
+    features = F.array(*[F.col(f"{f}_{s}_{o}") for f, s, o in LAYERS])
+    return (wide.select("image", "x", "y", features.alias("features"))
+            .withColumn("present", F.size(F.filter("features", lambda v: v.isNotNull()))))
+
+
 def route_layers(listing: DataFrame, allowed: Sequence[str] = ALLOWED_FAMILIES) -> DataFrame:
     """Status, reason and filing target of each listed file.
 

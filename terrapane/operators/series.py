@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
@@ -100,7 +100,7 @@ def side_by_side(cube: DataFrame, skip: Sequence[int] = (), keys: Sequence[str]
     return series.select(*keys, F.transform("periods", period_label).alias("quarters"), value.alias("values"))
 
 
-def label_periods(stack: DataFrame, first_period: int, skip: Sequence[int] = ()) -> DataFrame:
+def label_periods(stack: DataFrame, first_period: int | Column, skip: Sequence[int] = ()) -> DataFrame:
     """Explode a per-pixel stack ``values`` into one row per layer with its quarter.
 
     Layer k (from 0) is quarter ``first_period + k``; quarters in ``skip``
@@ -112,6 +112,31 @@ def label_periods(stack: DataFrame, first_period: int, skip: Sequence[int] = ())
     return out.where(~F.col("period").isin(list(skip))) if skip else out
 
 
+def stacked_values(cube: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """One row per pixel with its values in time order, without labels, and the period of the first."""
+    series = cube.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("period", "value"))).alias("s"))
+    return series.select(*keys, F.get("s.period", F.lit(0)).alias("first_period"), F.col("s.value").alias("values"))
+
+
+def yearly_condition(cube: DataFrame, red: str = "B4", infrared: str = "B8") -> DataFrame:
+    """Each pixel's vegetation index, placed between its extremes in the same quarter of all years.
+
+    ``cube`` has zone, band, period, x, y and value; where tiles overlap the
+    larger value counts.  Returns zone, period, x, y, ndvi, years, lowest,
+    highest and condition: 0 in the worst year, 100 in the best, NULL if all
+    years are alike.  All steps share one shuffle by pixel.
+    """
+    bands = [F.max(F.when(F.col("band") == b, nan_to_null("value"))).alias(b) for b in (red, infrared)]
+    pixels = (cube.where(F.col("band").isin(red, infrared)).repartition("zone", "x", "y")
+              .groupBy("zone", "period", "x", "y").agg(*bands))
+    ndvi = F.try_divide(F.col(infrared) - F.col(red), F.col(infrared) + F.col(red))
+    rows = pixels.select("zone", "period", "x", "y", ndvi.alias("ndvi")).where("ndvi is not null")
+    same_quarter = Window.partitionBy("zone", "x", "y", F.pmod("period", F.lit(4)))
+    out = rows.select("*", F.count("*").over(same_quarter).cast("int").alias("years"),
+                      F.min("ndvi").over(same_quarter).alias("lowest"), F.max("ndvi").over(same_quarter).alias("highest"))
+    return out.withColumn("condition", F.try_divide(100 * (F.col("ndvi") - F.col("lowest")), F.col("highest") - F.col("lowest")))
+
+
 def stack_series(pixels: DataFrame, catalog: DataFrame, value: str = "value") -> DataFrame:
     """A time cube from ingested single-band layers and the catalog of their files.
 

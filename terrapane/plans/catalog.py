@@ -13,6 +13,7 @@ from terrapane.functions import names as N
 from terrapane.functions.periods import (day_label, label_period, period_first_day, period_label,
                                          period_last_day)
 from terrapane.operators import features as FE
+from terrapane.operators.correlation import pairwise_correlation
 from terrapane.session import output_dir
 from terrapane.sources.sinks import read_layers, write_layers
 from terrapane.sources import catalog as CA
@@ -112,6 +113,38 @@ def label_feature_bands(spark: SparkSession, root: str) -> DataFrame:
                                           "layer", "value")
 
 
+def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """One vector of 135 texture layers per image pixel, ready for a model; bad stacks are quarantined."""
+    stacks = read_table(spark, root, "feature_stacks")
+    FE.quarantined_stacks(stacks).write.mode("overwrite").parquet(output_dir(spark, root, "feature_matrix_quarantine"))
+    return FE.feature_matrix(stacks)
+
+
+def feature_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of every two texture layers over all pixels, to find layers that a model can do without."""
+    names = [f"{f}_SC{s}_{o}" for f, s, o in FE.LAYERS]
+    return pairwise_correlation(FE.feature_matrix(read_table(spark, root, "feature_stacks")), names)
+
+
+def series_files(spark: SparkSession, root: str) -> DataFrame:
+    """The composite files that form the time series of each band and grid, in quarter order."""
+    declared = spark.createDataFrame([("north",)], "grid string")
+    return CA.series_files(_listing(spark, root), SCENE_BANDS, declared)
+
+
+def filter_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The files that each processing stage reads, in reading order; stages without any are reported."""
+    files = CA.filter_catalog(_listing(spark, root))
+    stages = spark.createDataFrame([(s,) for s in CA.STAGES], "stage string")
+    stages.join(files, "stage", "left_anti").write.mode("overwrite").parquet(output_dir(spark, root, "stages_without_input"))
+    return files
+
+
+def format_layer_names(spark: SparkSession, root: str) -> DataFrame:
+    """The 135 texture layers due from each listed mosaic, and the file that holds each."""
+    return CA.format_layer_names(_listing(spark, root), FE.LAYERS)
+
+
 # --- DuckDB statements that state the same results -------------------------------
 
 _NAME = "regexp_extract(path, '[^/]*$')"
@@ -121,18 +154,18 @@ WITH n AS (SELECT path, length, {_NAME} AS name FROM raster_files),
 k AS (SELECT *,
   CASE WHEN regexp_full_match(name, '(B\d+A?)_S2_SR_(\d{{4}})_Q(0[1-4])_(north|south|south1|south2)\.tif') THEN 'band_quarter'
        WHEN regexp_full_match(name, '(B\d+A?)_S2_SR_(\d{{4}})_Q(0[1-4])_(north|south)-(\d{{10}})-(\d{{10}})\.tif') THEN 'band_tile'
-       WHEN regexp_full_match(name, 'NoDataMask_(\d{{4}})_Q(0[1-4])_(north|south)\.tif') THEN 'nodata_mask'
+       WHEN regexp_full_match(name, 'NoDataMask_(\d{{4}})_Q(0[1-4])_(north|south|south1|south2)\.tif') THEN 'nodata_mask'
        WHEN regexp_full_match(name, '(B\d+A?)_S2_SR_interp_linear_(north|south)\.tif') THEN 'interp_stack'
        WHEN regexp_full_match(name, 'S2_SR_(\d{{4}})_Q(0[1-4])_(north|south)\.tif') THEN 'mosaic'
        WHEN regexp_full_match(name, 'S2_SR_(\d{{4}})_Q(0[1-4])_(north|south)_([a-z]+)_SC(\d+)_([a-zA-Z0-9_]+)\.tif') THEN 'feature_layer'
   END AS kind FROM n)
 SELECT path, name, kind,
   CASE WHEN kind IN ('band_quarter', 'band_tile', 'interp_stack') THEN regexp_extract(name, '^(B\d+A?)_', 1) END AS band,
-  CASE WHEN kind = 'band_quarter' THEN regexp_replace(regexp_extract(name, '_(north|south|south1|south2)\.tif$', 1), '[12]$', '')
+  CASE WHEN kind IN ('band_quarter', 'nodata_mask') THEN regexp_replace(regexp_extract(name, '_(north|south|south1|south2)\.tif$', 1), '[12]$', '')
        WHEN kind = 'band_tile' THEN regexp_extract(name, '_(north|south)-', 1)
-       WHEN kind IN ('nodata_mask', 'interp_stack', 'mosaic') THEN regexp_extract(name, '_(north|south)\.tif$', 1)
+       WHEN kind IN ('interp_stack', 'mosaic') THEN regexp_extract(name, '_(north|south)\.tif$', 1)
        WHEN kind = 'feature_layer' THEN regexp_extract(name, '_Q\d\d_(north|south)_', 1) END AS zone,
-  CASE WHEN kind = 'band_quarter' THEN nullif(regexp_extract(name, 'south([12])\.tif$', 1), '')
+  CASE WHEN kind IN ('band_quarter', 'nodata_mask') THEN nullif(regexp_extract(name, 'south([12])\.tif$', 1), '')
        WHEN kind = 'band_tile' THEN regexp_extract(name, '-(\d{{10}}-\d{{10}})\.tif$', 1) END AS tile_id,
   CASE WHEN kind IN ('band_quarter', 'band_tile', 'nodata_mask', 'mosaic', 'feature_layer')
        THEN CAST(CAST(regexp_extract(name, '(\d{{4}})_Q(\d\d)', 1) AS INT) * 4
@@ -245,3 +278,58 @@ SELECT path, x, y, feature, scales[(k - 1) // len(outputs) + 1] AS scale, output
        CASE WHEN isnan("values"[k]) THEN NULL ELSE "values"[k] END AS value
 FROM e
 """
+
+_SLOTS = """
+slots AS (SELECT feature, scale, output, CAST(row_number() OVER (ORDER BY feature, scale, k) AS INT) AS slot FROM (
+  SELECT feature, unnest(CASE WHEN feature IN ('fourier', 'orb', 'sfs') THEN [31, 51, 71] ELSE [3, 5, 7] END) AS scale, outputs FROM o),
+  LATERAL (SELECT unnest(outputs) AS output, unnest(range(len(outputs))) AS k))
+"""
+_OUTPUTS = LABEL_FEATURE_BANDS_SQL[:LABEL_FEATURE_BANDS_SQL.index("s AS (SELECT path")]
+
+FEATURE_MATRIX_SQL = _OUTPUTS + _SLOTS + rf"""
+, l AS (SELECT *, regexp_extract(path, '([^/]*)/[^/]*$', 1) AS folder FROM ({LABEL_FEATURE_BANDS_SQL})),
+v AS (SELECT CASE WHEN suffix(folder, '_' || feature) THEN left(folder, length(folder) - length(feature) - 1) ELSE folder END AS image,
+             x, y, feature, scale, output, value FROM l),
+p AS (SELECT DISTINCT image, x, y FROM v),
+m AS (SELECT image, x, y, slot, max(value) AS value FROM v JOIN slots USING (feature, scale, output) GROUP BY ALL)
+SELECT image, x, y, list(value ORDER BY slot) AS features, CAST(count(value) AS INT) AS present
+FROM (SELECT p.*, slot FROM p, slots) LEFT JOIN m USING (image, x, y, slot) GROUP BY image, x, y
+"""
+
+FEATURE_CORRELATION_SQL = _OUTPUTS + _SLOTS + f"""
+, v AS (SELECT image, x, y, unnest(features) AS value, unnest(range(1, 136)) AS slot FROM ({FEATURE_MATRIX_SQL})),
+f AS (SELECT v.*, feature || '_SC' || scale || '_' || output AS layer FROM v JOIN slots USING (slot) WHERE isfinite(value))
+SELECT a.layer AS layer_a, b.layer AS layer_b, count(*) AS pixels,
+       CASE WHEN min(a.value) < max(a.value) AND min(b.value) < max(b.value) THEN corr(a.value, b.value) END AS correlation
+FROM f a JOIN f b ON a.image = b.image AND a.x = b.x AND a.y = b.y AND a.slot < b.slot
+GROUP BY a.layer, b.layer HAVING count(*) >= 2
+"""
+
+_NEWEST = f"(SELECT {_NAME} AS name, arg_min(path, (-epoch_us(modification_time), path)) AS path FROM raster_files GROUP BY 1)"
+
+SERIES_FILES_SQL = rf"""
+WITH f AS (SELECT name, path, string_split(name, '_S2_SR_') AS part FROM {_NEWEST}
+           WHERE regexp_full_match(name, '(B2|B3|B4|B8|B11|B12)_S2_SR_\d{{4}}_Q0[1-4]_(north|south-\d{{10}}-\d{{10}})\.tif')),
+g AS (SELECT part[1] AS band, left(part[2], 8) AS quarter, replace(substr(part[2], 10), '.tif', '') AS grid, path FROM f),
+planned AS (SELECT band, grid FROM (SELECT unnest(['B2', 'B3', 'B4', 'B8', 'B11', 'B12']) AS band),
+            (SELECT grid FROM g UNION SELECT 'north'))
+SELECT band, grid, coalesce(list(quarter ORDER BY quarter) FILTER (quarter IS NOT NULL), []) AS quarters,
+       coalesce(list(path ORDER BY quarter) FILTER (path IS NOT NULL), []) AS paths
+FROM planned LEFT JOIN g USING (band, grid) GROUP BY band, grid
+"""
+
+FILTER_CATALOG_SQL = f"""
+WITH c AS (SELECT b.* FROM ({BUILD_CATALOG_SQL}) b JOIN {_NEWEST} USING (name, path)),
+t AS (SELECT 'multiband' AS stage, * FROM c WHERE kind = 'interp_stack' AND band IN ('B2', 'B3', 'B4', 'B8')
+      UNION ALL SELECT 'single_band', * FROM c WHERE kind = 'interp_stack' AND band IN ('B8', 'B11', 'B12')
+      UNION ALL SELECT 'texture', * FROM c WHERE kind = 'mosaic'
+      UNION ALL SELECT 'temporal', * FROM c WHERE kind = 'band_quarter' AND tile_id IS NULL AND band IN ('B8', 'B11', 'B12')
+      UNION ALL SELECT 'filing', * FROM c WHERE kind = 'feature_layer')
+SELECT stage, zone, CAST(row_number() OVER (PARTITION BY stage, zone ORDER BY name) AS INT) AS position, name, path FROM t
+"""
+
+FORMAT_LAYER_NAMES_SQL = _OUTPUTS + _SLOTS + f"""
+, m AS (SELECT DISTINCT replace(name, '.tif', '') AS image FROM ({BUILD_CATALOG_SQL}) WHERE kind = 'mosaic'),
+d AS (SELECT image, feature, scale, output, image || '_' || feature || '_SC' || scale || '_' || output || '.tif' AS name FROM m, slots)
+SELECT d.*, path FROM d LEFT JOIN {_NEWEST} USING (name)
+"""

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrapane.functions.columns import nan_to_null
+from terrapane.functions.periods import period_label
 from terrapane.operators import mosaic as M
+from terrapane.operators import series as S
 from terrapane.operators import temporal as T
 from terrapane.session import output_dir
 from terrapane.sources.sinks import read_layers, write_layers
@@ -99,6 +101,21 @@ def interpolate_gaps(spark: SparkSession, root: str) -> DataFrame:
                                           "value", "observed")
 
 
+def label_periods(spark: SparkSession, root: str, skip: tuple[int, ...] = (8096, 8097)) -> DataFrame:
+    """Gap-filled stacks as quarterly layers: the k-th layer gets the k-th quarter, then ``skip`` drops out.
+
+    Skipped by default are the first two quarters of 2024.
+    """
+    stacks = S.stacked_values(T.interpolate_gaps(_tiles(spark, root)))
+    layers = S.label_periods(stacks, F.col("first_period"), skip)
+    return layers.select("zone", "tile_id", "band", "x", "y", period_label("period").alias("quarter"), "value")
+
+
+def vegetation_condition(spark: SparkSession, root: str) -> DataFrame:
+    """Each pixel's vegetation against the same quarter of all years, to find drought and clearing."""
+    return S.yearly_condition(_tiles(spark, root))
+
+
 # --- DuckDB statements that state the same results -------------------------------
 
 _CLEAN = "CASE WHEN isnan(value) THEN NULL ELSE value END"
@@ -205,3 +222,18 @@ SELECT zone, tile_id, band, period, x, y,
        value IS NOT NULL AS observed
 FROM v
 """
+
+LABEL_PERIODS_SQL = f"""
+SELECT zone, tile_id, band, x, y, printf('%04d_Q%02d', period // 4, period % 4 + 1) AS quarter, value
+FROM ({INTERPOLATE_GAPS_SQL}) WHERE period NOT IN (8096, 8097)
+"""
+
+VEGETATION_CONDITION_SQL = f"""
+WITH m AS ({MOSAIC_MAX_SQL}),
+n AS (SELECT zone, period, x, y, (b.value - a.value) / (b.value + a.value) AS ndvi
+      FROM (FROM m WHERE band = 'B4') a JOIN (FROM m WHERE band = 'B8') b USING (zone, period, x, y) WHERE a.value + b.value <> 0),
+q AS (SELECT zone, x, y, period % 4 AS q, CAST(count(*) AS INT) AS years, min(ndvi) AS lowest, max(ndvi) AS highest FROM n GROUP BY ALL)
+SELECT zone, period, x, y, ndvi, years, lowest, highest,
+       CASE WHEN highest > lowest THEN 100 * (ndvi - lowest) / (highest - lowest) END AS condition
+FROM n JOIN q USING (zone, x, y) WHERE period % 4 = q
+"""

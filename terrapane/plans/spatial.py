@@ -16,17 +16,12 @@ from pyspark.sql import functions as F
 
 from terrapane.operators import blocks as B
 from terrapane.operators import focal as FO
+from terrapane.operators.features import FAMILY_SCALES
 from terrapane.session import output_dir
 from terrapane.sources.sinks import read_layers, write_layers
 from terrapane.sources.tables import read_table
 
 PIXEL = ["zone", "period", "x", "y", "scale"]
-#: Window sizes of each family, as the feature job runs them.
-FAMILY_SCALES = {
-    "mean": (3, 5, 7), "ndvi": (3, 5, 7), "lac": (3, 5, 7), "pantex": (3, 5, 7),
-    "hog": (3, 5, 7), "lbpm": (3, 5, 7), "gabor": (3, 5, 7),
-    "fourier": (31, 51, 71), "sfs": (31, 51, 71), "orb": (31, 51, 71),
-}
 
 
 def _mosaic(spark: SparkSession, root: str) -> DataFrame:

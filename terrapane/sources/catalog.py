@@ -41,15 +41,14 @@ def build_catalog(listing: DataFrame) -> DataFrame:
                               n.rlike(N.INTERP_STACK), n.rlike(N.MOSAIC), n.rlike(N.FEATURE_LAYER))
     kind = (F.when(bq, "band_quarter").when(bt, "band_tile").when(nm, "nodata_mask")
             .when(it, "interp_stack").when(mo, "mosaic").when(fl, "feature_layer"))
-    bq_zone = N.group(n, N.BAND_QUARTER, 4)
+    bq_zone = F.coalesce(N.group(n, N.BAND_QUARTER, 4), N.group(n, N.NODATA_MASK, 3))
     band = F.coalesce(N.group(n, N.BAND_QUARTER, 1), N.group(n, N.BAND_TILE, 1),
                       N.group(n, N.INTERP_STACK, 1))
     zone = F.coalesce(F.regexp_replace(bq_zone, r"[12]$", ""), N.group(n, N.BAND_TILE, 4),
-                      N.group(n, N.NODATA_MASK, 3), N.group(n, N.INTERP_STACK, 2),
-                      N.group(n, N.MOSAIC, 3), N.group(n, N.FEATURE_LAYER, 3))
+                      N.group(n, N.INTERP_STACK, 2), N.group(n, N.MOSAIC, 3), N.group(n, N.FEATURE_LAYER, 3))
     tile_id = F.coalesce(F.nullif(F.regexp_extract(bq_zone, r"([12])$", 1), F.lit("")),
                          F.concat_ws("-", N.group(n, N.BAND_TILE, 5), N.group(n, N.BAND_TILE, 6)))
-    tile_id = F.when(kind.isin("band_quarter", "band_tile"), F.nullif(tile_id, F.lit("")))
+    tile_id = F.when(kind.isin("band_quarter", "band_tile", "nodata_mask"), F.nullif(tile_id, F.lit("")))
     period = F.coalesce(_period(n, N.BAND_QUARTER, 2), _period(n, N.BAND_TILE, 2),
                         _period(n, N.NODATA_MASK, 1), _period(n, N.MOSAIC, 1),
                         _period(n, N.FEATURE_LAYER, 1))
@@ -80,6 +79,78 @@ def distinct_matches(listing: DataFrame) -> DataFrame:
     return values.select("kind", "value", F.row_number().over(w).cast("int").alias("rank"))
 
 
+def newest_files(listing: DataFrame) -> DataFrame:
+    """One row per file name: the path of its latest version (the smallest path if times are equal)."""
+    newest = F.min(F.struct(-F.unix_micros("modification_time"), "path"))["path"]
+    return listing.groupBy(N.file_name("path").alias("name")).agg(newest.alias("path"))
+
+
+def series_files(listing: DataFrame, bands: Sequence[str], declared: DataFrame) -> DataFrame:
+    """The composites that form each band's and grid's time series: band, grid, quarters, paths.
+
+    The grids are those found in the names of composites and those of
+    ``declared`` (column ``grid``); each has a row per band, with empty lists
+    if it has no files.  The lists run in quarter order and hold the newest
+    file of each name.
+    """
+    pattern = rf"^({'|'.join(bands)})_S2_SR_({N.VALID_QUARTER_LABEL})_({N.SERIES_GRID})\.tif\z"
+    files = newest_files(listing.where(N.file_name("path").rlike(pattern)))
+    part = lambda i: F.regexp_extract("name", pattern, i)
+    files = files.select(part(1).alias("band"), part(3).alias("grid"), part(2).alias("quarter"), "path")
+    series = files.groupBy("band", "grid").agg(F.array_sort(F.collect_list(F.struct("quarter", "path"))).alias("s"))
+    grids = union_tiles(files, declared, ("grid",))
+    planned = grids.select(F.explode(F.array(*[F.lit(b) for b in bands])).alias("band"), "grid")
+    listed = lambda field: F.coalesce(F.col(f"s.{field}"), F.array().cast("array<string>"))
+    return planned.join(series, ["band", "grid"], "left").select(
+        "band", "grid", listed("quarter").alias("quarters"), listed("path").alias("paths"))
+
+
+#: What each processing stage reads: the kind of file, its bands (None: all), and whether tiles are left out.
+STAGES = {
+    "multiband": ("interp_stack", ("B2", "B3", "B4", "B8"), False),
+    "single_band": ("interp_stack", ("B8", "B11", "B12"), False),
+    "texture": ("mosaic", None, False),
+    "temporal": ("band_quarter", ("B8", "B11", "B12"), True),
+    "filing": ("feature_layer", None, False),
+}
+#: Leading characters by which names are grouped while they are numbered.
+NAME_PREFIX = 26
+
+
+def filter_catalog(listing: DataFrame) -> DataFrame:
+    """The files that each of :data:`STAGES` reads, in reading order: stage, zone, position, name, path.
+
+    The newest file of each name counts.  Positions are counted within groups
+    of names that begin alike, after the sizes of the groups before them, so
+    that no task sorts all files of a stage.
+    """
+    newest = newest_files(listing)
+    catalog = build_catalog(newest.withColumn("length", F.lit(None).cast("long")))
+    takes = lambda kind, bands, whole: ((F.col("kind") == kind) & (F.col("band").isin(list(bands)) if bands else F.lit(True))
+                                        & (F.col("tile_id").isNull() if whole else F.lit(True)))
+    stages = F.filter(F.array(*[F.when(takes(*rule), F.lit(stage)) for stage, rule in STAGES.items()]), lambda s: s.isNotNull())
+    files = catalog.select(F.explode(stages).alias("stage"), "zone", F.substring("name", 1, NAME_PREFIX).alias("start"), "name", "path")
+    group = ["stage", "zone", "start"]
+    before = Window.partitionBy("stage", "zone").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = files.groupBy(*group).agg(F.count("*").alias("n")).select(*group, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("ahead"))
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy("name"))
+    return files.join(ahead, group).select("stage", "zone", (F.col("ahead") + rank).cast("int").alias("position"), "name", "path")
+
+
+def format_layer_names(listing: DataFrame, layers: Sequence[tuple[str, int, str]]) -> DataFrame:
+    """Every texture layer due from each listed mosaic, with the newest file that holds it.
+
+    ``layers`` are (feature, scale, output).  Returns image, feature, scale,
+    output, name, path; path is NULL where the layer has no file.
+    """
+    newest = newest_files(listing)
+    due = F.array(*[F.struct(F.lit(f).alias("feature"), F.lit(s).alias("scale"), F.lit(o).alias("output")) for f, s, o in layers])
+    images = newest.where(F.col("name").rlike(N.MOSAIC)).select(F.regexp_replace("name", r"\.tif$", "").alias("image"))
+    names = (images.select("image", F.inline(due))
+             .withColumn("name", F.format_string("%s_%s_SC%d_%s.tif", "image", "feature", "scale", "output")))
+    return names.join(newest, "name", "left").select("image", "feature", "scale", "output", "name", "path")
+
+
 def export_status(listing: DataFrame, sites: Sequence[str], bands: Sequence[str],
                   first_period: int, last_period: int) -> DataFrame:
     """Every planned layer with the number, total size and newest path of its files.
@@ -137,11 +208,10 @@ def preview(catalog: DataFrame, n: int = 5) -> DataFrame:
     return catalog.orderBy("path").limit(n)
 
 
-def union_tiles(discovered: DataFrame, declared: DataFrame) -> DataFrame:
-    """Tile codes found in the listing plus those declared by hand, each once.
+def union_tiles(discovered: DataFrame, declared: DataFrame, keys: Sequence[str] = ("zone", "tile_id")) -> DataFrame:
+    """Tiles found in the listing plus those declared by hand, each once.
 
-    Both sides have ``zone`` and ``tile_id``; a declared tile may have no
-    file yet, which is why it is added rather than discovered.
+    Both sides have ``keys``; a declared tile may have no file yet, which is
+    why it is added rather than discovered.
     """
-    cols = ["zone", "tile_id"]
-    return discovered.select(*cols).unionByName(declared.select(*cols)).distinct()
+    return discovered.select(*keys).unionByName(declared.select(*keys)).distinct()

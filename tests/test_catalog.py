@@ -64,12 +64,14 @@ def test_bad_stacks_are_quarantined(spark):
 
 @pytest.mark.parametrize("name", ["build_catalog", "distinct_matches", "quarter_dates",
                                   "quarter_calendar", "latest_layers", "file_feature_layers",
-                                  "routing_summary", "parse_feature_paths", "label_feature_bands"])
+                                  "routing_summary", "parse_feature_paths", "label_feature_bands", "feature_matrix",
+                                  "feature_correlation", "series_files", "filter_catalog", "format_layer_names"])
 def test_catalog_jobs_match_sql(spark, sf, con, name):
     assert_same(getattr(catalog, name)(spark, sf), con, getattr(catalog, f"{name.upper()}_SQL"))
 
 
-@pytest.mark.parametrize("name", ["build_catalog", "file_feature_layers", "label_feature_bands"])
+@pytest.mark.parametrize("name", ["build_catalog", "file_feature_layers", "label_feature_bands", "feature_matrix",
+                                  "feature_correlation", "series_files", "filter_catalog", "format_layer_names"])
 def test_catalog_jobs_match_sql_on_odd_rows(spark, odd, odd_con, name):
     assert_same(getattr(catalog, name)(spark, odd), odd_con, getattr(catalog, f"{name.upper()}_SQL"))
 
@@ -137,3 +139,33 @@ def test_oversized_scales_and_any_family_text_stop_no_job(spark):
     got = {r["reason"]: r["feature"] for r in FE.parse_feature_paths(df).collect()}
     assert got == {"no scales": "mean", None: "my_fam"}
     assert FE.label_feature_bands(df).count() == 0
+
+
+def versions(spark, rows):
+    """A listing of made-up files: path and hour of modification."""
+    return spark.createDataFrame(rows, "path string, hour int").selectExpr(
+        "path", "1L as length", "timestamp_seconds(hour * 3600) as modification_time")
+
+
+def test_series_hold_the_newest_file_of_each_quarter(spark):
+    tile = "south-0000000000-0000000000"
+    files = versions(spark, [("/a/B2_S2_SR_2021_Q02_north.tif", 5), ("/b/B2_S2_SR_2021_Q02_north.tif", 7), ("/c/B2_S2_SR_2021_Q02_north.tif", 7),
+                             ("/a/B2_S2_SR_2020_Q04_north.tif", 1), (f"/a/B8_S2_SR_2020_Q04_{tile}.tif", 1), ("/a/B8A_S2_SR_2020_Q04_north.tif", 1),
+                             ("/a/B2_S2_SR_2020_Q04_north-0000000000-0000000000.tif", 1), ("/a/b2_S2_SR_2020_Q03_north.tif", 1)])
+    declared = spark.createDataFrame([("north",), ("west",)], "grid string")
+    got = {(r.band, r.grid): (r.quarters, r.paths) for r in CA.series_files(files, ("B2", "B8"), declared).collect()}
+    assert got == {("B2", "north"): (["2020_Q04", "2021_Q02"], ["/a/B2_S2_SR_2020_Q04_north.tif", "/b/B2_S2_SR_2021_Q02_north.tif"]),
+                   ("B8", "north"): ([], []), ("B2", "west"): ([], []), ("B8", "west"): ([], []),
+                   ("B2", tile): ([], []), ("B8", tile): (["2020_Q04"], [f"/a/B8_S2_SR_2020_Q04_{tile}.tif"])}
+
+
+def test_feature_vectors_do_not_depend_on_how_layers_are_split_into_stacks(spark):
+    nan = float("nan")
+    path = lambda scales, family: f"/x/img_{family}/stack_SC{scales}_TR{family}.vrt"
+    whole = [(path("3-5-7", "mean"), 1, 2, [1.0, 2.0, nan, 4.0, 5.0, 6.0]), (path("31-51", "fourier"), 1, 2, [1.0, 2.0, 3.0, 4.0])]
+    split = [(path("7-3", "mean"), 1, 2, [5.0, 6.0, 1.0, -2.0]), (path("5-9", "mean"), 1, 2, [nan, 4.0, 8.0, 8.0]), (path("3", "mean"), 1, 2, [nan, 2.0]),
+             (path("51", "fourier"), 1, 2, [3.0, 4.0]), (path("31-31", "fourier"), 1, 2, [1.0, 1.0, 0.0, 2.0]), (path("3", "mean"), 1, 2, [1.0])]
+    schema = "path string, x int, y int, values array<double>"
+    a, b = (FE.feature_matrix(spark.createDataFrame(rows, schema)).collect() for rows in (whole, split))
+    assert a == b and len(a) == 1 and len(a[0].features) == 135 and a[0].present == 9
+    assert a[0].features[:6] == [1, 2, 3, 4, None, None] and a[0].image == "img"

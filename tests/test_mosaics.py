@@ -94,3 +94,18 @@ def test_a_full_rewrite_drops_partitions_a_partial_one_keeps(spark):
         s = write_layers(second, out, ("zone", "period"), dynamic=dynamic)
         got = {r["zone"]: r["value"] for r in read_layers(spark, out, s).collect()}
         assert got == zones
+
+
+@pytest.mark.parametrize("name", ["label_periods", "vegetation_condition"])
+def test_series_jobs_match_sql(spark, sf, con, name):
+    assert assert_same(getattr(mosaics, name)(spark, sf), con, getattr(mosaics, f"{name.upper()}_SQL")) > 0
+
+
+def test_condition_places_each_year_between_the_extremes(spark):
+    from terrapane.operators.series import yearly_condition
+    # Indexes of 0.2, 0.5 and 0.6 in three first quarters, and one second quarter.
+    rows = [("z", b, p, 0, 0, v) for p, red in ((8080, 40.0), (8084, 25.0), (8088, 20.0), (8081, 1.0)) for b, v in (("B4", red), ("B8", 100.0 - red))]
+    rows = [(z, b, p, x, y, v if b == "B4" or p == 8081 else {8080: 60.0, 8084: 75.0, 8088: 80.0}[p]) for z, b, p, x, y, v in rows]
+    got = {r.period: r for r in yearly_condition(spark.createDataFrame(rows, "zone string, band string, period int, x int, y int, value double")).collect()}
+    assert [round(got[p].condition, 6) for p in (8080, 8084, 8088)] == [0, 75, 100] and got[8081].condition is None
+    assert got[8084].years == 3
