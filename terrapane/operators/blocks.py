@@ -1,14 +1,17 @@
-"""Texture families that need array kernels, run per raster block with a halo.
+"""Texture families as array kernels, run per raster block with a halo.
 
 Gabor filtering, local Fourier spectra, line growing (structural features)
 and corner detection look at whole neighbourhoods in ways that are not sums
-of per-pixel quantities.  They run as NumPy kernels on square blocks:
+of per-pixel quantities.  The other six families are such sums, and
+:mod:`terrapane.operators.focal` defines them and computes one or a few of
+them natively; here they share the blocks of the first four, so that all ten
+cost one shuffle of the pixels.  The kernels run on square blocks:
 
 1. every pixel is copied to each block whose halo holds it (a block of side
    ``block`` plus ``halo`` cells on each side; at most four copies while the
    halo is smaller than the block);
 2. one shuffle groups the copies by (zone, period, block), and
-   ``applyInPandas`` builds the dense array and computes every requested
+   a grouped kernel builds the dense array and computes every requested
    family at once;
 3. each task emits only the interior pixels of its block.
 
@@ -26,7 +29,9 @@ Definitions (with ``g`` the mean of the visible bands and ``g8`` its
   mean of the response magnitude; ``mean`` and ``variance`` run across the 14.
 * ``fourier``: the window of ``g`` minus its mean (absent cells 0), its 2-D
   power spectrum, ``log(1 + power)`` averaged over integer frequency rings
-  1..r; ``mean`` and ``variance`` of that radial profile.
+  1..r; ``mean`` and ``variance`` of that radial profile.  Each window's
+  transform is its western neighbour's, less the column that leaves, plus the
+  one that enters.
 * ``sfs``: eight lines through the pixel, 22.5 degrees apart, grown both ways
   while ``|g8 - g8(centre)| < 40`` and inside the window.  Statistics of the
   eight lengths (centre included); ``w_mean`` averages
@@ -46,14 +51,16 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
+from terrapane.operators import focal as FO
 from terrapane.operators.focal import LAYER, pixel_layers
 
-OUTPUTS = {
+OUTPUTS = FO.OUTPUTS | {
     "gabor": ("mean", "variance", *[f"filter_{k}" for k in range(1, 15)]),
     "fourier": ("mean", "variance"),
     "sfs": ("max_line_length", "min_line_length", "mean", "w_mean", "std",
@@ -61,7 +68,8 @@ OUTPUTS = {
     "orb": ("max", "mean", "variance", "skew", "kurtosis"),
 }
 #: How far beyond the window each family's kernel reaches, in cells.
-REACH = {"gabor": 7, "fourier": 0, "sfs": 0, "orb": 4}
+REACH = {"gabor": 7, "fourier": 0, "sfs": 0, "orb": 4,
+         "mean": 0, "ndvi": 0, "lac": 0, "pantex": 0, "hog": 1, "lbpm": 1}
 DEFAULT_BLOCK = 256
 
 GABOR_WAVELENGTHS = (3.0, 6.0)
@@ -89,20 +97,15 @@ def wide_schema(family: str) -> StructType:
     return StructType(_KEY + [StructField(o, DoubleType()) for o in OUTPUTS[family]])
 
 
-LONG_SCHEMA = StructType([StructField("zone", StringType()), StructField("period", IntegerType()),
-                          StructField("x", IntegerType()), StructField("y", IntegerType()),
-                          StructField("feature", StringType()), StructField("scale", IntegerType()),
-                          StructField("output", StringType()), StructField("value", DoubleType())])
-
-
 def block_copies(mosaic: DataFrame, block: int, halo: int) -> DataFrame:
     """Pixels with ``g`` copied to every block whose halo holds them, with layer bounds."""
     if halo >= block:
         raise ValueError("the halo must be smaller than the block")
-    px = pixel_layers(mosaic).select(*LAYER, "x", "y", "g")
+    px = pixel_layers(mosaic)
     bounds = (px.groupBy(*LAYER).agg(
         F.min("x").alias("x0"), F.max("x").alias("x1"), F.min("y").alias("y0"), F.max("y").alias("y1")))
-    px = px.join(bounds, list(LAYER))
+    # One row per layer: sent to all tasks, so the pixels are not first gathered by layer.
+    px = px.join(F.broadcast(bounds), list(LAYER))
 
     def span(c: str):
         lo = F.floor((F.col(c) - halo) / block).cast("int")
@@ -129,6 +132,8 @@ class Block:
         iy = pdf["y"].to_numpy() - self.oy
         g[iy, ix] = pdf["g"].to_numpy(dtype=float, na_value=np.nan)
         self.g = g
+        self.nd = np.full((n, n), np.nan)
+        self.nd[iy, ix] = pdf["nd"].to_numpy(dtype=float, na_value=np.nan)
         self.known = ~np.isnan(g)
         present = np.zeros((n, n), bool)
         present[iy, ix] = True
@@ -250,45 +255,78 @@ def _gabor(b: Block, scales: Sequence[int], iy, ix) -> dict[int, dict[str, np.nd
 
 
 def _ring_matrix(s: int) -> np.ndarray:
-    """Averaging weights from the half spectrum of ``rfft2`` onto rings 1..s//2.
+    """Averaging weights from a half spectrum (s // 2 + 1 rows, s columns) onto rings 1..s//2.
 
     The power spectrum of a real window is symmetric, so the half spectrum
-    holds every value: columns other than the first stand for two cells of
-    the full spectrum (``s`` is odd, so there is no Nyquist column).  With
-    those weights the ring means equal those over the full spectrum.
+    holds every value: rows other than the first stand for two cells of the
+    full spectrum (``s`` is odd, so there is no Nyquist row).  With those
+    weights the ring means equal those over the full spectrum.
     """
-    fu = np.fft.fftfreq(s) * s
-    fv = np.fft.rfftfreq(s) * s
+    fu = np.fft.rfftfreq(s) * s
+    fv = np.fft.fftfreq(s) * s
     rad = np.rint(np.sqrt(fu[:, None] ** 2 + fv[None, :] ** 2)).astype(int).ravel()
-    weight = np.where(fv[None, :] == 0, 1.0, 2.0).repeat(s, 0).ravel()
+    weight = np.where(fu[:, None] == 0, 1.0, 2.0).repeat(s, 1).ravel()
     rings = np.arange(1, s // 2 + 1)
     m = (rad[:, None] == rings[None, :]) * weight[:, None]
     return m / m.sum(0, keepdims=True)
 
 
+#: Windows along a row between two transforms computed afresh, which keeps rounding errors from adding up.
+RESTART = 32
+
+
+def _sliding_spectra(cells: np.ndarray, s: int, width: int):
+    """Half spectra of the ``s`` x ``s`` windows of ``cells``, one column of windows at a time.
+
+    Yields arrays (window rows, s // 2 + 1, s) for ``width`` columns: moving
+    a window by one column swaps one column's transform and turns the phases.
+    """
+    rows = sliding_window_view(cells, s, axis=0)
+    columns = np.fft.rfft(rows, axis=-1)
+    turn = np.exp(2j * np.pi * np.arange(s) / s)
+    for x in range(width):
+        if x % RESTART == 0:
+            spectrum = np.fft.fft(columns[:, x:x + s].transpose(0, 2, 1), axis=-1)
+        else:
+            spectrum += (columns[:, x + s - 1] - columns[:, x - 1])[:, :, None]
+            spectrum *= turn
+        yield spectrum
+
+
 def _fourier(b: Block, scales: Sequence[int], iy, ix) -> dict[int, dict[str, np.ndarray]]:
-    vals = np.where(b.known, b.g, 0.0)
-    ok = b.known.astype(float)
-    out = {}
+    out = {s: {o: np.full(len(iy), np.nan) for o in OUTPUTS["fourier"]} for s in scales}
+    if not len(iy) or not b.known.any():
+        return out
+    # Less a common level, which no window's result depends on, sums stay small.
+    cells = np.where(b.known, b.g - b.g[b.known].mean(), 0.0)
+    order = np.lexsort((iy, ix))
     for s in scales:
-        r = s // 2
-        ring = _ring_matrix(s)
-        wv = sliding_window_view(vals, (s, s))
-        wk = sliding_window_view(ok, (s, s))
-        mean_out = np.empty(len(iy))
-        var_out = np.empty(len(iy))
-        for lo in range(0, len(iy), 512):
-            sl = slice(lo, lo + 512)
-            win = wv[iy[sl] - r, ix[sl] - r]
-            known = wk[iy[sl] - r, ix[sl] - r]
-            n = known.sum((1, 2))
-            mu = win.sum((1, 2)) / np.maximum(n, 1)
-            centred = (win - mu[:, None, None]) * known
-            power = np.abs(np.fft.rfft2(centred)) ** 2
-            prof = np.log1p(power).reshape(len(win), -1) @ ring
-            mean_out[sl] = np.where(n > 0, prof.mean(1), np.nan)
-            var_out[sl] = np.where(n > 0, prof.var(1), np.nan)
-        out[s] = {"mean": mean_out, "variance": var_out}
+        r, ring = s // 2, _ring_matrix(s)
+        # A strip of 64 window rows at a time bounds the memory.
+        for y0 in range(int(iy.min()), int(iy.max()) + 1, 64):
+            x0, x1, y1 = int(ix.min()), int(ix.max()) + 1, min(y0 + 64, int(iy.max()) + 1)
+            part = np.s_[y0 - r:y1 + r, x0 - r:x1 + r]
+            known = b.known[part]
+            gaps = not known.all()
+            spectra = _sliding_spectra(cells[part], s, x1 - x0)
+            masks = _sliding_spectra(known.astype(float), s, x1 - x0) if gaps else None
+            mine = order[(iy[order] >= y0) & (iy[order] < y1)]
+            cut = np.searchsorted(ix[mine], np.arange(x0, x1 + 1))
+            for x, spectrum in enumerate(spectra):
+                mask = next(masks) if gaps else None
+                here = mine[cut[x]:cut[x + 1]]
+                at = iy[here] - y0
+                own = spectrum[at]
+                if gaps:
+                    count = np.rint(mask[at, 0, 0].real)
+                    level = own[:, 0, 0].real / np.maximum(count, 1)
+                    own = own - level[:, None, None] * mask[at]
+                    seen = count > 0
+                else:
+                    seen = np.ones(len(here), bool)
+                profile = np.log1p(own.real ** 2 + own.imag ** 2).reshape(len(here), -1) @ ring
+                out[s]["mean"][here] = np.where(seen, profile.mean(1), np.nan)
+                out[s]["variance"][here] = np.where(seen, profile.var(1), np.nan)
     return out
 
 
@@ -381,7 +419,91 @@ def _orb(b: Block, scales: Sequence[int], iy, ix) -> dict[int, dict[str, np.ndar
     return out
 
 
-KERNELS = {"gabor": _gabor, "fourier": _fourier, "sfs": _sfs, "orb": _orb}
+def _frame_sum(a: np.ndarray, x: tuple[int, int], y: tuple[int, int]) -> np.ndarray:
+    """Sum of ``a`` over the cells at offsets ``x`` and ``y`` (first, last) from each cell."""
+    rows = sum(_shift(a, k, 0, 0.0) for k in range(x[0], x[1] + 1))
+    return sum(_shift(rows, 0, k, 0.0) for k in range(y[0], y[1] + 1))
+
+
+def _counted(a: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(1 or 0, value or 0) of each cell, for cells that are known or NaN."""
+    known = ~np.isnan(a)
+    return known.astype(float), np.where(known, a, 0.0)
+
+
+def _level(values: np.ndarray, scales: Sequence[int], iy, ix) -> dict[int, dict[str, np.ndarray]]:
+    known, v = _counted(values)
+    out = {}
+    for s in scales:
+        n, total, squares = (_window_sum(a, s // 2)[iy, ix] for a in (known, v, v * v))
+        n = np.where(n > 0, n, np.nan)
+        out[s] = {"mean": total / n, "variance": np.maximum(squares / n - (total / n) ** 2, 0.0)}
+    return out
+
+
+def _lac(b: Block, scales: Sequence[int], iy, ix) -> dict[int, dict[str, np.ndarray]]:
+    corners = np.stack([b.g8, _shift(b.g8, 1, 0), _shift(b.g8, 0, 1), _shift(b.g8, 1, 1)])
+    known, m = _counted(corners.max(0) - corners.min(0) + 1)
+    out = {}
+    for s in scales:
+        frame = (-(s // 2), s // 2 - 1)
+        n, total, squares = (_frame_sum(a, frame, frame)[iy, ix] for a in (known, m, m * m))
+        out[s] = {"lac": n * squares / np.where(n > 0, total, np.nan) ** 2}
+    return out
+
+
+def _pantex(b: Block, scales: Sequence[int], iy, ix) -> dict[int, dict[str, np.ndarray]]:
+    least = {s: np.full(len(iy), np.inf) for s in scales}
+    for dx, dy in FO.PANTEX_VECTORS:
+        known, d = _counted(b.g8 - _shift(b.g8, dx, dy))
+        for s in scales:
+            r = s // 2
+            x, y = ((-r - min(v, 0), r - max(v, 0)) for v in (dx, dy))
+            n = _frame_sum(known, x, y)[iy, ix]
+            contrast = _frame_sum(d * d, x, y)[iy, ix] / np.maximum(n, 1)
+            least[s] = np.where(n > 0, np.minimum(least[s], contrast), least[s])
+    return {s: {"min": np.where(np.isfinite(v), v, np.nan)} for s, v in least.items()}
+
+
+def _hog(b: Block, scales: Sequence[int], iy, ix) -> dict[int, dict[str, np.ndarray]]:
+    gx, gy = _shift(b.g, 1, 0) - _shift(b.g, -1, 0), _shift(b.g, 0, -1) - _shift(b.g, 0, 1)
+    known, size = _counted(np.sqrt(gx * gx + gy * gy))
+    angle = np.degrees(np.arctan2(gy, gx))
+    angle = np.where(angle < 0, angle + 180.0, angle)
+    place = np.minimum(np.floor(np.nan_to_num(angle) / (180.0 / FO.HOG_BINS)), FO.HOG_BINS - 1)
+    out = {}
+    for s in scales:
+        bins = np.stack([_window_sum(np.where(place == k, size, 0.0), s // 2)[iy, ix] for k in range(FO.HOG_BINS)], 1)
+        norm = np.sqrt((bins ** 2).sum(1, keepdims=True))
+        seen = _window_sum(known, s // 2)[iy, ix] > 0
+        out[s] = {k: np.where(seen, v, np.nan) for k, v in _moments(bins / np.where(norm > 0, norm, 1.0)).items()}
+    return out
+
+
+def _lbpm(b: Block, scales: Sequence[int], iy, ix) -> dict[int, dict[str, np.ndarray]]:
+    ring = np.stack([_shift(b.g, dx, dy) for dx, dy in FO.RING])
+    with np.errstate(invalid="ignore"):
+        bits = (ring >= b.g).astype(int)
+    changes = (bits != np.roll(bits, 1, 0)).sum(0)
+    code = np.where(changes <= 2, bits.sum(0), FO.LBP_CODES - 1)
+    known = b.known & ~np.isnan(ring).any(0)
+    out = {}
+    for s in scales:
+        counts = np.stack([_window_sum((known & (code == k)).astype(float), s // 2)[iy, ix] for k in range(FO.LBP_CODES)], 1)
+        n = counts.sum(1, keepdims=True)
+        share = counts / np.where(n > 0, n, np.nan)
+        codes = np.arange(FO.LBP_CODES)
+        mean = share @ codes
+        away = codes - mean[:, None]
+        m2, m3, m4 = ((share * away ** p).sum(1) for p in (2, 3, 4))
+        pos = np.where(m2 > 1e-12, m2, np.nan)
+        out[s] = {"max": share.max(1), "mean": mean, "variance": m2, "skew": m3 / pos ** 1.5, "kurtosis": m4 / pos ** 2 - 3.0}
+    return out
+
+
+KERNELS = {"gabor": _gabor, "fourier": _fourier, "sfs": _sfs, "orb": _orb,
+           "mean": lambda b, *more: _level(b.g, *more), "ndvi": lambda b, *more: _level(b.nd, *more),
+           "lac": _lac, "pantex": _pantex, "hog": _hog, "lbpm": _lbpm}
 
 
 def _compute(pdf: pd.DataFrame, families: dict[str, Sequence[int]], block: int, halo: int):
@@ -401,8 +523,10 @@ def _grouped(mosaic: DataFrame, families: dict[str, Sequence[int]], block: int)
     if unknown:
         raise ValueError(f"not a block texture family: {unknown}")
     halo = halo_for(families)
-    copies = block_copies(mosaic, block, halo)
-    return copies.groupBy(*LAYER, "bx", "by"), halo
+    keys = [*LAYER, "bx", "by"]
+    # A stated number of partitions is kept: Spark would merge them by their bytes, but blocks cost time, not space.
+    tasks = int(mosaic.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return block_copies(mosaic, block, halo).repartition(tasks, *keys).groupBy(*keys), halo
 
 
 def block_features(mosaic: DataFrame, family: str, scales: Sequence[int],
@@ -422,19 +546,41 @@ def block_features(mosaic: DataFrame, family: str, scales: Sequence[int],
     return grouped.applyInPandas(kernel, wide_schema(family))
 
 
-def block_features_long(mosaic: DataFrame, families: dict[str, Sequence[int]],
-                        block: int = DEFAULT_BLOCK) -> DataFrame:
-    """Several families in long form from one shuffle: one row per pixel, family, scale, output."""
+def texture_vectors(mosaic: DataFrame, families: dict[str, Sequence[int]], block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Several families from one shuffle of the pixels: one row per pixel and family.
+
+    ``values`` holds the family's outputs by window size, then by output, in
+    the order of :func:`layer_labels`.
+    """
     grouped, halo = _grouped(mosaic, families, block)
 
-    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        frames = []
-        for fam, s, zone, period, xs, ys, res in _compute(pdf, families, block, halo):
-            for o in OUTPUTS[fam]:
-                frames.append(pd.DataFrame({"zone": zone, "period": np.int32(period), "x": xs,
-                                            "y": ys, "feature": fam, "scale": np.int32(s),
-                                            "output": o, "value": np.asarray(res[o], float)}))
-        return pd.concat(frames) if frames else pd.DataFrame(columns=LONG_SCHEMA.names)
+    def kernel(table: pa.Table) -> pa.Table:
+        results: dict[str, list[np.ndarray]] = {f: [] for f in families}
+        for fam, _, zone, period, xs, ys, res in _compute(table.to_pandas(), families, block, halo):
+            results[fam] += [np.asarray(res[o], float) for o in OUTPUTS[fam]]
+        n = len(xs)
+        parts = []
+        for fam, layers in results.items():
+            flat = np.stack(layers, 1).ravel()
+            starts = pa.array(np.arange(0, len(flat) + 1, len(layers), dtype=np.int32))
+            values = pa.ListArray.from_arrays(starts, pa.array(flat, mask=np.isnan(flat)))
+            parts.append(pa.table({"zone": pa.repeat(zone, n), "period": pa.repeat(np.int32(period), n), "x": xs, "y": ys,
+                                   "feature": pa.repeat(fam, n), "values": values}))
+        return pa.concat_tables(parts)
 
-    return grouped.applyInPandas(kernel, LONG_SCHEMA)
+    return grouped.applyInArrow(kernel, "zone string, period int, x int, y int, feature string, values array<double>")
 
+
+def layer_labels(vectors: DataFrame, families: dict[str, Sequence[int]]) -> DataFrame:
+    """The vectors of :func:`texture_vectors` as one row per layer, with its scale and output."""
+    labels = F.create_map(*[c for f, scales in families.items() for c in (F.lit(f), F.array(*[
+        F.struct(F.lit(s).alias("scale"), F.lit(o).alias("output")) for s in scales for o in OUTPUTS[f]]))])
+    layers = F.zip_with(F.element_at(labels, F.col("feature")), "values", lambda label, v: F.struct(
+        label["scale"].alias("scale"), label["output"].alias("output"), v.alias("value")))
+    return vectors.select("zone", "period", "x", "y", "feature", F.inline(layers))
+
+
+def block_features_long(mosaic: DataFrame, families: dict[str, Sequence[int]],
+                        block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Several families in long form from one shuffle: one row per pixel, family, scale, output."""
+    return layer_labels(texture_vectors(mosaic, families, block), families)

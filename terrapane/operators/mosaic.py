@@ -5,7 +5,7 @@ with the larger value winning, which makes the result independent of tile
 order and count.  Gaps are then filled with the mean of the layer (zone,
 band, quarter).  The layer means are a small aggregate, one row per layer,
 joined back by broadcast; a window over the layer would put a whole raster
-into one task.
+into one task.  Merging and means share one shuffle of the tiles.
 """
 
 from __future__ import annotations
@@ -48,6 +48,18 @@ def layer_means(cells: DataFrame, value: str = "value",
     return cells.groupBy(*layer).agg(F.avg(value).alias("layer_mean"))
 
 
+def _with_layer_rows(cells: DataFrame, rows: DataFrame, layer: Sequence[str]) -> DataFrame:
+    """Add to each cell the columns of its layer's row.
+
+    ``rows`` has one row per layer, whatever the number of cells, and is
+    broadcast.  Comparing the keys null-safely adds no filter to either side,
+    so both read the cells from one shuffle instead of merging the tiles twice.
+    """
+    named = rows.select(*[F.col(k).alias(f"_{k}") for k in layer], *[c for c in rows.columns if c not in layer])
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in layer]
+    return cells.join(F.broadcast(named), same, "left").drop(*[f"_{k}" for k in layer])
+
+
 def fill_mean(cells: DataFrame, value: str = "value",
               layer: Sequence[str] = LAYER) -> DataFrame:
     """Replace NULL values by the mean of the non-null values of their layer.
@@ -56,7 +68,7 @@ def fill_mean(cells: DataFrame, value: str = "value",
     value stays NULL.
     """
     means = layer_means(cells, value, layer)
-    joined = cells.join(means, list(layer), "left")
+    joined = _with_layer_rows(cells, means, layer)
     return (joined.withColumn("filled", F.col(value).isNull() & F.col("layer_mean").isNotNull())
             .withColumn(value, F.coalesce(F.col(value), F.col("layer_mean")))
             .drop("layer_mean"))
@@ -85,7 +97,7 @@ def multiband_image(tile_px: DataFrame, bands: Sequence[str] = MULTIBAND) -> Dat
     image = rows.groupBy("zone", "period", "x", "y").agg(*cols)
     means = (image.groupBy("zone", "period")
                        .agg(*[F.avg(b).alias(f"mean_{b}") for b in bands]))
-    joined = image.join(means, ["zone", "period"], "left")
+    joined = _with_layer_rows(image, means, ("zone", "period"))
     return joined.select("zone", "period", "x", "y",
                          *[F.coalesce(F.col(b), F.col(f"mean_{b}")).cast("float").alias(b)
                            for b in bands])

@@ -141,8 +141,7 @@ def stack_series(pixels: DataFrame, catalog: DataFrame, value: str = "value") ->
     """A time cube from ingested single-band layers and the catalog of their files.
 
     ``pixels`` has ``path, x, y`` and ``value``; ``catalog`` has one row per
-    file with ``path, zone, tile_id, band, period``.  The catalog is one row
-    per file, so it is broadcast below a size bound and shuffled above it.
+    file with ``path, zone, tile_id, band, period``.
     """
     layers = catalog.where(F.col("period").isNotNull()).select(
         "path", "zone", "tile_id", "band", "period")

@@ -138,8 +138,9 @@ def interpolate_gaps(tile_px: DataFrame) -> DataFrame:
 
     Each observed row emits itself plus the missing periods that follow it,
     so densification is a ``sequence`` explode inside the partition rather
-    than a join with a generated grid.  The per-(zone, tile, band) period
-    bounds are a one-row-per-layer aggregate, broadcast after a size check.
+    than a join with a generated grid.  The period bounds have one row per
+    stack (zone, tile and band), whatever its pixels, and are broadcast, so
+    that the series stay spread by pixel.
     """
     keys = ["zone", "tile_id", "band", "x", "y"]
     rows = (tile_px.select("zone", "tile_id", "band", "period", "x", "y",
@@ -149,7 +150,7 @@ def interpolate_gaps(tile_px: DataFrame) -> DataFrame:
             .agg(F.max("value").alias("value")))
     bounds = (tile_px.groupBy("zone", "tile_id", "band")
               .agg(F.min("period").alias("pmin"), F.max("period").alias("pmax")))
-    rows = rows.join(bounds, ["zone", "tile_id", "band"])
+    rows = rows.join(F.broadcast(bounds), ["zone", "tile_id", "band"])
 
     w = Window.partitionBy(*keys).orderBy("period")
     before = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

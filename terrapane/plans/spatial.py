@@ -1,10 +1,13 @@
 """Spatial texture jobs over the four-band mosaics (``mosaic_px``).
 
-Six families (``mean``, ``ndvi``, ``lac``, ``pantex``, ``hog``, ``lbpm``) are
-native window-function plans (:mod:`terrapane.operators.focal`); four
-(``gabor``, ``fourier``, ``sfs``, ``orb``) need array kernels and run per
-block with a halo (:mod:`terrapane.operators.blocks`).  Every job returns
-one row per mosaic pixel and window size.
+Six families (``mean``, ``ndvi``, ``lac``, ``pantex``, ``hog``, ``lbpm``) have
+native window-function plans (:mod:`terrapane.operators.focal`); all ten have
+array kernels, which run per block with a halo
+(:mod:`terrapane.operators.blocks`).  Families with few sums per window
+(``mean``, ``ndvi``, ``lac``) use the native plan on their own.  The others
+would carry dozens of sums through two shuffles, and use the blocks, as does
+the table of all ten.  The jobs on one family return one row per mosaic pixel
+and window size.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from terrapane.operators import blocks as B
 from terrapane.operators import focal as FO
 from terrapane.operators.features import FAMILY_SCALES
 from terrapane.session import output_dir
-from terrapane.sources.sinks import read_layers, write_layers
+from terrapane.sources.sinks import read_layers
 from terrapane.sources.tables import read_table
 
 PIXEL = ["zone", "period", "x", "y", "scale"]
@@ -55,17 +58,17 @@ def lacunarity(spark: SparkSession, root: str) -> DataFrame:
 
 def pantex(spark: SparkSession, root: str) -> DataFrame:
     """Least co-occurrence contrast over ten displacement vectors at sizes 3, 5, 7."""
-    return _native(spark, root, "pantex")
+    return _blocked(spark, root, "pantex")
 
 
 def hog(spark: SparkSession, root: str) -> DataFrame:
     """Statistics of the normalised gradient-orientation histogram at sizes 3, 5, 7."""
-    return _native(spark, root, "hog")
+    return _blocked(spark, root, "hog")
 
 
 def lbp_moments(spark: SparkSession, root: str) -> DataFrame:
     """Local binary pattern share and code moments at sizes 3, 5, 7."""
-    return _native(spark, root, "lbpm")
+    return _blocked(spark, root, "lbpm")
 
 
 def gabor(spark: SparkSession, root: str) -> DataFrame:
@@ -92,49 +95,37 @@ def spatial_long(mosaic: DataFrame, spec: dict[str, Sequence[int]] | None = None
     """Every requested family in long form: one row per pixel, family, scale and output.
 
     ``spec`` maps family names to window sizes (default: all ten families at
-    their usual sizes).  Native families of the same window sizes share one
-    window plan; block families share one halo shuffle.  Rows are
-    ``zone, period, x, y, feature, scale, output, value``.
+    their usual sizes).  All families share one shuffle of the pixels.  Rows
+    are ``zone, period, x, y, feature, scale, output, value``.
     """
-    spec = {f: tuple(s) for f, s in (spec or FAMILY_SCALES).items()}
-    unknown = [f for f in spec if f not in FO.OUTPUTS and f not in B.OUTPUTS]
+    spec = checked_spec(spec)
+    return B.block_features_long(mosaic, spec)
+
+
+def checked_spec(spec: dict[str, Sequence[int]] | None) -> dict[str, Sequence[int]]:
+    unknown = [f for f in spec or () if f not in B.OUTPUTS]
     if unknown:
         raise ValueError(f"unknown texture families: {unknown}")
-    parts = []
-    native = [f for f in spec if f in FO.OUTPUTS]
-    for scales in sorted({spec[f] for f in native}):
-        fams = [f for f in native if spec[f] == scales]
-        parts.append(_unpivot(FO.focal_features(mosaic, fams, scales),
-                              {f: FO.OUTPUTS[f] for f in fams}))
-    blocked = {f: spec[f] for f in spec if f in B.OUTPUTS}
-    if blocked:
-        parts.append(B.block_features_long(mosaic, blocked))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _unpivot(wide: DataFrame, outputs: dict[str, Sequence[str]]) -> DataFrame:
-    pairs = [F.struct(F.lit(f).alias("feature"), F.lit(o).alias("output"),
-                      F.col(f"{f}_{o}").cast("double").alias("value"))
-             for f, outs in outputs.items() for o in outs]
-    long = wide.select(*PIXEL, F.explode(F.array(*pairs)).alias("v"))
-    return long.select("zone", "period", "x", "y", "v.feature", "scale", "v.output", "v.value")
-
-
-def write_spatial_features(long: DataFrame, out: str):
-    """File the layers by zone, family and quarter; each partition is one set of layers."""
-    return write_layers(long, out, ("zone", "feature", "period"),
-                        sort_cols=("scale", "output", "y", "x"))
+    return {f: tuple(s) for f, s in (spec or FAMILY_SCALES).items()}
+
+
+def write_spatial_features(mosaic: DataFrame, out: str, spec: dict[str, Sequence[int]] | None = None) -> DataFrame:
+    """File the layers by zone, family and quarter, and return them as :func:`spatial_long` does.
+
+    The blocks are written where they were computed, a row per pixel and
+    family, so nothing is shuffled after the pixels; a file holds square
+    blocks.  Rows are split into layers when they are read.
+    """
+    spec = checked_spec(spec)
+    vectors = B.texture_vectors(mosaic, spec)
+    (vectors.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("zone", "feature", "period").parquet(out))
+    return B.layer_labels(read_layers(mosaic.sparkSession, out, vectors.schema), spec)
 
 
 def spatial_feature_table(spark: SparkSession, root: str) -> DataFrame:
     """All ten texture families at their three window sizes, filed by zone, family and quarter."""
-    out = output_dir(spark, root, "spatial_features")
-    schema = write_spatial_features(spatial_long(_mosaic(spark, root)), out)
-    return read_layers(spark, out, schema).select("zone", "period", "x", "y", "feature", "scale",
-                                          "output", "value")
+    return write_spatial_features(_mosaic(spark, root), output_dir(spark, root, "spatial_features"))
 
 
 # --- DuckDB statements that state the same results -------------------------------

@@ -154,7 +154,7 @@ def test_native_families_match_sql_on_odd_rows(spark, odd, odd_con, name):
 
 
 def test_native_plan_stays_in_the_jvm(spark, sf):
-    plan = spatial.hog(spark, sf)._jdf.queryExecution().executedPlan().toString()
+    plan = spatial.lacunarity(spark, sf)._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan
 
 
@@ -301,3 +301,43 @@ def test_windows_without_a_value_give_nulls(spark):
     for family in ("sfs", "orb", "fourier"):
         for row in B.block_features(df, family, (3,), block=16).collect():
             assert all(row[o] is None for o in B.OUTPUTS[family])
+
+
+@pytest.mark.parametrize("family", FO.NATIVE_FAMILIES)
+def test_blocks_give_the_same_values_as_native_plans(spark, family):
+    vals, holes, nans = rand_image(seed=21, n=19, holes=6, nans=4)
+    vals[8:, 8:] = 700.0
+    df = image(spark, vals.tolist(), holes, nans)
+    got = {(r.x, r.y, r.scale): r for r in B.block_features(df, family, (3, 5), block=8).collect()}
+    want = FO.focal_features(df, (family,), (3, 5)).collect()
+    assert len(got) == len(want) == 2 * (vals.size - len(holes))
+    for w in want:
+        for o in FO.OUTPUTS[family]:
+            a, b = got[w.x, w.y, w.scale][o], w[f"{family}_{o}"]
+            # A window of nearly equal values has no stable skewness.
+            assert a is b is None or math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-6) or o in ("skew", "kurtosis") and got[w.x, w.y, w.scale]["variance"] < 1e-9, (w, o, a, b)
+
+
+def test_feature_table_shuffles_the_pixels_once_and_spreads_a_layer(spark):
+    # With broadcasts of the input's size ruled out, one layer must still use many tasks.
+    df = image(spark, [[float((x * 7 + y * 3) % 11) * 300 for x in range(60)] for y in range(60)])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        vectors = B.texture_vectors(df, {"mean": (3,), "hog": (3,), "sfs": (5,)}, block=8)
+        plan = vectors._jdf.queryExecution().executedPlan().toString()
+        tasks = vectors.selectExpr("spark_partition_id() as task").distinct().count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # The other exchange adds up the bounds of the layers.
+    assert plan.count("Exchange hashpartitioning(zone") == 2 and plan.count("bx#") and tasks > 4
+
+
+def test_filed_features_equal_the_computed_ones(spark):
+    import tempfile
+    vals, holes, nans = rand_image(seed=2, n=9)
+    df = image(spark, vals.tolist(), holes, nans)
+    spec = {"mean": (3, 5), "orb": (5,), "lac": (3,)}
+    filed = spatial.write_spatial_features(df, tempfile.mkdtemp(prefix="run-", dir="/tmp"), spec)
+    rows = lambda frame: sorted(map(str, frame.select("zone", "period", "x", "y", "feature", "scale", "output", "value").collect()))
+    assert rows(filed) == rows(spatial.spatial_long(df, spec)) and filed.count() == (vals.size - len(holes)) * 10

@@ -109,3 +109,11 @@ def test_condition_places_each_year_between_the_extremes(spark):
     got = {r.period: r for r in yearly_condition(spark.createDataFrame(rows, "zone string, band string, period int, x int, y int, value double")).collect()}
     assert [round(got[p].condition, 6) for p in (8080, 8084, 8088)] == [0, 75, 100] and got[8081].condition is None
     assert got[8084].years == 3
+
+
+@pytest.mark.parametrize("fill", [lambda tiles: M.fill_mean(M.mosaic_max(tiles)), M.multiband_image])
+def test_tiles_are_shuffled_once_to_merge_and_fill_them(spark, sf, fill):
+    filled = fill(mosaics._tiles(spark, sf))
+    filled.collect()
+    plan = filled._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("ReusedExchange") == 1 and plan.count("BroadcastHashJoin") == 1
