@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from terrapane.llm.key_filter import key_filter, may_hold
 from terrapane.llm.tables import stored
-from terrapane.llm.textbytes import Block, blocks, fingerprint, mix
+from terrapane.llm.textbytes import Block, blocks, fingerprint, mix, pieces
 from terrapane.sources.tables import table_path
 
 #: Bytes in a string, and in the q-grams among which its anchor is chosen.
@@ -86,7 +86,7 @@ def _rows(ids: pa.Array, block: Block, row, anchor, low, width, shift=0) -> pa.R
 
 
 def _first_cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, block in blocks(batches):
+    for _, block, _ in pieces(batches, LENGTH - 1):
         core = identifiers(block, *anchors(block), STEPS[0])[0]
         yield pa.RecordBatch.from_arrays([pa.array(core.view(np.int64))], names=["core"])
 
@@ -94,19 +94,18 @@ def _first_cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _first_ranges(repeated):
     """Ranges of the first step, without those whose core is surely not repeated."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, block in blocks(batches):
+        for batch, block, shift in pieces(batches, LENGTH - 1):
             row, anchor, low = anchors(block)
-            out = _rows(batch.column(batch.schema.get_field_index("row")), block, row, anchor, low, STEPS[0])
+            out = _rows(batch.column(batch.schema.get_field_index("row")), block, row, anchor, low, STEPS[0], shift[row])
             yield out.filter(pa.array(may_hold(repeated.value, out.column(3).to_numpy())))
     return run
 
 
-def _with_row_in(shared, inside: bool):
-    """Rows whose key may be in the filter, or those whose key is surely not."""
+def _with_row_in(shared):
+    """Rows whose key may be in the filter."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hit = may_hold(shared.value, batch.column(batch.schema.get_field_index("row")).to_numpy())
-            yield batch.filter(pa.array(hit == inside))
+            yield batch.filter(pa.array(may_hold(shared.value, batch.column(batch.schema.get_field_index("row")).to_numpy())))
     return run
 
 
@@ -176,8 +175,9 @@ def repeated_strings(texts: DataFrame) -> DataFrame:
     code = F.shiftleft(F.col("anchor").cast("long"), 32) + F.col("low")
     wanted = stored(open_ranges.groupBy("row").agg(F.collect_set(code).alias("ranges")))
     holders = context.broadcast(key_filter(wanted.select("row")))
-    around = stored(texts.mapInArrow(_with_row_in(holders, True), texts.schema).join(wanted, "row")
+    around = stored(texts.mapInArrow(_with_row_in(holders), texts.schema).join(wanted, "row")
                     .mapInArrow(_contexts, "row long, anchor int, home int, at int, text binary"))
+    holders.unpersist()
     found = done.select("row", "strings")
     parts = around.withColumn("lows", F.array("home"))
     for wide, width in zip(STEPS, STEPS[1:]):
@@ -191,28 +191,33 @@ def repeated_strings(texts: DataFrame) -> DataFrame:
                             ["row", "anchor", "home"])
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        get = lambda name: batch.column(batch.schema.get_field_index(name)).to_pylist()
-        rows = []
-        for text, codes in zip(get("text"), get("strings")):
-            data = (text or "").encode()
-            removed = spans = 0
-            kept = data
-            if codes:
-                codes = np.array(codes, np.int64)
-                change = np.zeros(len(data) + 1, np.int64)
-                np.add.at(change, codes >> 32, 1)
-                np.add.at(change, (codes & 0xFFFFFFFF) + LENGTH, -1)
-                gone = np.cumsum(change[:-1]) > 0
-                removed = int(gone.sum())
-                spans = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
-                kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
-            rows.append((len(data), removed, spans, kept))
-        columns = list(zip(*rows)) or [()] * 4
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(batch.schema.get_field_index("doc_id")), *(pa.array(c, pa.int64()) for c in columns[:3]),
-             pa.array(columns[3], pa.binary())], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+def _cut_text(data: bytes, codes: list[int] | None) -> tuple[int, int, bytes]:
+    """Bytes removed, removed runs, and what stays of a text with the given ranges of repeated strings."""
+    if not codes:
+        return 0, 0, data
+    codes = np.unique(np.array(codes, np.int64))
+    start, end = codes >> 32, np.maximum.accumulate((codes & 0xFFFFFFFF) + LENGTH)
+    new = np.append(True, start[1:] > end[:-1])
+    start, end = start[new].tolist(), end[np.append(new[1:], True)].tolist()
+    kept = b"".join(data[a:z] for a, z in zip([0, *end], [*start, len(data)]))
+    return len(data) - len(kept), len(start), kept
+
+
+def _cut(untouched=None):
+    """Take the repeated strings out; with a filter of rows that have some, pass on the others alone."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if untouched is not None:
+                batch = batch.filter(pa.array(~may_hold(untouched.value, batch.column(batch.schema.get_field_index("row")).to_numpy())))
+            column = lambda part, name: part.column(part.schema.get_field_index(name))
+            for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
+                texts = [(t or "").encode() for t in column(part, "text").to_pylist()]
+                codes = column(part, "strings").to_pylist() if untouched is None else [None] * len(texts)
+                removed, spans, kept = zip(*map(_cut_text, texts, codes))
+                yield pa.RecordBatch.from_arrays(
+                    [column(part, "doc_id"), *(pa.array(c, pa.int64()) for c in (map(len, texts), removed, spans)),
+                     pa.array(kept, pa.binary())], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+    return run
 
 
 def remove_repeated_text(docs: DataFrame) -> DataFrame:
@@ -227,11 +232,9 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     found = stored(repeated_strings(texts.where(F.octet_length("text") >= LENGTH).select("row", "text"))
                    .groupBy("row").agg(F.collect_list("strings").alias("strings")))
     holders = docs.sparkSession.sparkContext.broadcast(key_filter(found.select("row")))
-    touched = texts.mapInArrow(_with_row_in(holders, True), texts.schema).join(found, "row", "left")
-    untouched = texts.mapInArrow(_with_row_in(holders, False), texts.schema).withColumn(
-        "strings", F.lit(None).cast("array<long>"))
-    return touched.unionByName(untouched).mapInArrow(
-        _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    touched = texts.mapInArrow(_with_row_in(holders), texts.schema).join(found, "row", "left")
+    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+    return touched.mapInArrow(_cut(), schema).union(texts.mapInArrow(_cut(holders), schema))
 
 
 def repeated_text_removal(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 
 #: Bytes of text in a block, apart from a single longer text, which is a block of its own.
 BLOCK_BYTES = 1 << 18
@@ -140,22 +141,44 @@ def owners(first: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(first) - 1), np.diff(first))
 
 
+def _text_column(batch: pa.RecordBatch, text: str) -> tuple[pa.Array, np.ndarray]:
+    """The texts as bytes, and their sizes."""
+    column = batch.column(batch.schema.get_field_index(text))
+    column = column.cast(pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary())
+    return column, pa.compute.fill_null(pa.compute.binary_length(column), 0).to_numpy().astype(np.int64)
+
+
 def blocks(batches: Iterator[pa.RecordBatch], text: str = "text",
            limit: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, Block]]:
     """Cut batches into runs of rows with about ``limit`` bytes of text each."""
     for batch in batches:
-        column = batch.column(batch.schema.get_field_index(text))
-        values = column.cast(pa.large_binary() if pa.types.is_large_string(column.type)
-                             else pa.binary()).to_pylist()
-        first, size = 0, 0
-        for i, value in enumerate(values):
-            more = len(value or b"")
-            if i > first and size + more > limit:
-                yield batch.slice(first, i - first), Block(values[first:i])
-                first, size = i, 0
-            size += more
-        if first < len(values):
-            yield batch.slice(first), Block(values[first:])
+        column, sizes = _text_column(batch, text)
+        first = 0
+        while first < len(sizes):
+            n = max(1, int(np.searchsorted(np.cumsum(sizes[first:first + limit]), limit, "right")))
+            yield batch.slice(first, n), Block(column.slice(first, n).to_pylist())
+            first += n
+
+
+def pieces(batches: Iterator[pa.RecordBatch], overlap: int, text: str = "text",
+           limit: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, Block, np.ndarray]]:
+    """Like ``blocks``, but a text above ``limit`` comes in pieces, so memory does not follow the longest text.
+
+    Each piece starts ``limit`` bytes after the last and reads ``overlap``
+    bytes into the next.  The third value is where each piece starts in its text.
+    """
+    for batch in batches:
+        long = np.flatnonzero(_text_column(batch, text)[1] > limit)
+        first = 0
+        for i in [*long.tolist(), batch.num_rows]:
+            for part, block in blocks(iter([batch.slice(first, i - first)]), text, limit):
+                yield part, block, np.zeros(len(block), np.int64)
+            if i < batch.num_rows:
+                whole = batch.slice(i, 1)
+                data = _text_column(whole, text)[0][0].as_py()
+                for start in range(0, len(data), limit):
+                    yield whole, Block([data[start:start + limit + overlap]]), np.array([start])
+            first = i + 1
 
 
 class KeyTable:

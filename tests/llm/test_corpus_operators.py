@@ -224,3 +224,12 @@ def test_pipeline_and_operators_take_odd_and_empty_tables(spark, docs, odd):
     assert co_training.score_quality(docs, co_training.fit_co_training(none, labels)).count() == docs.count()
     assert hashlib.sha256(b"").hexdigest() == repeated_text.remove_repeated_text(docs.where("text is null")).select(
         F.sha2("kept", 256)).first()[0]
+
+
+def test_repeated_text_in_texts_longer_than_a_block(spark):
+    shared, long = prose(31, 300), prose(32, 150_000).replace("é", "e").replace("ü", "u")
+    rows = [(1, f"{long[:500_000]}<{shared}>{long[500_000:]}"), (2, f"{prose(33, 50)}|{shared}"), (3, long[262_000:262_500]), (4, prose(34, 200))]
+    got = {r.doc_id: r for r in repeated_text.remove_repeated_text(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    size = len(shared.encode())
+    assert len(long) > 3 << 18 and got[4].n_removed == 0 and got[3].n_removed == len(rows[2][1].encode())
+    assert got[2].n_removed == size and (got[1].n_removed, got[1].n_spans) == (size + got[3].n_removed, 2)
