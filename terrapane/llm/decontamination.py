@@ -7,7 +7,8 @@ every document is compared with every item.  The number of dimensions thus
 grows with the benchmark, and an item lies within its space, however many
 other items there are.  Pairs with a high cosine are then checked on the words
 themselves: the longest common subsequence of item and passage must cover
-most of the item, and enough of its last part, where the answer stands.
+most of the item, all its numbers, and enough of its last part, where the
+answer stands.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrapane.llm.textbytes import Block, KeyTable, blocks, fingerprint, mix, owners, plain_words
+from terrapane.llm.textbytes import DIGIT, Block, KeyTable, blocks, fingerprint, mix, owners, plain_words
 from terrapane.sources.tables import table_path
 
 #: Dimensions of a latent space, and extra ones that sharpen the randomised SVD.
@@ -41,10 +42,17 @@ PASS_BYTES = 1 << 20
 
 def _words(block: Block) -> tuple[np.ndarray, np.ndarray]:
     """Value of every word without case and punctuation, and each text's first word."""
-    plain, start, end, first = plain_words(block)
+    plain, start, end, first = plain_words(block, restore=False)
     return fingerprint(plain.sums(fold=True), start, end), first
 
 
+def _with_digits(block: Block) -> np.ndarray:
+    """Whether each word of :func:`_words` holds a digit."""
+    plain, start, end, _ = plain_words(block, restore=False)
+    digits = np.append(0, np.cumsum(DIGIT[plain.data]))
+    return digits[end] > digits[start]
+
+
 def _bucket(words: np.ndarray) -> np.ndarray:
     return (mix(words) % np.uint64(BUCKETS)).astype(np.int64)
 
@@ -81,6 +89,7 @@ class ItemSpace:
     vectors: np.ndarray
     ids: list
     words: list[list[int]]
+    numbers: list[list[int]]
 
 
 def _item_rows(block: Block, vocabulary: KeyTable, weights: np.ndarray):
@@ -133,8 +142,10 @@ def fit_items(items: DataFrame, weights: np.ndarray) -> ItemSpace:
     vectors = np.zeros((len(block), basis.shape[1]), np.float32)
     np.add.at(vectors, row, basis[word] * value[:, None].astype(np.float32))
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)
+    number = _with_digits(block)
     texts = [words[a:z].tolist() for a, z in zip(first[:-1], first[1:])]
-    return ItemSpace(vocabulary, weights, basis, vectors, table["item_id"].to_pylist(), texts)
+    numbers = [words[a:z][number[a:z]].tolist() for a, z in zip(first[:-1], first[1:])]
+    return ItemSpace(vocabulary, weights, basis, vectors, table["item_id"].to_pylist(), texts, numbers)
 
 
 def common_in_order(item: list[int], words: list[int]) -> int:
@@ -200,6 +211,10 @@ def _matches(space: ItemSpace, words: np.ndarray, first: np.ndarray) -> dict[tup
         # No subsequence is longer than the number of the item's words that occur at all.
         if sum(map(set(near).__contains__, wanted)) / len(wanted) < ITEM_SHARE:
             continue
+        # The same exercise with other numbers is another exercise.
+        numbers = space.numbers[pair[1]]
+        if common_in_order(numbers, near) < len(numbers):
+            continue
         share = common_in_order(wanted, near) / len(wanted)
         answer = wanted[-max(1, len(wanted) // 3):]
         if share >= ITEM_SHARE and common_in_order(answer, near) >= ANSWER_SHARE * len(answer):

@@ -42,10 +42,14 @@ _FOLD[[i for i in range(128) if not chr(i).isalpha()]] = 32
 
 
 def gram_codes(block: Block) -> np.ndarray:
-    """Four-byte n-gram starting at each byte."""
+    """Four-byte n-gram starting at each byte; those at the end of a text are filled up with spaces."""
     b = np.append(_FOLD[block.data], np.full(GRAM - 1, 32, np.uint32))
     n = len(block.data)
-    return b[:n] | b[1:n + 1] << 8 | b[2:n + 2] << 16 | b[3:n + 3] << 24
+    codes = b[:n] | b[1:n + 1] << 8 | b[2:n + 2] << 16 | b[3:n + 3] << 24
+    for own in range(GRAM - 2, 0, -1):
+        bits = 8 * (own + 1)
+        codes[block.end - own] = codes[block.end - own] & np.uint32((1 << bits) - 1) | np.uint32(0x20202020 >> bits << bits)
+    return codes
 
 
 def _rows(codes: np.ndarray) -> list[np.ndarray]:

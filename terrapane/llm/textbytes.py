@@ -107,12 +107,19 @@ for _a, _b in _DISGUISE.items():
     _PLAIN[ord(_a)] = ord(_b)
 #: Letters, and the bytes of characters beyond ASCII.
 LETTER = np.array([chr(i).isalpha() or i >= 128 for i in range(256)])
+DIGIT = np.array([chr(i) in "0123456789" for i in range(256)])
 
 
-def plain_words(block: Block) -> tuple[Block, np.ndarray, np.ndarray, np.ndarray]:
-    """The block without punctuation and with disguised letters restored, and its words."""
-    data = _PLAIN[block.data]
+def plain_words(block: Block, restore: bool = True) -> tuple[Block, np.ndarray, np.ndarray, np.ndarray]:
+    """The block without punctuation, and its words.
+
+    With ``restore``, digits and signs that stand for letters become these,
+    and other digits go; otherwise digits stay as they are.
+    """
+    data = _PLAIN[block.data] if restore else block.data
     keep = LETTER[data] | SPACE[data]
+    if not restore:
+        keep |= DIGIT[data]
     moved = np.append(0, np.cumsum(keep))
     out = Block([])
     out.data, out.start, out.end = data[keep], moved[block.start], moved[block.end]

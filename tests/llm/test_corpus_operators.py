@@ -15,6 +15,7 @@ from terrapane.llm import (boosting, co_training, context_tree, decontamination,
                            quality_rules, repeated_text, similarity_join, toxicity)
 from terrapane.llm.components import connected_components
 from terrapane.llm.folds import fold
+from terrapane.llm.textbytes import Block
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, copies int, row string"
 LOWER_PAIRS = [(i, i + 32) for i in range(65, 91)]
@@ -233,3 +234,23 @@ def test_repeated_text_in_texts_longer_than_a_block(spark):
     size = len(shared.encode())
     assert len(long) > 3 << 18 and got[4].n_removed == 0 and got[3].n_removed == len(rows[2][1].encode())
     assert got[2].n_removed == size and (got[1].n_removed, got[1].n_spans) == (size + got[3].n_removed, 2)
+
+
+def test_languages_do_not_depend_on_neighbouring_texts():
+    stock = [b"in", b"a", b"", None, b"the house", b"der stadt", b"xy z", b"\n", b"of"]
+    alone = {t: sorted(language_id.gram_codes(b := Block([t]))[b.start[0] - 1:b.end[0]].tolist()) for t in stock}
+    r = random.Random(8)
+    for _ in range(50):
+        texts = r.choices(stock, k=6)
+        block = Block(texts)
+        codes = language_id.gram_codes(block)
+        assert [sorted(codes[a - 1:z].tolist()) for a, z in zip(block.start, block.end)] == [alone[t] for t in texts]
+
+
+def test_items_with_other_numbers_are_no_leaks(spark):
+    # Made-up exercises.
+    item = "Tom has {} apples and buys {} more at the market. How many apples does Tom have in the end?"
+    rows = [(1, item.format(26, 89)), (2, item.format(62, 98)), (3, "Well: " + item.format(26, 89).lower()), (4, item.format(26, 98))]
+    found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                                       spark.createDataFrame([(7, item.format(26, 89))], "item_id long, text string"))
+    assert sorted(r.doc_id for r in found.collect()) == [1, 3]
