@@ -13,7 +13,9 @@ Tiles come from the rows that a polygon covers (a scanline fill):
    count as inside, also where they only touch a pixel's centre;
 3. with a buffer, each edge adds the stretch of the row within that distance
    (a capsule around the edge is convex, so it meets a row in one stretch);
-4. stretches are cut at tile borders and merged into masks.
+4. a tile that all 64 pixel rows cross from end to end is whole; the rows of
+   the others become masks.  So the work follows the length of the border and
+   the number of tiles, not the area in pixels.
 
 Positions are rounded to 1e-7 of a pixel (a micrometre), so that an edge
 drawn through pixel centres is not missed by the last bit of a coordinate.
@@ -30,10 +32,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrapane.functions.geometry import WGS84_A, WGS84_E2
+from terrapane.functions.tiles import TILE, TILE_BITS, in_mask, mask_of, tile_key, tile_row
+from terrapane.operators.morphology import merge_intervals
+from terrapane.session import shared_dir
 
-#: Pixels along the side of a tile, as a power of two: a row of a tile fills one long.
-TILE_BITS = 6
-TILE = 1 << TILE_BITS
 #: Digits after the point to which pixel positions are rounded.
 PLACES = 7
 #: Cell size (degrees) of the grid that pairs boxes with areas.
@@ -169,37 +171,42 @@ def area_tiles(areas: DataFrame, extents: DataFrame, buffer_m: float = 0.0, merg
     With ``merged``, all areas count as one and there is no path.
 
     ``mask`` has the 64 rows of a tile, bit ``x mod 64`` set where the pixel's
-    centre is inside; it is NULL where the whole tile is.
+    centre is inside; it is NULL where the whole tile is.  Edges and rows,
+    which several steps read, are kept in the shared folder.
     """
-    stretches = row_stretches(_edges_on_grids(areas, extents, buffer_m), buffer_m).join(
-        extents.select("zone", "x_lo", "x_hi"), "zone")
+    shared_dir(areas.sparkSession)
+    extents = extents.checkpoint()
+    stretches = row_stretches(_edges_on_grids(areas, extents, buffer_m).checkpoint(), buffer_m).join(
+        F.broadcast(extents.select("zone", "x_lo", "x_hi")), "zone")
+    keys = ["zone"] if merged else ["path", "zone"]
     lo = F.greatest(F.ceil("lo"), F.col("x_lo")).cast("int")
     hi = F.least(F.floor("hi"), F.col("x_hi")).cast("int")
-    pieces = (stretches.select(*_ROW, lo.alias("lo"), hi.alias("hi")).where("lo <= hi")
-              .select("*", F.explode(F.sequence(F.shiftright("lo", TILE_BITS), F.shiftright("hi", TILE_BITS))).alias("tx")))
+    spans = merge_intervals(stretches.select(*keys, "y", lo.alias("lo"), hi.alias("hi")).where("lo <= hi"), keys).checkpoint()
+    # The tiles that a row crosses from end to end, and those that it enters.
+    rows = spans.select(*keys, F.shiftright("y", TILE_BITS).alias("ty"), tile_row().alias("row"), "lo", "hi",
+                        F.shiftright(F.col("lo") + (TILE - 1), TILE_BITS).alias("a"),
+                        (F.shiftright(F.col("hi") + 1, TILE_BITS) - 1).alias("b"))
+    entered = F.array_distinct(F.array(F.shiftright("lo", TILE_BITS), F.shiftright("hi", TILE_BITS)))
     first = F.greatest("lo", F.col("tx") * TILE) - F.col("tx") * TILE
     last = F.least("hi", F.col("tx") * TILE + TILE - 1) - F.col("tx") * TILE
     bits = F.call_function("shiftleft", F.call_function("shiftrightunsigned", F.lit(-1).cast("long"), TILE - 1 - last + first), first)
-    tile = ["zone", "tx", "ty"] if merged else ["path", "zone", "tx", "ty"]
-    rows = pieces.withColumn("ty", F.shiftright("y", TILE_BITS)).groupBy(
-        *tile, F.col("y").bitwiseAND(TILE - 1).alias("row")).agg(F.bit_or(bits).alias("bits"))
-    tiles = rows.groupBy(*tile).agg(
-        F.map_from_entries(F.collect_list(F.struct("row", "bits"))).alias("rows"),
-        (F.count_if(F.col("bits") == -1) == TILE).alias("whole"))
-    mask = F.transform(F.sequence(F.lit(0), F.lit(TILE - 1)), lambda r: F.coalesce(F.try_element_at("rows", r), F.lit(0).cast("long")))
-    return tiles.select(*tile, F.when(~F.col("whole"), mask).alias("mask"))
-
-
-def tile_key() -> tuple[Column, Column]:
-    """(tx, ty) of the tile that holds pixel (x, y)."""
-    return F.shiftright("x", TILE_BITS).alias("tx"), F.shiftright("y", TILE_BITS).alias("ty")
-
-
-def in_mask(mask: str = "mask") -> Column:
-    """Whether pixel (x, y) is set in its tile's mask; a NULL mask holds the whole tile."""
-    row = F.get(F.col(mask), F.col("y").bitwiseAND(TILE - 1))
-    bit = F.call_function("shiftright", row, F.col("x").bitwiseAND(TILE - 1)).bitwiseAND(1) == 1
-    return F.col(mask).isNull() | bit
+    parts = (rows.select("*", F.explode(entered).alias("tx")).where("tx < a or tx > b")
+             .select(*keys, "tx", "ty", "row", bits.alias("bits")))
+
+    # Along a row of tiles, count the pixel rows that cross each tile: all 64 make it whole.
+    crossing = rows.where("a <= b").select(*keys, "ty", "row", "a", "b")
+    ends = crossing.select(*keys, "ty", F.inline(F.array(F.struct(F.col("a").alias("from"), F.lit(1).alias("step")),
+                                                         F.struct((F.col("b") + 1).alias("from"), F.lit(-1).alias("step")))))
+    along = Window.partitionBy(*keys, "ty").orderBy("from")
+    runs = (ends.groupBy(*keys, "ty", "from").agg(F.sum("step").alias("step"))
+            .select(*keys, "ty", "from", (F.lead("from").over(along) - 1).alias("to"), F.sum("step").over(along).alias("rows")))
+    whole = runs.where(F.col("rows") == TILE).select(*keys, F.explode(F.sequence("from", "to")).alias("tx"), "ty")
+    mixed = runs.where((F.col("rows") > 0) & (F.col("rows") < TILE)).join(crossing, [*keys, "ty"]).where("a <= to and b >= from")
+    crossed = mixed.select(*keys, F.explode(F.sequence(F.greatest("a", "from"), F.least("b", "to"))).alias("tx"), "ty", "row",
+                           F.lit(-1).cast("long").alias("bits"))
+    border = (parts.unionByName(crossed).groupBy(*keys, "tx", "ty", "row").agg(F.bit_or("bits").alias("bits"))
+              .groupBy(*keys, "tx", "ty").agg(mask_of(F.collect_list(F.struct("row", "bits"))).alias("mask")))
+    return border.unionByName(whole.withColumn("mask", F.lit(None).cast("array<long>")))
 
 
 def pixels_in_areas(px: DataFrame, areas: DataFrame, grids: DataFrame, buffer_m: float = 0.0) -> DataFrame:

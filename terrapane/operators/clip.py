@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrapane.operators.areas import area_tiles, in_mask, pixel_extents, tile_key
+from terrapane.functions.tiles import in_mask, tile_key
+from terrapane.operators.areas import area_tiles, pixel_extents
 from terrapane.operators.masking import blank_where
 from terrapane.sources.tables import SCENE_BANDS
 

@@ -199,3 +199,14 @@ def test_cloud_probability_keeps_one_row_per_pixel(spark):
     joined = px.join(MK.cloud_cells(cloud).drop("clouds"), MK.PIXEL)
     got = sorted((r["scene_id"], r["probability"]) for r in joined.collect())
     assert got == [("b", 10), ("c", 40)]
+
+
+@pytest.mark.parametrize("radius", [1, 8, 70])
+def test_discs_reach_across_tiles(spark, radius):
+    import numpy as np
+    r = np.random.default_rng(radius)
+    cells = {(int(x), int(y)): bool(v) for x, y, v in zip(r.integers(-90, 150, 900), r.integers(-70, 140, 900), r.random(900) < 0.03)}
+    df = spark.createDataFrame([("s", x, y, v) for (x, y), v in cells.items()], "scene_id string, x int, y int, v boolean")
+    near = lambda p, wanted: any((p[0] - x) ** 2 + (p[1] - y) ** 2 <= radius ** 2 for (x, y), v in cells.items() if v == wanted)
+    assert {(c.x, c.y) for c in MO.dilate(df, "v", radius).collect()} == {p for p in cells if near(p, True)}
+    assert {(c.x, c.y) for c in MO.erode(df, "v", radius).collect()} == {p for p, v in cells.items() if v and not near(p, False)}
