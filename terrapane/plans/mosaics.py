@@ -96,7 +96,7 @@ def interpolate_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Linear gap filling along time, written as one stack per zone, tile and band."""
     filled = T.interpolate_gaps(_tiles(spark, root))
     out = output_dir(spark, root, "interpolated_stacks")
-    schema = write_layers(filled, out, ("zone", "tile_id", "band"), sort_cols=("period", "y", "x"))
+    schema = write_layers(filled, out, ("zone", "tile_id", "band"), sort_cols=("period",))
     return read_layers(spark, out, schema).select("zone", "tile_id", "band", "period", "x", "y",
                                           "value", "observed")
 

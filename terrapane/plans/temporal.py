@@ -181,11 +181,11 @@ def temporal_layer_paths(spark: SparkSession, root: str) -> DataFrame:
 def write_temporal_features(features: DataFrame, out: str):
     """File the statistics in long form, partitioned by zone, band, statistic and quarter.
 
-    Windows are clustered by zone, band, quarter and a band of raster rows before
+    Windows are clustered by zone, band, quarter and a block of the raster before
     they are unpivoted, so the shuffle carries one row per window and each
-    folder is written by a few tasks, each holding whole raster rows.
+    folder is written by a few tasks.
     """
-    return write_layers(features, out, ("zone", "band", "feature", "period"), sort_cols=("param", "y", "x"),
+    return write_layers(features, out, ("zone", "band", "feature", "period"), sort_cols=("param",),
                         cluster_cols=("zone", "band", "period"), unpivot=T.features_long)
 
 

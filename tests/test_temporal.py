@@ -144,3 +144,24 @@ def test_equal_values_have_no_shape_despite_rounding(spark, value):
     names = ["kurtosis", "skewness", "autocorr_lag_1", "large_standard_deviation", "variance"]
     row = spark.range(1).select(*[stats[n].alias(n) for n in names]).first()
     assert tuple(row) == (None, None, None, 0, 0.0)
+
+
+def test_a_box_needs_few_row_groups_of_a_filed_layer(spark):
+    import glob
+    import tempfile
+
+    import pyarrow.parquet as pq
+
+    from terrapane.sources.sinks import write_layers
+    px = spark.range(512 * 512).selectExpr("'z' as zone", "cast(id % 512 as int) as x", "cast(id div 512 as int) - 100 as y", "rand(3) as value")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    limit = spark.sparkContext._jsc.hadoopConfiguration()
+    limit.set("parquet.block.size", str(1 << 17))
+    try:
+        write_layers(px, out, ("zone",))
+    finally:
+        limit.unset("parquet.block.size")
+    groups = [{g.column(i).path_in_schema: g.column(i).statistics for i in range(g.num_columns)}
+              for f in glob.glob(f"{out}/zone=z/*.parquet") for m in [pq.ParquetFile(f).metadata] for g in map(m.row_group, range(m.num_row_groups))]
+    hit = [g for g in groups if g["x"].min < 130 and g["x"].max >= 70 and g["y"].min < 30 and g["y"].max >= -30]
+    assert len(groups) >= 16 and len(hit) <= len(groups) / 4
