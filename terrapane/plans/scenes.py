@@ -59,9 +59,13 @@ def select_scenes(spark: SparkSession, root: str) -> DataFrame:
 
 def join_cloud_probability(spark: SparkSession, root: str) -> DataFrame:
     """Distinct scene pixels with their (largest) cloud probability; unmatched drop out."""
-    px = MK.distinct_pixels(_t(spark, root, "scene_px"))
-    prob = MK.cloud_cells(_t(spark, root, "cloud_px")).drop("clouds")
-    return px.join(prob, MK.PIXEL).select(*MK.PIXEL, *SCENE_BANDS, "SCL", "probability")
+    return pixels_with_probability(_t(spark, root, "scene_px"), _t(spark, root, "cloud_px"))
+
+
+def pixels_with_probability(scene_px: DataFrame, cloud_px: DataFrame) -> DataFrame:
+    """Scene and cloud pixels joined; no shuffle if both were filed with :func:`~terrapane.sources.sinks.file_pixels`."""
+    prob = MK.cloud_cells(cloud_px).drop("clouds")
+    return MK.distinct_pixels(scene_px).join(prob, MK.PIXEL).select(*MK.PIXEL, *SCENE_BANDS, "SCL", "probability")
 
 
 def cloud_flag(spark: SparkSession, root: str) -> DataFrame:

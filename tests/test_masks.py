@@ -210,3 +210,22 @@ def test_discs_reach_across_tiles(spark, radius):
     near = lambda p, wanted: any((p[0] - x) ** 2 + (p[1] - y) ** 2 <= radius ** 2 for (x, y), v in cells.items() if v == wanted)
     assert {(c.x, c.y) for c in MO.dilate(df, "v", radius).collect()} == {p for p in cells if near(p, True)}
     assert {(c.x, c.y) for c in MO.erode(df, "v", radius).collect()} == {p for p, v in cells.items() if v and not near(p, False)}
+
+
+def test_filed_pixel_tables_are_joined_without_a_shuffle(spark, sf, con):
+    import tempfile
+
+    from terrapane.sources.sinks import file_pixels
+    from terrapane.sources.tables import read_table
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        filed = [file_pixels(read_table(spark, sf, t), f"filed_{t}", f"{folder}/{t}", 6) for t in ("scene_px", "cloud_px")]
+        joined = scenes.pixels_with_probability(*filed)
+        assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+        assert_same(joined, con, scenes.JOIN_CLOUD_PROBABILITY_SQL)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        for t in ("scene_px", "cloud_px"):
+            spark.sql(f"DROP TABLE IF EXISTS filed_{t}")
