@@ -103,16 +103,21 @@ def _unlabelled(columns: DataFrame, labels: DataFrame) -> DataFrame:
             .dropDuplicates(["key"]).checkpoint())
 
 
-def _surest(pool: DataFrame, score: Callable[[pa.RecordBatch], np.ndarray], taught: list[int], count: int) -> list[Row]:
-    """The ``count`` documents of the pool with the highest scores from SURE on, without those already taught."""
+def _surest(pool: DataFrame, score: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]], taught: list[int],
+            count: int) -> list[Row]:
+    """The ``count`` surest documents of the pool, without those already taught.
+
+    ``score`` gives the calibrated chance, which must reach SURE, and the raw
+    score that ranks the documents, since a calibration curve has steps.
+    """
     known = np.array(taught, np.int64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sure = score(batch)
+            chance, sure = score(batch)
             fresh = ~np.isin(batch.column(batch.schema.get_field_index("key")).to_numpy(), known)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sure, pa.float64())],
-                                             names=[*batch.schema.names, "sure"]).filter(pa.array(fresh & (sure >= SURE)))
+                                             names=[*batch.schema.names, "sure"]).filter(pa.array(fresh & (chance >= SURE)))
 
     return (pool.mapInArrow(run, f"key long, {_PAGE}, sure double")
             .orderBy(F.desc("sure"), "key").limit(count).collect())
@@ -165,9 +170,9 @@ def fit_co_training(docs: DataFrame, labels: DataFrame) -> QualityModel:
         for k, other in ((0, 1), (1, 0)):
             trees, curve = models[k]
             for label, share in ((1.0, good), (0.0, 1 - good)):
-                def score(batch: pa.RecordBatch, k=k, trees=trees, curve=curve, label=label) -> np.ndarray:
-                    p = curve(trees.raw(features(k, batch)))
-                    return p if label else 1 - p
+                def score(batch: pa.RecordBatch, k=k, trees=trees, curve=curve, label=label) -> tuple[np.ndarray, np.ndarray]:
+                    raw = trees.raw(features(k, batch))
+                    return (curve(raw), raw) if label else (1 - curve(raw), -raw)
 
                 rows = _surest(pool, score, list(taught[other]), max(1, round(size * share)))
                 own = (np.array([r.x for r in rows], float).reshape(len(rows), len(FEATURES)) if other == 0 else

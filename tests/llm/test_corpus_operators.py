@@ -254,3 +254,14 @@ def test_items_with_other_numbers_are_no_leaks(spark):
     found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
                                        spark.createDataFrame([(7, item.format(26, 89))], "item_id long, text string"))
     assert sorted(r.doc_id for r in found.collect()) == [1, 3]
+
+
+def test_stages_keep_documents_without_an_id_and_one_row_of_each_id(spark, odd):
+    rows = [(None, prose(1, 60)), (None, prose(2, 60)), (3, prose(3, 60)), (3, prose(3, 60)), (4, prose(3, 60)), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"source": F.lit("s"), "n_chars": F.lit(1)})
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, odd)
+    assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 0, 3, 5]
+    mixed = corpus_pipeline.mix_sources(spark, kept, odd).collect()
+    assert sorted((r.doc_id or 0) for r in mixed) == [0, 0, 3, 5] and {r.copy for r in mixed} == {1}
+    for name, stage in corpus_pipeline.STAGES[1:3] + corpus_pipeline.STAGES[4:]:
+        assert stage(spark, docs.limit(0), odd).count() == 0, name
