@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrapane.llm.co_training import fit_co_training, keep_good_documents, quality_labels
@@ -34,9 +34,14 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate class: the one with the smallest id."""
+    """Keep one document of each near-duplicate class: the one with the smallest id.
+
+    Of several rows with one id, one stays; rows without an id all stay.
+    """
     others = near_duplicate_classes(docs).where("component_id != doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    number = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
+    return kept.withColumn("row_of_id", number).where("doc_id is null or row_of_id = 1").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,11 +53,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their shares of the mix.
 
-    Adds the column ``copy``, 1 for the first; input columns named copy or copies are left out.
+    Adds the column ``copy``, 1 for the first; input columns named copy or copies are left out.  Rows without an
+    id get the same number of copies.
     """
     docs = docs.drop("copy", "copies")
-    copies = mix_documents(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    return (docs.join(copies, "doc_id")
+    copies = mix_documents(docs).where("copies > 0").groupBy(F.col("doc_id").alias("drawn_id")).agg(F.max("copies").alias("copies"))
+    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("drawn_id")))
             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
             .select(*docs.columns, "copy"))
 
