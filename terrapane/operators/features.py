@@ -180,9 +180,8 @@ def file_layers(routed: DataFrame, source_root: str, target_root: str) -> DataFr
     ``routed`` comes from :func:`route_layers`; sources are ``path`` read
     relative to ``source_root`` when not absolute, targets are written below
     ``target_root``.  Each task copies the files of its rows through the
-    Arrow file-system layer, so no file passes through the driver.  A target
-    that already holds the same number of bytes is left alone, which makes a
-    rerun idempotent; a missing source is reported, not raised.
+    Arrow file-system layer, so no file passes through the driver.  A rerun
+    copies every file again; a missing source is reported, not raised.
     """
     import pandas as pd
     from pyarrow import fs as pafs

@@ -78,8 +78,8 @@ def file_feature_layers(spark: SparkSession, root: str) -> DataFrame:
     """Routing of each listed file: filed target path or an error reason.
 
     The accepted files are copied to their targets below the job's output
-    folder (a rerun skips files already filed), and the copy report is
-    written beside it; the routing itself is returned.
+    folder, and the copy report is written beside it; the routing itself is
+    returned.
     """
     routed = FE.route_layers(_listing(spark, root))
     (FE.file_layers(routed, root, output_dir(spark, root, "filed_layers"))
