@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terrapane.operators import cloudestimate as CE
 from terrapane.operators import cloudmask as CM
 from terrapane.operators import composite as C
 from terrapane.operators import masking as MK
@@ -73,6 +74,11 @@ def cloud_flag(spark: SparkSession, root: str) -> DataFrame:
     return MK.cloud_cells(_t(spark, root, "cloud_px"))
 
 
+def estimate_clouds(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated cloudiness of every scene pixel, learned from other scenes with cloud probability."""
+    return CE.estimate_clouds(_t(spark, root, "scene_px"), _t(spark, root, "cloud_px"))
+
+
 def dark_pixels(spark: SparkSession, root: str) -> DataFrame:
     """Dark, non-water pixels (B8 < 2000 and SCL != 6), NULL on a NULL band."""
     px = MK.distinct_pixels(_t(spark, root, "scene_px"))
