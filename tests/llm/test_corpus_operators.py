@@ -75,21 +75,25 @@ def test_repeated_rows_count_as_one_document_for_shared_lines(spark):
     assert sorted((r.doc_id, r.text) for r in out) == [(1, two), (1, two), (2, two), (3, three)]
 
 
-def test_similarity_join_matches_all_pairs(docs, texts):
+@pytest.mark.parametrize("group_docs", [1024, 4])
+def test_similarity_join_matches_all_pairs(docs, texts, monkeypatch, group_docs):
+    monkeypatch.setattr(similarity_join, "GROUP_DOCS", group_docs)
+    monkeypatch.setattr(similarity_join, "QUERY_DOCS", 2 * group_docs)
     sets = {}
     for i, t in texts.items():
         w = WORD.findall((t or "").translate(LOWER))
         sets[i] = {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
+    linked = {a: {b for b in sets if a != b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) > 0} for a in sets}
     label = {i: i for i in sets}
     changed = True
     while changed:
         changed = False
         for a in sets:
-            for b in sets:
-                if label[b] < label[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) > 0:
+            for b in linked[a]:
+                if label[b] < label[a]:
                     label[a], changed = label[b], True
     for r in similarity_join.near_duplicate_classes(docs).collect():
-        assert (r.n_shingles, r.component_id) == (len(sets[r.doc_id]), label[r.doc_id])
+        assert (r.n_shingles, r.component_id, r.n_links) == (len(sets[r.doc_id]), label[r.doc_id], len(linked[r.doc_id]))
 
 
 def test_repeated_text_matches_all_strings(docs, texts):
@@ -256,6 +260,25 @@ def test_items_with_other_numbers_are_no_leaks(spark):
     assert sorted(r.doc_id for r in found.collect()) == [1, 3]
 
 
+def test_reworded_items_are_found(spark):
+    """Invented items with a tenth to a fifth of the words replaced, left out or added."""
+    r = random.Random(4)
+    items = [(i, prose(5000 + i, 20 + i % 30)) for i in range(200)]
+    rows = []
+    for i, text in items:
+        words = []
+        for k, word in enumerate(text.split(" ")):
+            change = r.random() * 6
+            words += [] if change < 0.3 else [f"other{k}"] if change < 0.7 else [word, "indeed"] if change < 1 else [word]
+        rows.append((i, f"{prose(7000 + i, 60)} {' '.join(words)} {prose(8000 + i, 60)}"))
+    rows += [(1000 + i, prose(9000 + i, 150)) for i in range(100)]
+    found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                                       spark.createDataFrame(items, "item_id long, text string")).collect()
+    right = {x.doc_id for x in found if x.doc_id == x.item_id}
+    print("reworded items found:", len(right), "others:", len(found) - len(right))
+    assert len(right) >= 180 and len(found) == len(right)
+
+
 def test_stages_keep_documents_without_an_id_and_one_row_of_each_id(spark, odd):
     rows = [(None, prose(1, 60)), (None, prose(2, 60)), (3, prose(3, 60)), (3, prose(3, 60)), (4, prose(3, 60)), (5, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"source": F.lit("s"), "n_chars": F.lit(1)})
