@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrapane.llm.co_training import fit_co_training, keep_good_documents, quality_labels
@@ -40,8 +40,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     others = near_duplicate_classes(docs).where("component_id != doc_id").select("doc_id")
     kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
-    number = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    return kept.withColumn("row_of_id", number).where("doc_id is null or row_of_id = 1").select(docs.columns)
+    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).union(kept.where("doc_id is null"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
