@@ -13,10 +13,15 @@ from pyspark.sql import functions as F
 from terrapane.functions.columns import col
 
 
+def utc_date(ts: str | Column) -> Column:
+    """Date of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col(ts)) / 86400).cast("int"))
+
+
 def period_of(ts: str | Column) -> Column:
-    """Quarter index of a timestamp or date (evaluated in the session time zone)."""
-    ts = col(ts)
-    return (F.year(ts) * 4 + F.quarter(ts) - 1).cast("int")
+    """Quarter index of a timestamp, in UTC."""
+    day = utc_date(ts)
+    return (F.year(day) * 4 + F.quarter(day) - 1).cast("int")
 
 
 def period_from_parts(year: str | Column, quarter: str | Column) -> Column:
