@@ -288,3 +288,10 @@ def test_stages_keep_documents_without_an_id_and_one_row_of_each_id(spark, odd):
     assert sorted((r.doc_id or 0) for r in mixed) == [0, 0, 3, 5] and {r.copy for r in mixed} == {1}
     for name, stage in corpus_pipeline.STAGES[1:3] + corpus_pipeline.STAGES[4:]:
         assert stage(spark, docs.limit(0), odd).count() == 0, name
+
+
+def test_similarity_join_shuffles_only_texts_that_may_have_a_partner(spark):
+    from terrapane.llm.similarity_join import _possible
+    texts = spark.createDataFrame([(i, f"text {i}") for i in range(-20, 200)], "doc_id long, text string")
+    open_ids = texts.where("doc_id % 10 = 0").select("doc_id")
+    assert sorted(r.doc_id for r in _possible(texts, open_ids).collect()) == list(range(-20, 200, 10))
