@@ -229,3 +229,30 @@ def test_filed_pixel_tables_are_joined_without_a_shuffle(spark, sf, con):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
         for t in ("scene_px", "cloud_px"):
             spark.sql(f"DROP TABLE IF EXISTS filed_{t}")
+
+
+def broadcast_rows(node) -> list[int]:
+    """Rows of every broadcast table below a plan's node, as counted while it ran."""
+    kind = node.getClass().getSimpleName()
+    if kind == "BroadcastExchangeExec":
+        return [node.metrics().apply("numOutputRows").value()]
+    inner = {"AdaptiveSparkPlanExec": "executedPlan", "BroadcastQueryStageExec": "plan", "ShuffleQueryStageExec": "plan"}
+    below = [getattr(node, inner[kind])()] if kind in inner else [node.children().apply(i) for i in range(node.children().size())]
+    return [rows for child in below for rows in broadcast_rows(child)]
+
+
+def test_cells_of_a_large_mask_are_not_broadcast(spark):
+    from terrapane.operators import cloudmask as CM
+    # A made-up scene under one closed cloud: its packed mask is small, its cells are many.
+    px = spark.range(640 * 640).selectExpr("'s' as scene_id", "cast(id % 640 as int) as x", "cast(id div 640 as int) as y",
+                                           "1000 as B8", "4 as SCL", "90 as probability")
+    sc = spark.createDataFrame([("s", 113.0)], "scene_id string, solar_azimuth double")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1m")
+    try:
+        mask = CM.cloud_shadow_mask(px.drop("probability"), px.drop("B8", "SCL"), sc)
+        assert mask.toArrow()["cloudmask"].to_numpy().all()
+        assert max(broadcast_rows(mask._jdf.queryExecution().executedPlan()), default=0) < 10_000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        spark.catalog.clearCache()
