@@ -151,10 +151,8 @@ def upsert_composites(batch: DataFrame, batch_id: int, arrived: str, table: str,
     touched = rows.select("zone", "period").distinct()
     scenes = spark.read.parquet(arrived).join(touched, ["zone", "period"], "left_semi")
     quality = S.quality_scenes(scenes.withColumn("product", F.lit(S.PRODUCT)))
-    comp = C.clear_sky_composite(scene_px.join(quality.select("scene_id"), "scene_id", "left_semi"),
-                                 cloud_px.join(quality.select("scene_id"), "scene_id", "left_semi"),
-                                 quality)
-    comp = comp.checkpoint()
+    # The composite itself keeps only the pixels of these scenes; the cloud rows have to be narrowed here.
+    comp = C.clear_sky_composite(scene_px, cloud_px.join(quality.select("scene_id"), "scene_id", "left_semi"), quality)
     write_layers(comp, table, ("zone", "period"), dynamic=True)
 
 
