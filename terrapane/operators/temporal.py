@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from terrapane.functions.columns import nan_to_null
 from terrapane.functions.periods import day_label, period_first_day, period_last_day
 from terrapane.functions.series import TEMPORAL_FEATURES, column_name, feature_columns, window_statistics
+from terrapane.sources.tables import task_count
 
 #: Bands that the temporal feature job describes.
 TEMPORAL_BANDS = ("B8", "B11", "B12")
@@ -145,7 +146,7 @@ def interpolate_gaps(tile_px: DataFrame) -> DataFrame:
     keys = ["zone", "tile_id", "band", "x", "y"]
     rows = (tile_px.select("zone", "tile_id", "band", "period", "x", "y",
                            nan_to_null("value").alias("value"))
-            .repartition(*keys)
+            .repartition(task_count(tile_px), *keys)
             .groupBy(*keys[:3], "period", *keys[3:])
             .agg(F.max("value").alias("value")))
     bounds = (tile_px.groupBy("zone", "tile_id", "band")
