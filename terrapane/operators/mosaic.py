@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrapane.functions.columns import nan_to_null, truncate_to_short
+from terrapane.sources.tables import TASK_ROWS, task_count
 
 CELL = ["zone", "band", "period", "x", "y"]
 LAYER = ["zone", "band", "period"]
@@ -131,17 +132,20 @@ def align_extent(tile_px: DataFrame) -> DataFrame:
     with the tile rows, and one aggregate gives both the merged value and
     whether any tile covered the cell; no join of grid against tiles.  Grid
     rows are produced one raster row at a time after a repartition, so no
-    single task generates a whole layer.
+    single task generates a whole layer.  Tile rows are dealt out by raster row
+    as well, into as many partitions as the rows of the tiles or the grid need.
     """
     rows = clean_values(tile_px).select(*CELL, "value", F.lit(1).alias("n"))
     extent = (tile_px.groupBy("zone").agg(
         F.min("x").alias("x0"), F.max("x").alias("x1"),
         F.min("y").alias("y0"), F.max("y").alias("y1")))
     layers = tile_px.select(*LAYER).distinct().join(extent, "zone")
+    cells = layers.agg(F.sum((F.col("x1") - F.col("x0") + 1).cast("long") * (F.col("y1") - F.col("y0") + 1))).first()[0]
+    tasks = max(task_count(tile_px), -(-(cells or 0) // TASK_ROWS))
     lines = (layers.select(*LAYER, "x0", "x1", F.explode(F.sequence("y0", "y1")).alias("y"))
-             .repartition(*LAYER, "y"))
+             .repartition(tasks, *LAYER, "y"))
     grid = lines.select(*LAYER, F.explode(F.sequence("x0", "x1")).alias("x"), "y",
                         F.lit(None).cast("double").alias("value"), F.lit(0).alias("n"))
-    both = rows.unionByName(grid.select(*CELL, "value", "n"))
+    both = rows.repartition(tasks, *LAYER, "y").unionByName(grid.select(*CELL, "value", "n"))
     return (both.groupBy(*CELL)
             .agg(F.max("value").alias("value"), (F.sum("n") == 0).alias("padded")))

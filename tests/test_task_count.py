@@ -15,6 +15,7 @@ def tiles(operator):
 JOBS = {
     "interpolate_gaps": tiles(temporal.interpolate_gaps),
     "shadow_flag": scenes.shadow_flag,
+    "align_extent": tiles(mosaic.align_extent),
 }
 
 
