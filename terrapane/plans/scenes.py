@@ -65,7 +65,7 @@ def select_scenes(spark: SparkSession, root: str) -> DataFrame:
 
 def join_cloud_probability(spark: SparkSession, root: str) -> DataFrame:
     """Distinct scene pixels with their (largest) cloud probability; unmatched drop out."""
-    return pixels_with_probability(_t(spark, root, "scene_px"), _t(spark, root, "cloud_px"))
+    return pixels_with_probability(*_by_pixel(spark, root, "scene_px", "cloud_px"))
 
 
 def pixels_with_probability(scene_px: DataFrame, cloud_px: DataFrame) -> DataFrame:
