@@ -110,9 +110,8 @@ def mask_water_index(spark: SparkSession, root: str) -> DataFrame:
 
 def apply_mask(spark: SparkSession, root: str) -> DataFrame:
     """Reflectance bands only, blanked under the cloud flag."""
-    px = MK.distinct_pixels(_t(spark, root, "scene_px"))
-    clouds = MK.cloud_cells(_t(spark, root, "cloud_px"))
-    return MK.apply_cloud_mask(px, clouds)
+    px, cloud = _by_pixel(spark, root, "scene_px", "cloud_px")
+    return MK.apply_cloud_mask(MK.distinct_pixels(px), MK.cloud_cells(cloud))
 
 
 def resample(spark: SparkSession, root: str) -> DataFrame:
