@@ -86,7 +86,7 @@ def estimate_clouds(spark: SparkSession, root: str) -> DataFrame:
 
 def dark_pixels(spark: SparkSession, root: str) -> DataFrame:
     """Dark, non-water pixels (B8 < 2000 and SCL != 6), NULL on a NULL band."""
-    px = MK.distinct_pixels(_t(spark, root, "scene_px"))
+    px = MK.distinct_pixels(*_by_pixel(spark, root, "scene_px"))
     return px.select(*MK.PIXEL, MK.dark_flag().alias("dark"))
 
 
