@@ -76,7 +76,7 @@ def pixels_with_probability(scene_px: DataFrame, cloud_px: DataFrame) -> DataFra
 
 def cloud_flag(spark: SparkSession, root: str) -> DataFrame:
     """Cloud flag per cloud-probability cell: probability above 30."""
-    return MK.cloud_cells(_t(spark, root, "cloud_px"))
+    return MK.cloud_cells(*_by_pixel(spark, root, "cloud_px"))
 
 
 def estimate_clouds(spark: SparkSession, root: str) -> DataFrame:
