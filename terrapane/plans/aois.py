@@ -12,7 +12,7 @@ from terrapane.operators.clip import clip_to_areas
 from terrapane.operators.composite import with_cloud_status
 from terrapane.session import output_dir
 from terrapane.sources import geojson as G
-from terrapane.sources.tables import read_table
+from terrapane.sources.tables import read_table, task_count
 
 #: Largest box area (m^2) of one export strip.
 STRIP_AREA_LIMIT = 2.5e10
@@ -123,8 +123,9 @@ def vegetation_by_area(scene_px: DataFrame, cloud_px: DataFrame, scenes: DataFra
     times = scenes.groupBy("scene_id").agg(F.min("zone").alias("zone"), F.min("acquired").alias("acquired"))
     red, infrared = F.col("B4").cast("double"), F.col("B8").cast("double")
     px = scene_px.where(red.isNotNull() & infrared.isNotNull() & (red + infrared != 0)).join(times, "scene_id")
-    inside = pixels_in_areas(px, areas, grids).repartition("scene_id", "x", "y").distinct()
-    clear = with_cloud_status(inside, cloud_px).where("clear")
+    tasks = task_count(scene_px, cloud_px)
+    inside = pixels_in_areas(px, areas, grids).repartition(tasks, "scene_id", "x", "y").distinct()
+    clear = with_cloud_status(inside, cloud_px.repartition(tasks, "scene_id", "x", "y")).where("clear")
     ndvi = (infrared - red) / (infrared + red)
     by_pixel = clear.groupBy("path", period_of("acquired").alias("period"), "zone", "x", "y").agg(
         F.count("*").alias("n"), F.sum(ndvi).alias("total"))
