@@ -1,5 +1,7 @@
 """Pixel flags, masks, morphology and shadow projection."""
 
+import re
+
 import pytest
 
 from oracle import assert_same
@@ -256,3 +258,19 @@ def test_cells_of_a_large_mask_are_not_broadcast(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
         spark.catalog.clearCache()
+
+
+@pytest.mark.parametrize("job", ["cloud_shadow_mask"])
+def test_pixels_are_merged_however_small_their_files(spark, job):
+    from terrapane.operators import cloudmask as CM
+    # Tables that Spark takes for small: it would broadcast their pixels if it chose the joins.
+    px = spark.range(64).selectExpr("'s' as scene_id", "cast(id % 8 as int) as x", "cast(id div 8 as int) as y",
+                                    *[f"1000 as {b}" for b in ("B2", "B3", "B4", "B8", "B11", "B12")], "4 as SCL")
+    cloud = px.selectExpr("scene_id", "x", "y", "if(x < 6, 90, 0) as probability")
+    angles = spark.range(1).selectExpr("'s' as scene_id", "113.0D as solar_azimuth")
+    try:
+        masked = getattr(CM, job)(px, cloud, angles)
+        assert len(masked.collect()) == 64
+        assert not re.search(r"BroadcastHashJoin \[[^\]]+,", masked._jdf.queryExecution().executedPlan().toString())
+    finally:
+        spark.catalog.clearCache()
