@@ -260,7 +260,7 @@ def test_cells_of_a_large_mask_are_not_broadcast(spark):
         spark.catalog.clearCache()
 
 
-@pytest.mark.parametrize("job", ["cloud_shadow_mask"])
+@pytest.mark.parametrize("job", ["cloud_shadow_mask", "mask_scene"])
 def test_pixels_are_merged_however_small_their_files(spark, job):
     from terrapane.operators import cloudmask as CM
     # Tables that Spark takes for small: it would broadcast their pixels if it chose the joins.
