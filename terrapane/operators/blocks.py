@@ -237,15 +237,13 @@ def _gabor(b: Block, scales: Sequence[int], iy, ix) -> dict[int, dict[str, np.nd
     valid = b.present.astype(float)
     out: dict[int, dict[str, np.ndarray]] = {s: {} for s in scales}
     filt = {s: [] for s in scales}
+    count = {s: np.maximum(_window_sum(valid, s // 2), 1) for s in scales}
     for ker in gabor_bank():
         kspec = np.fft.rfft2(ker[::-1, ::-1], s=(size, size))
         full = np.fft.irfft2(spec * kspec, s=(size, size))
         resp = np.abs(full[h:h + b.n, h:h + b.n])
         for s in scales:
-            r = s // 2
-            num = _window_sum(resp * valid, r)
-            den = _window_sum(valid, r)
-            filt[s].append((num / np.maximum(den, 1))[iy, ix])
+            filt[s].append((_window_sum(resp * valid, s // 2) / count[s])[iy, ix])
     for s in scales:
         stack = np.stack(filt[s], axis=-1)
         m = _moments(stack)
@@ -254,8 +252,10 @@ def _gabor(b: Block, scales: Sequence[int], iy, ix) -> dict[int, dict[str, np.nd
     return out
 
 
-def _ring_matrix(s: int) -> np.ndarray:
-    """Averaging weights from a half spectrum (s // 2 + 1 rows, s columns) onto rings 1..s//2.
+def _ring_matrix(s: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places (row, column) in a half spectrum that lie on rings 1..s//2, and their averaging weights by ring.
+
+    The first place is the constant part, which is on no ring and weighs nothing.
 
     The power spectrum of a real window is symmetric, so the half spectrum
     holds every value: rows other than the first stand for two cells of the
@@ -268,27 +268,30 @@ def _ring_matrix(s: int) -> np.ndarray:
     weight = np.where(fu[:, None] == 0, 1.0, 2.0).repeat(s, 1).ravel()
     rings = np.arange(1, s // 2 + 1)
     m = (rad[:, None] == rings[None, :]) * weight[:, None]
-    return m / m.sum(0, keepdims=True)
+    used = np.append(0, np.flatnonzero(m.any(1)))
+    return used // s, used % s, (m[used] / m.sum(0)).T.copy()
 
 
+#: Window rows at a time, which bounds the memory.
+STRIP = 64
 #: Windows along a row between two transforms computed afresh, which keeps rounding errors from adding up.
 RESTART = 32
 
 
-def _sliding_spectra(cells: np.ndarray, s: int, width: int):
-    """Half spectra of the ``s`` x ``s`` windows of ``cells``, one column of windows at a time.
+def _sliding_spectra(cells: np.ndarray, s: int, width: int, u: np.ndarray, v: np.ndarray):
+    """Half spectra of the ``s`` x ``s`` windows of ``cells`` at rows ``u`` and columns ``v``, one column of windows at a time.
 
-    Yields arrays (window rows, s // 2 + 1, s) for ``width`` columns: moving
-    a window by one column swaps one column's transform and turns the phases.
+    Yields arrays (places, window rows) for ``width`` columns: moving a
+    window by one column swaps one column's transform and turns the phases.
     """
     rows = sliding_window_view(cells, s, axis=0)
-    columns = np.fft.rfft(rows, axis=-1)
-    turn = np.exp(2j * np.pi * np.arange(s) / s)
+    columns = np.ascontiguousarray(np.fft.rfft(rows, axis=-1).transpose(1, 2, 0))
+    turn = np.exp(2j * np.pi * v / s)[:, None].repeat(len(rows), 1)
     for x in range(width):
         if x % RESTART == 0:
-            spectrum = np.fft.fft(columns[:, x:x + s].transpose(0, 2, 1), axis=-1)
+            spectrum = np.fft.fft(columns[x:x + s], axis=0)[v, u]
         else:
-            spectrum += (columns[:, x + s - 1] - columns[:, x - 1])[:, :, None]
+            spectrum += np.take(columns[x + s - 1] - columns[x - 1], u, 0)
             spectrum *= turn
         yield spectrum
 
@@ -301,32 +304,35 @@ def _fourier(b: Block, scales: Sequence[int], iy, ix) -> dict[int, dict[str, np.
     cells = np.where(b.known, b.g - b.g[b.known].mean(), 0.0)
     order = np.lexsort((iy, ix))
     for s in scales:
-        r, ring = s // 2, _ring_matrix(s)
-        # A strip of 64 window rows at a time bounds the memory.
-        for y0 in range(int(iy.min()), int(iy.max()) + 1, 64):
-            x0, x1, y1 = int(ix.min()), int(ix.max()) + 1, min(y0 + 64, int(iy.max()) + 1)
+        r, (u, v, ring) = s // 2, _ring_matrix(s)
+        for y0 in range(int(iy.min()), int(iy.max()) + 1, STRIP):
+            x0, x1, y1 = int(ix.min()), int(ix.max()) + 1, min(y0 + STRIP, int(iy.max()) + 1)
             part = np.s_[y0 - r:y1 + r, x0 - r:x1 + r]
             known = b.known[part]
             gaps = not known.all()
-            spectra = _sliding_spectra(cells[part], s, x1 - x0)
-            masks = _sliding_spectra(known.astype(float), s, x1 - x0) if gaps else None
+            spectra = _sliding_spectra(cells[part], s, x1 - x0, u, v)
+            masks = _sliding_spectra(known.astype(float), s, x1 - x0, u, v) if gaps else None
             mine = order[(iy[order] >= y0) & (iy[order] < y1)]
             cut = np.searchsorted(ix[mine], np.arange(x0, x1 + 1))
             for x, spectrum in enumerate(spectra):
                 mask = next(masks) if gaps else None
                 here = mine[cut[x]:cut[x + 1]]
                 at = iy[here] - y0
-                own = spectrum[at]
+                own = spectrum.take(at, 1)
                 if gaps:
-                    count = np.rint(mask[at, 0, 0].real)
-                    level = own[:, 0, 0].real / np.maximum(count, 1)
-                    own = own - level[:, None, None] * mask[at]
+                    flat = mask.take(at, 1)
+                    count = np.rint(flat[0].real)
+                    flat *= own[0].real / np.maximum(count, 1)
+                    own -= flat
                     seen = count > 0
                 else:
                     seen = np.ones(len(here), bool)
-                profile = np.log1p(own.real ** 2 + own.imag ** 2).reshape(len(here), -1) @ ring
-                out[s]["mean"][here] = np.where(seen, profile.mean(1), np.nan)
-                out[s]["variance"][here] = np.where(seen, profile.var(1), np.nan)
+                squares = own.view(float)
+                squares *= squares
+                power = squares[:, ::2] + squares[:, 1::2]
+                profile = ring @ np.log1p(power, out=power)
+                out[s]["mean"][here] = np.where(seen, profile.mean(0), np.nan)
+                out[s]["variance"][here] = np.where(seen, profile.var(0), np.nan)
     return out
 
 
@@ -335,34 +341,33 @@ def _sfs(b: Block, scales: Sequence[int], iy, ix) -> dict[int, dict[str, np.ndar
     centre = g8[iy, ix]
     radii = [s // 2 for s in scales]
     rmax = max(radii)
-    lengths = {r: np.ones((len(iy), SFS_DIRECTIONS)) for r in radii}
-    devs = {r: np.zeros((len(iy), SFS_DIRECTIONS)) for r in radii}
-    steps = {r: np.zeros((len(iy), SFS_DIRECTIONS)) for r in radii}
+    steps = {r: np.zeros((SFS_DIRECTIONS, len(iy))) for r in radii}
+    devs = {r: np.zeros((SFS_DIRECTIONS, len(iy))) for r in radii}
+    cells, here = g8.ravel(), iy * b.n + ix
     for d in range(SFS_DIRECTIONS):
         th = np.pi * d / SFS_DIRECTIONS
         for sign in (1, -1):
-            alive = np.ones(len(iy), bool)
+            # Only the lines that still grow are followed.
+            alive = np.flatnonzero(~np.isnan(centre))
             k = 0
             while True:
                 k += 1
                 dx = int(np.rint(sign * k * np.cos(th)))
                 dy = -int(np.rint(sign * k * np.sin(th)))
                 reach = max(abs(dx), abs(dy))
-                if reach > rmax or not alive.any():
+                if reach > rmax or not len(alive):
                     break
-                v = g8[iy + dy, ix + dx]
-                diff = np.abs(v - centre)
-                with np.errstate(invalid="ignore"):
-                    alive &= diff < SFS_THRESHOLD
+                diff = np.abs(cells[here[alive] + (dy * b.n + dx)] - centre[alive])
+                grows = diff < SFS_THRESHOLD
+                alive, diff = alive[grows], diff[grows]
                 for r in radii:
                     if reach <= r:
-                        lengths[r][:, d] += alive
-                        steps[r][:, d] += alive
-                        devs[r][:, d] += np.where(alive, diff, 0.0)
+                        steps[r][d, alive] += 1
+                        devs[r][d, alive] += diff
     out = {}
     for s, r in zip(scales, radii):
-        ln = lengths[r]
-        dev = devs[r] / np.maximum(steps[r], 1)
+        ln = np.ascontiguousarray(steps[r].T) + 1
+        dev = np.ascontiguousarray(devs[r].T) / np.maximum(ln - 1, 1)
         half = SFS_DIRECTIONS // 2
         pair_max = np.maximum(ln[:, :half], ln[:, half:])
         pair_min = np.minimum(ln[:, :half], ln[:, half:])

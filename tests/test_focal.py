@@ -341,3 +341,11 @@ def test_filed_features_equal_the_computed_ones(spark):
     filed = spatial.write_spatial_features(df, tempfile.mkdtemp(prefix="run-", dir="/tmp"), spec)
     rows = lambda frame: sorted(map(str, frame.select("zone", "period", "x", "y", "feature", "scale", "output", "value").collect()))
     assert rows(filed) == rows(spatial.spatial_long(df, spec)) and filed.count() == (vals.size - len(holes)) * 10
+
+
+def test_spectra_hold_only_what_the_rings_average():
+    from terrapane.operators.blocks import _ring_matrix
+    u, v, weights = _ring_matrix(31)
+    assert (u[0], v[0]) == (0, 0) and not weights[:, 0].any()
+    assert (weights[:, 1:] > 0).sum(0).tolist() == [1] * (len(u) - 1) and len(u) < 0.85 * 16 * 31
+    assert abs(weights.sum(1) - 1).max() < 1e-12
