@@ -4,18 +4,28 @@ Each byte is coded as eight binary decisions.  For every decision and every
 context of up to six preceding bytes there is a Krichevsky-Trofimov
 estimate, and context-tree weighting mixes the estimates along all depths:
 each context splits into longer ones as far as the training text supports
-it.  The counts come from the whole training text.  The tree keeps every
-context that follows at least one in 2**SHARE_BITS bytes, so its size is
-bounded at any corpus size; what a context's kept children do not cover
-stays with it as one further branch, so probabilities still add up to one.
+it.  Every context of the training text is a node of the tree, so the model
+grows with the corpus.  What a context has never seen is left to the longest
+shorter one that has, and probabilities still add up to one.
 
-A smoothed word-frequency score is computed beside it as a base line.
+Such a tree does not fit into one process:
+
+1. Counts are partitioned by the nearest three bytes of context, so whole
+   branches of the tree meet in one task.
+2. Contexts of up to two bytes, whose number is bounded, form the top of the
+   tree.  It is weighed from sums over the branches and sent to all tasks.
+3. Texts are dealt into chunks.  A chunk asks each branch once for every
+   distinct context and byte in it, and adds up the answers per text.
+
+A smoothed word-frequency score is computed beside it as a base line; its
+counts take the same way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,28 +34,32 @@ from pyspark.sql import functions as F
 
 from terrapane.llm.folds import fold
 from terrapane.llm.tables import stored
-from terrapane.llm.textbytes import Block, KeyTable, blocks, fingerprint, mix, owners
+from terrapane.llm.textbytes import Block, KeyTable, blocks, fingerprint, owners
 from terrapane.sources.tables import table_path
 
-#: Bytes of context.
-DEPTH = 6
-#: A context is kept if it precedes at least 2**-SHARE_BITS of all bytes: at most 2**SHARE_BITS contexts per depth.
-SHARE_BITS = 16
-#: Words with at least 2**-WORD_BITS of all tokens are looked up in a broadcast table, the others joined.
-WORD_BITS = 19
-#: Bytes read before a task sums its counts, and keys that it holds before it hands them on.
-FOLD_AT = 1 << 20
+#: Bytes of context, and of those in the top of the tree.
+DEPTH, TOP = 6, 2
+#: Parts of the tree and of the vocabulary, as a power of two.
+PART_BITS = 9
+#: Bytes of text whose contexts and words are counted, or asked for, at once.
+CHUNK_BYTES = 12 << 20
 #: Key that stands for the end of a text among the words.
 END_WORD = 1
 _WORD, _GRAM = 0, 1
+_KEY_BITS = {_WORD: 64, _GRAM: 8 * DEPTH + 8}
 _BREAKS = int.from_bytes(b"\n" * DEPTH)
+#: Spreads the nearest three bytes of context over the parts; the inverse gives them back.
+_SPREAD = 0x9E3779
+_GATHER = pow(_SPREAD, -1, 1 << 24)
+_HALF = np.log(0.5)
 
 
-def text_symbols(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Context of DEPTH bytes and coded byte at every position, and each text's first position.
+def text_symbols(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """Key of the context of DEPTH bytes and the coded byte at every position, and each text's first position.
 
-    A text ends with a byte 0 and begins after line breaks; the preceding
-    byte is the lowest one of the context.
+    A text ends with a byte 0 and begins after line breaks.  From the highest
+    byte down, a key holds the context from the nearest byte on, then the
+    coded byte; the nearest three bytes are spread by a multiplication.
     """
     data = block.data.astype(np.uint64)
     seen = np.append(np.full(DEPTH, 10, np.uint64), data)
@@ -59,58 +73,91 @@ def text_symbols(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         low = np.uint64((1 << 8 * (k + 1)) - 1)
         context[at] = context[at] & low | np.uint64(_BREAKS) & ~low
     data[block.end] = 0
-    return context[1:], data[1:], block.start - 1
+    key = context.byteswap() >> np.uint64(8) | data
+    near = (key >> np.uint64(32)) * np.uint64(_SPREAD) & np.uint64(0xFFFFFF)
+    return (near << np.uint64(32) | key & np.uint64(0xFFFFFFFF))[1:], block.start - 1
 
 
-def _word_keys(block: Block) -> tuple[np.ndarray, np.ndarray]:
+def text_words(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """Key of every word, and the index of each text's first word (one more at the end)."""
     start, end, first = block.words()
     return np.maximum(fingerprint(block.sums(fold=True), start, end), 2), first
 
 
-def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words and of context-and-byte runs, summed within the task."""
-    kept = {_WORD: (np.zeros(0, np.uint64), np.zeros(0, np.int64)), _GRAM: (np.zeros(0, np.uint64), np.zeros(0, np.int64))}
-    fresh: dict[int, list[np.ndarray]] = {_WORD: [], _GRAM: []}
-
-    def fold_in(kind: int) -> None:
-        new = np.concatenate(fresh[kind] or [np.zeros(0, np.uint64)])
-        fresh[kind] = []
-        keys, count = np.unique(new, return_counts=True)
-        old, sums = kept[kind]
-        both, total = np.concatenate([old, keys]), np.concatenate([sums, count])
-        order = np.argsort(both, kind="stable")
-        both, total = both[order], total[order]
-        start = np.flatnonzero(np.append(True, both[1:] != both[:-1])[:len(both)])
-        kept[kind] = both[start], np.add.reduceat(total, start) if len(start) else total
-
-    def rows(kind: int) -> pa.RecordBatch:
-        keys, count = kept[kind]
-        kept[kind] = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys.view(np.int64)),
-                                           pa.array(count)], names=["kind", "key", "seen"])
-
-    size = 0
+def _counted(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys and how often each occurs."""
+    keys = np.concatenate(parts or [np.zeros(0, np.uint64)])
+    keys.sort()
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    return keys[first], np.diff(np.append(first, len(keys)))
+
+
+def _counted_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[int, tuple[np.ndarray, np.ndarray]]]:
+    """Keys and counts of words and of contexts with bytes, for about CHUNK_BYTES of text at a time."""
+    fresh, size = {_WORD: [], _GRAM: []}, 0
     for _, block in blocks(batches):
-        words, _ = _word_keys(block)
-        context, data, _ = text_symbols(block)
-        fresh[_WORD] += [words, np.full(len(block), END_WORD, np.uint64)]
-        fresh[_GRAM].append(context << np.uint64(8) | data)
-        size += len(data)
-        if size > FOLD_AT:
-            size = 0
-            for kind in (_WORD, _GRAM):
-                fold_in(kind)
-                if len(kept[kind][0]) > FOLD_AT:
-                    yield rows(kind)
-    for kind in (_WORD, _GRAM):
-        fold_in(kind)
-        yield rows(kind)
+        fresh[_WORD] += [text_words(block)[0], np.full(len(block), END_WORD, np.uint64)]
+        fresh[_GRAM].append(text_symbols(block)[0])
+        size += len(block.data)
+        if size >= CHUNK_BYTES:
+            yield {kind: _counted(fresh.pop(kind)) for kind in (_WORD, _GRAM)}
+            fresh, size = {_WORD: [], _GRAM: []}, 0
+    if size:
+        yield {kind: _counted(fresh.pop(kind)) for kind in (_WORD, _GRAM)}
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Bytes of equal rank side by side, which compress well in a shuffle."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def _pack_keys(keys: np.ndarray) -> bytes:
+    return _pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpack_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(data, np.uint64), dtype=np.uint64)
+
+
+def _in_parts(kind: int, keys: np.ndarray) -> list[tuple[int, int, int]]:
+    """Number, first and last position of every part that sorted keys fall into."""
+    edge = np.arange(1, 1 << PART_BITS, dtype=np.uint64) << np.uint64(_KEY_BITS[kind] - PART_BITS)
+    cut = [0, *np.searchsorted(keys, edge).tolist(), len(keys)]
+    return [(kind << PART_BITS | k, a, z) for k, (a, z) in enumerate(zip(cut, cut[1:])) if z > a]
+
+
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in _counted_chunks(batches):
+        rows = [(part, _pack_keys(keys[a:z]), _pack(seen[a:z]))
+                for kind, (keys, seen) in chunk.items() for part, a, z in _in_parts(kind, keys)]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))],
+                                         names=["part", "keys", "seen"])
+
+
+def _add_up(table: pa.Table) -> pa.Table:
+    """One row for all counts of a part."""
+    keys = np.concatenate([_unpack_keys(k) for k in table["keys"].to_pylist()])
+    seen = np.concatenate([_unpack(s, np.int64) for s in table["seen"].to_pylist()])
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    seen = np.add.reduceat(seen[order], first)
+    return pa.table({"part": table["part"][:1], "keys": pa.array([_pack_keys(keys[first])], pa.binary()),
+                     "seen": pa.array([_pack(seen)], pa.binary()), "total": [int(seen.sum())], "kinds": [len(first)]})
 
 
 def gather_counts(docs: DataFrame) -> DataFrame:
-    """Corpus counts (kind, key, seen), kept in the shared folder."""
-    return stored(docs.select("text").mapInArrow(_gather, "kind int, key long, seen long")
-                  .groupBy("kind", "key").agg(F.sum("seen").alias("seen")))
+    """Corpus counts of words and of contexts with their next byte, kept in the shared folder.
+
+    One row for each part of the keys: part, keys, seen (both packed), total
+    (sum of the counts) and kinds (number of keys).
+    """
+    return stored(docs.select("text").mapInArrow(_gather, "part int, keys binary, seen binary").groupBy("part")
+                  .applyInArrow(_add_up, "part int, keys binary, seen binary, total long, kinds long"))
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -123,118 +170,223 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + series - np.log(shift)
 
 
-def _bit_counts(counts: np.ndarray) -> np.ndarray:
-    """Counts of the 511 nodes of the byte tree (index 1: root, 256 and up: bytes) from byte counts."""
-    out = np.zeros((len(counts), 512))
-    out[:, 256:] = counts
-    for k in range(255, 0, -1):
-        out[:, k] = out[:, 2 * k] + out[:, 2 * k + 1]
+_SMALL = np.arange(1 << 12)
+_SMALL_GAMMA = {x: _log_gamma(_SMALL + x) for x in (0.5, 1.0)}
+
+
+def _count_gamma(counts: np.ndarray, more: float) -> np.ndarray:
+    """Logarithm of the gamma function of counts + ``more``, small counts from a table."""
+    out = _SMALL_GAMMA[more][np.minimum(counts, len(_SMALL) - 1)]
+    large = np.flatnonzero(counts >= len(_SMALL))
+    out[large] = _log_gamma(counts[large] + more)
     return out
 
 
-def _in_slices(values, counts: np.ndarray) -> np.ndarray:
-    """Apply ``values`` to the byte-tree counts of some contexts at a time, which bounds memory."""
-    return np.concatenate([values(_bit_counts(counts[k:k + 1024]))
-                           for k in range(0, len(counts), 1024)])
+def block_probability(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """Log-probability that the Krichevsky-Trofimov estimator gives to so many decisions."""
+    return _count_gamma(zeros, 0.5) + _count_gamma(ones, 0.5) - _count_gamma(zeros + ones, 1.0) - np.log(np.pi)
 
 
-def _block_probability(bits: np.ndarray) -> np.ndarray:
-    """Log-probability that the Krichevsky-Trofimov estimator gives to all decisions at each inner node."""
-    a, b = bits[:, 2::2], bits[:, 3::2]
-    return _log_gamma(a + 0.5) + _log_gamma(b + 0.5) - _log_gamma(a + b + 1) - np.log(np.pi)
+class Branches:
+    """Part of the tree below its top: all contexts of more than TOP bytes for some keys and their counts.
 
+    Keys without a count are contexts or bytes that were asked for only.
+    """
 
-def _next_one(bits: np.ndarray) -> np.ndarray:
-    return ((bits[:, 3::2] + 0.5) / (bits[:, 2::2] + bits[:, 3::2] + 1)).astype(np.float32)
+    def __init__(self, keys: np.ndarray, seen: np.ndarray):
+        #: From DEPTH bytes of context up: distinct contexts with byte, their counts, and the place of each in the next list.
+        self.pairs, self.seen, self.place = [keys], [seen], []
+        for _ in range(DEPTH - TOP - 1):
+            last = self.pairs[-1]
+            pairs, place = np.unique(last >> np.uint64(16) << np.uint64(8) | last & np.uint64(255), return_inverse=True)
+            self.seen.append(np.bincount(place, self.seen[-1], len(pairs)).astype(np.int64))
+            self.pairs.append(pairs)
+            self.place.append(place)
+        near = (self.pairs[-1] >> np.uint64(8)) * np.uint64(_GATHER) & np.uint64(0xFFFFFF)
+        self.top = (near >> np.uint64(8)).astype(np.int64)
+
+    def weigh(self, bit: int) -> list[tuple]:
+        """Nodes of one of the eight decisions, by depth from DEPTH up.
+
+        Each depth has the first pair and the pairs' numbers of its nodes, their
+        counts of zeros and ones, weighted log-probability, the share that stays
+        with their own estimate, and their parents' numbers.
+        """
+        out = []
+        for d, (pairs, seen) in enumerate(zip(self.pairs, self.seen)):
+            node = pairs >> np.uint64(8 - bit)
+            new = np.append(True, node[1:] != node[:-1])
+            first, number = np.flatnonzero(new), np.cumsum(new) - 1
+            ones = np.add.reduceat(seen * (pairs >> np.uint64(7 - bit) & np.uint64(1)).astype(np.int64), first)
+            zeros = np.add.reduceat(seen, first) - ones
+            own = weighted = block_probability(zeros, ones)
+            stay, up = np.ones(len(first)), None
+            if d:
+                up = number[self.place[d - 1][out[-1][0]]]
+                weighted = np.logaddexp(own, np.bincount(up, out[-1][4], len(first))) + _HALF
+                stay = np.exp(own + _HALF - weighted)
+                out[-1] = *out[-1][:6], up
+            out.append((first, number, zeros, ones, weighted, stay, None))
+        return out
+
+    def sums(self) -> Iterator[tuple[np.ndarray, ...]]:
+        """For the top of the tree: context, node of the byte tree, zeros, ones and log-probability of each branch."""
+        for bit in range(8):
+            first, _, zeros, ones, weighted, _, _ = self.weigh(bit)[-1]
+            yield self.top[first], self._node(bit, first), zeros, ones, weighted
+
+    def _node(self, bit: int, first: np.ndarray) -> np.ndarray:
+        return (1 << bit) + ((self.pairs[-1][first] & np.uint64(255)) >> np.uint64(8 - bit)).astype(np.int64)
+
+    def log2(self, tree: ContextTree) -> np.ndarray:
+        """Log2-probability of every key's byte after its context."""
+        out = np.zeros(len(self.pairs[0]))
+        for bit in range(8):
+            depths = self.weigh(bit)
+            first = depths[-1][0]
+            row, node = tree.row[self.top[first]], self._node(bit, first)
+            mixed, left, last = (x[row, node].astype(np.float64) for x in (tree.mixed, tree.left, tree.last))
+            for _, number, zeros, ones, _, stay, up in reversed(depths):
+                if up is not None:
+                    mixed, left, last = mixed[up], left[up], last[up]
+                last = np.where(zeros + ones > 0, (ones + 0.5) / (zeros + ones + 1), last)
+                mixed, left = mixed + left * stay * last, left * (1 - stay)
+            one = np.clip(mixed, 1e-7, 1 - 1e-7)[number]
+            out += np.log2(np.where(self.pairs[0] >> np.uint64(7 - bit) & np.uint64(1) == 1, one, 1 - one))
+        return out
 
 
 @dataclass
 class ContextTree:
-    """Log2-probability of each byte (columns) after each kept context (rows), and the contexts' row numbers."""
-    table: np.ndarray
-    contexts: list[KeyTable]
-    offsets: list[int]
-
-    @staticmethod
-    def build(levels: list[tuple[np.ndarray, np.ndarray]]) -> "ContextTree":
-        """From kept contexts and their byte counts, one pair per depth from 0 on."""
-        half = np.log(0.5)
-        parents = [None] + [np.searchsorted(levels[d - 1][0], keys & np.uint64((1 << 8 * (d - 1)) - 1))
-                            for d, (keys, _) in enumerate(levels) if d]
-        weighted, stay, rest_one = None, [None] * len(levels), [None] * len(levels)
-        for d in range(len(levels) - 1, -1, -1):
-            counts = levels[d][1]
-            own = _in_slices(_block_probability, counts)
-            if weighted is None:
-                weighted, stay[d] = own, np.ones(own.shape, np.float32)
-                continue
-            rest, below = counts.copy(), np.zeros_like(own)
-            np.subtract.at(rest, parents[d + 1], levels[d + 1][1])
-            np.add.at(below, parents[d + 1], weighted)
-            rest_one[d] = _in_slices(_next_one, rest)
-            weighted = np.logaddexp(half + own, half + below + _in_slices(_block_probability, rest))
-            stay[d] = np.exp(half + own - weighted).astype(np.float32)
-        table, open_share, mixed = [], np.ones((1, 255), np.float32), np.zeros((1, 255), np.float32)
-        for d, (_, counts) in enumerate(levels):
-            if d:
-                open_share, mixed = open_share[parents[d]], mixed[parents[d]]
-            mixed = mixed + open_share * stay[d] * _in_slices(_next_one, counts)
-            open_share = open_share * (1 - stay[d])
-            one = mixed if rest_one[d] is None else mixed + open_share * rest_one[d]
-            one = np.clip(one, 1e-7, 1 - 1e-7)
-            log = np.zeros((len(counts), 512), np.float32)
-            for k in range(1, 256):
-                log[:, 2 * k] = log[:, k] + np.log2(1 - one[:, k - 1])
-                log[:, 2 * k + 1] = log[:, k] + np.log2(one[:, k - 1])
-            table.append(log[:, 256:].copy())
-        offsets = np.cumsum([0] + [len(t) for t in table]).tolist()
-        return ContextTree(np.concatenate(table), [KeyTable(keys) for keys, _ in levels], offsets)
-
-    def log2(self, block: Block) -> np.ndarray:
-        """Log2-probability of each text, its end included."""
-        context, data, first = text_symbols(block)
-        row = np.zeros(len(data), np.int64)
-        at = np.arange(len(data))
-        for d in range(1, len(self.contexts)):
-            found = self.contexts[d].find(context[at] & np.uint64((1 << 8 * d) - 1))
-            hit = found >= 0
-            at = at[hit]
-            row[at] = found[hit] + self.offsets[d]
-        total = np.append(0, np.cumsum(self.table.ravel()[row * 256 + data.astype(np.int64)], dtype=np.float64))
-        return total[np.append(first[1:], len(data))] - total[first]
+    """Top of the tree: the known contexts of up to TOP bytes (rows) with the nodes of the byte tree (columns).
+
+    ``mixed`` is the probability of a one as far as it is settled, ``left`` the
+    share that longer contexts decide, ``last`` the context's own estimate,
+    and ``row`` the row of the longest known context for any TOP bytes.
+    """
+    mixed: np.ndarray
+    left: np.ndarray
+    last: np.ndarray
+    row: np.ndarray
+
+    @cached_property
+    def table(self) -> np.ndarray:
+        """Log2-probability of each byte (columns) where no longer context is known."""
+        one = np.clip(self.mixed + self.left * self.last, 1e-7, 1 - 1e-7)
+        log = np.zeros((len(one), 512), np.float32)
+        for k in range(1, 256):
+            log[:, 2 * k] = log[:, k] + np.log2(1 - one[:, k])
+            log[:, 2 * k + 1] = log[:, k] + np.log2(one[:, k])
+        return log[:, 256:]
 
 
 def fit_context_tree(counts: DataFrame) -> ContextTree:
-    """Choose the contexts to keep and weigh the tree."""
-    grams = counts.where(F.col("kind") == _GRAM)
-    total = grams.agg(F.sum("seen")).first()[0] or 0
-    context = F.shiftright("key", 8)
-    depths = F.explode(F.array(*[F.struct(F.lit(d).alias("depth"), context.bitwiseAND((1 << 8 * d) - 1).alias("context"))
-                                 for d in range(DEPTH + 1)])).alias("at")
-    by_byte = (grams.select(depths, F.col("key").bitwiseAND(255).alias("byte"), "seen")
-               .groupBy("at.depth", "at.context", "byte").agg(F.sum("seen").alias("seen")))
-    kept = (by_byte.groupBy("depth", "context").agg(F.sum("seen").alias("all"),
-                                                    F.collect_list(F.struct("byte", "seen")).alias("bytes"))
-            .where((F.col("all") >= max(1, total >> SHARE_BITS)) | (F.col("depth") == 0))
-            .select("depth", "context", F.explode("bytes").alias("b")).select("depth", "context", "b.byte", "b.seen"))
-    table = kept.toArrow()
-    depth, keys, byte, seen = (table[c].to_numpy() for c in ("depth", "context", "byte", "seen"))
-    levels = []
-    for d in range(DEPTH + 1):
-        at = depth == d
-        contexts, row = np.unique(keys[at].astype(np.uint64), return_inverse=True)
-        if d and not len(contexts):
-            break
-        level = np.zeros((max(len(contexts), 1), 256), np.float64)
-        np.add.at(level, (row, byte[at].astype(np.int64)), seen[at])
-        levels.append((contexts if len(contexts) else np.zeros(1, np.uint64), level))
-    return ContextTree.build(levels)
-
-
-def _row_key(ids: pa.Array, block: Block) -> np.ndarray:
-    """Value of each row's id and text, by which its rare words are gathered."""
-    known = ids.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
-    return mix(known + fingerprint(block.sums(), block.start, block.end)).view(np.int64)
+    """Weigh the top of the tree from sums over all branches."""
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for keys, seen in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                for columns in Branches(_unpack_keys(keys), _unpack(seen, np.int64)).sums():
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns],
+                                                     names=["context", "node", "zeros", "ones", "below"])
+
+    found = (counts.where(F.col("part") >= _GRAM << PART_BITS).select("keys", "seen")
+             .mapInArrow(sums, "context long, node long, zeros long, ones long, below double")
+             .groupBy("context", "node").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "below"))).toArrow())
+    context, node, *values = (found[c].to_numpy() for c in ("context", "node", "zeros", "ones", "below"))
+    levels, known = [], context
+    for depth in range(TOP, -1, -1):
+        contexts, row = np.unique(known, return_inverse=True)
+        if depth == TOP:
+            zeros, ones, below = (np.zeros((len(contexts), 256), v.dtype) for v in values)
+            for out, v in zip((zeros, ones, below), values):
+                out[row, node] = v
+        else:
+            levels[-1][-1] = row
+            size = len(contexts) if depth else 1
+            zeros, ones, below = (_by_parent(v, row, size) for v in (zeros, ones, weighted))
+        own = block_probability(zeros.ravel(), ones.ravel()).reshape(zeros.shape)
+        weighted = np.logaddexp(own, below) + _HALF
+        levels.append([contexts, zeros, ones, np.exp(own + _HALF - weighted), None])
+        known = contexts >> 8 if depth > 1 else np.zeros_like(contexts)
+    mixed, left, last = np.zeros((1, 256)), np.ones((1, 256)), np.full((1, 256), 0.5)
+    rows, longest, offset = [], np.zeros(1 << 8 * TOP, np.int64), 0
+    for depth, (contexts, zeros, ones, stay, up) in enumerate(reversed(levels)):
+        if depth:
+            mixed, left, last = mixed[up], left[up], last[up]
+            every = np.arange(1 << 8 * TOP) >> 8 * (TOP - depth)
+            place = np.minimum(np.searchsorted(contexts, every), max(len(contexts) - 1, 0))
+            hit = contexts[place] == every if len(contexts) else np.zeros(len(every), bool)
+            longest[hit] = place[hit] + offset
+        last = np.where(zeros + ones > 0, (ones + 0.5) / (zeros + ones + 1), last)
+        mixed, left = mixed + left * stay * last, left * (1 - stay)
+        rows.append([x.astype(np.float32) for x in (mixed, left, last)])
+        offset += len(mixed)
+    return ContextTree(*(np.concatenate(x) for x in zip(*rows)), longest)
+
+
+def _by_parent(values: np.ndarray, parent: np.ndarray, size: int) -> np.ndarray:
+    out = np.zeros((size, values.shape[1]), values.dtype)
+    np.add.at(out, parent, values)
+    return out
+
+
+def _ask(table: pa.Table) -> pa.Table:
+    """The distinct keys of a chunk of texts, one row for each part."""
+    rows = [(part, _pack_keys(keys[a:z])) for kind, keys in _chunk_keys(table).items() for part, a, z in _in_parts(kind, keys)]
+    part, keys = zip(*rows)
+    return pa.table({"part": pa.array(part, pa.int32()), "chunk": pa.array([table["chunk"][0].as_py()] * len(part), pa.int32()),
+                     "keys": pa.array(keys, pa.binary())})
+
+
+def _chunk_keys(table: pa.Table) -> dict[int, np.ndarray]:
+    found = list(_counted_chunks(iter(table.to_batches())))
+    return {kind: found[0][kind][0] if len(found) == 1 else _counted([x[kind][0] for x in found])[0] for kind in (_WORD, _GRAM)}
+
+
+def _answer(tree):
+    """Counts of the words, or log2-probabilities of the bytes, that the chunks ask a part for."""
+    def run(asked: pa.Table, counts: pa.Table) -> pa.Table:
+        if not len(asked):
+            return pa.table({"chunk": pa.array([], pa.int32()), "part": pa.array([], pa.int32()), "values": pa.array([], pa.binary())})
+        wanted = [_unpack_keys(k) for k in asked["keys"].to_pylist()]
+        known, seen = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        if len(counts):
+            known, seen = _unpack_keys(counts["keys"][0].as_py()), _unpack(counts["seen"][0].as_py(), np.int64)
+        keys, _ = _counted([known, *wanted])
+        values = np.zeros(len(keys), np.int64)
+        values[np.searchsorted(keys, known)] = seen
+        if asked["part"][0].as_py() >= _GRAM << PART_BITS:
+            values = Branches(keys, values).log2(tree.value).astype(np.float32)
+        return pa.table({"chunk": asked["chunk"], "part": asked["part"],
+                         "values": pa.array([_pack(values[np.searchsorted(keys, k)]) for k in wanted], pa.binary())})
+    return run
+
+
+def _score(norm: float):
+    """Add up the answers for every text of a chunk."""
+    def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        order = np.argsort(answers["part"].to_numpy())
+        part, values = answers["part"].to_numpy()[order], answers["values"].take(pa.array(order)).to_pylist()
+        grams = int(np.searchsorted(part, _GRAM << PART_BITS))
+        seen = np.concatenate([_unpack(v, np.int64) for v in values[:grams]])
+        log2 = np.concatenate([_unpack(v, np.float32) for v in values[grams:]])
+        keys = {kind: KeyTable(k) for kind, k in _chunk_keys(texts).items()}
+        word_score = np.log10((seen + 0.5) / norm)
+        end = keys[_WORD].find(np.array([END_WORD], np.uint64))[0]
+        out = []
+        for batch, block in blocks(iter(texts.to_batches())):
+            words, first = text_words(block)
+            at, row = keys[_WORD].find(words), owners(first)
+            symbols, start = text_symbols(block)
+            bits = np.add.reduceat(log2[keys[_GRAM].find(symbols)], start, dtype=np.float64)
+            out.append(pa.RecordBatch.from_arrays(
+                [batch.column(batch.schema.get_field_index("doc_id")), pa.array(np.diff(first) + 1),
+                 pa.array(np.bincount(row[seen[at] > 0], minlength=len(block)) + int(seen[end] > 0)),
+                 pa.array(np.bincount(row, word_score[at], len(block)) + word_score[end]), pa.array(bits * np.log10(2)),
+                 pa.array(-bits / (block.end - block.start + 1))],
+                names=["doc_id", "n_tokens", "n_known", "base_score", "score", "bits_per_byte"]))
+        return pa.Table.from_batches(out)
+    return run
 
 
 def score_texts(docs: DataFrame, counts: DataFrame, tree: ContextTree) -> DataFrame:
@@ -244,57 +396,19 @@ def score_texts(docs: DataFrame, counts: DataFrame, tree: ContextTree) -> DataFr
     bits_per_byte.  Null texts are scored as empty ones, whose only token is
     the end.  Equal rows get equal results.
     """
-    context = docs.sparkSession.sparkContext
-    words = counts.where(F.col("kind") == _WORD)
-    total, distinct = words.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count("*")).first()
-    norm = total + 0.5 * (distinct + 1)
-    least = max(1, total >> WORD_BITS)
-    common = words.where((F.col("seen") >= least) | (F.col("key") == END_WORD)).select("key", "seen").toArrow()
-    keys = KeyTable(common["key"].to_numpy().astype(np.int64).view(np.uint64))
-    log = np.append(np.log10((common["seen"].to_numpy() + 0.5) / norm), 0.0)
-    end = log[keys.find(np.array([END_WORD], np.uint64))][0] if total else float(np.log10(0.5 / norm))
-    shared, word_table = context.broadcast(tree), context.broadcast((keys, log))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (keys, log), tree = word_table.value, shared.value
-        for batch, block in blocks(batches):
-            words, first = _word_keys(block)
-            row, found = owners(first), keys.find(words)
-            known = np.bincount(row[found >= 0], minlength=len(block)) + (total > 0)
-            bits = tree.log2(block)
-            ids = batch.column(batch.schema.get_field_index("doc_id"))
-            yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(_row_key(ids, block)), pa.array(np.diff(first) + 1), pa.array(known),
-                 pa.array(np.bincount(row, log[found], len(block)) + end), pa.array(bits * np.log10(2)),
-                 pa.array(-bits / (block.end - block.start + 1))],
-                names=["doc_id", "row", "n_tokens", "common", "common_score", "score", "bits_per_byte"])
-
-    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Words outside the broadcast table, and one row with the end's key per text to count equal rows."""
-        keys, _ = word_table.value
-        for batch, block in blocks(batches):
-            words, first = _word_keys(block)
-            out = keys.find(words) < 0
-            own = _row_key(batch.column(batch.schema.get_field_index("doc_id")), block)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.append(own[owners(first)[out]], own)),
-                 pa.array(np.append(words[out], np.full(len(own), END_WORD, np.uint64)).view(np.int64))],
-                names=["row", "key"])
-
-    texts = docs.select("doc_id", "text")
-    scored = texts.mapInArrow(score, "doc_id long, row long, n_tokens long, common long, common_score double, "
-                                     "score double, bits_per_byte double")
-    other = texts.mapInArrow(rare, "row long, key long")
-    seen = F.coalesce("seen", F.lit(0))
-    is_end = F.col("key") == END_WORD
-    rest = (other.join(words.where((F.col("seen") < least) & (F.col("key") != END_WORD)).select("key", "seen"), "key", "left")
-            .groupBy("row").agg(F.count(F.when(is_end, 1)).alias("copies"), F.count("seen").alias("known"),
-                                F.sum(F.when(~is_end, F.log10((seen + 0.5) / F.lit(norm)))).alias("rare_score")))
-    return scored.join(rest, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("common") + F.col("known") / F.col("copies")).cast("long").alias("n_known"),
-        F.lit(int(total)).cast("long").alias("train_tokens"),
-        (F.col("common_score") + F.coalesce(F.col("rare_score") / F.col("copies"), F.lit(0.0))).alias("base_score"),
-        "score", "bits_per_byte")
+    total, distinct = (counts.where(F.col("part") < _GRAM << PART_BITS)
+                       .agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0))).first())
+    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
+    chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // CHUNK_BYTES + 1)).cast("int")
+    texts = docs.select(chunk.alias("chunk"), "doc_id", "text").groupBy("chunk")
+    answers = (texts.applyInArrow(_ask, "part int, chunk int, keys binary").groupBy("part")
+               .cogroup(counts.select("part", "keys", "seen").groupBy("part"))
+               .applyInArrow(_answer(docs.sparkSession.sparkContext.broadcast(tree)), "chunk int, part int, values binary"))
+    return (texts.cogroup(answers.groupBy("chunk"))
+            .applyInArrow(_score(total + 0.5 * (distinct + 1)), "doc_id long, n_tokens long, n_known long, base_score double, "
+                                                                "score double, bits_per_byte double")
+            .select("doc_id", "n_tokens", "n_known", F.lit(int(total)).cast("long").alias("train_tokens"), "base_score", "score",
+                    "bits_per_byte"))
 
 
 def document_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -137,6 +137,50 @@ def test_word_scores_match_plain_rule_and_model_adds_up(docs, texts):
         assert math.isclose(r.base_score, want, rel_tol=1e-9) and r.score < 0
 
 
+def test_every_context_of_the_training_text_is_in_the_model(spark):
+    """Scores equal a plain context-tree weighting over all contexts, however rare."""
+    train = {i: prose(300 + i, 60, 40) for i in range(12)}
+    docs = spark.createDataFrame(list((train | {20: prose(320, 50, 40), 21: "", 22: None, 23: train[3]}).items()), "doc_id long, text string")
+    seen = defaultdict(lambda: [0, 0])
+
+    def decisions(text):
+        data = b"\n" * 6 + (text or "").encode() + b"\0"
+        for k in range(6, len(data)):
+            for j in range(8):
+                yield data[k - 6:k], (1 << j) | data[k] >> (8 - j), data[k] >> (7 - j) & 1
+
+    for text in train.values():
+        for context, node, bit in decisions(text):
+            for d in range(7):
+                seen[context[6 - d:], node][bit] += 1
+    longer = defaultdict(list)
+    for context, node in list(seen):
+        if context:
+            longer[context[1:], node].append(context)
+    weighted, own = {}, {}
+    for context, node in sorted(seen, key=lambda x: -len(x[0])):
+        a, b = seen[context, node]
+        own[context, node] = math.lgamma(a + .5) + math.lgamma(b + .5) - math.lgamma(a + b + 1) - math.log(math.pi)
+        below = sum(weighted[c, node] for c in longer[context, node])
+        weighted[context, node] = np.logaddexp(own[context, node], below) - math.log(2) if len(context) < 6 else own[context, node]
+
+    def one(context, node):
+        mixed, left, last = 0, 1, 0.5
+        for d in range(7):
+            key = context[6 - d:], node
+            if key not in seen:
+                break
+            last = (seen[key][1] + 0.5) / (sum(seen[key]) + 1)
+            stay = math.exp(own[key] - math.log(2) - weighted[key]) if d < 6 else 1
+            mixed, left = mixed + left * stay * last, left * (1 - stay)
+        return mixed + left * last
+
+    counts = context_tree.gather_counts(docs.where("doc_id < 20"))
+    for r in context_tree.score_texts(docs, counts, context_tree.fit_context_tree(counts)).join(docs, "doc_id").collect():
+        want = sum(math.log10(p if bit else 1 - p) for context, node, bit in decisions(r.text) for p in [one(context, node)])
+        assert math.isclose(r.score, want, rel_tol=1e-4), r.doc_id
+
+
 def test_mix_reaches_capped_targets(spark):
     rows = [(i, "w " * (1 + i % 9), "abcd"[min(i % 40, 3)]) for i in range(4000)] + [(5000, None, None), (5001, "", "e")]
     out = mixing.mix_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
