@@ -339,3 +339,18 @@ def test_similarity_join_shuffles_only_texts_that_may_have_a_partner(spark):
     texts = spark.createDataFrame([(i, f"text {i}") for i in range(-20, 200)], "doc_id long, text string")
     open_ids = texts.where("doc_id % 10 = 0").select("doc_id")
     assert sorted(r.doc_id for r in _possible(texts, open_ids).collect()) == list(range(-20, 200, 10))
+
+
+def test_versions_of_a_text_meet_in_one_group_of_the_similarity_join(spark):
+    """Versions too different to link share a group more often than their smallest tokens agree."""
+    r, rows = random.Random(5), []
+    for family in range(20):
+        base = prose(400 + family, 300).split(" ")
+        for version in range(12):
+            rows.append((100 * family + version, " ".join(w if r.random() > 0.06 else f"v{version}x{k}" for k, w in enumerate(base))))
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    signed = texts.mapInArrow(similarity_join._signatures, "doc_id long, n_shingles long, digest long, lowest array<long>")
+    found = similarity_join._with_common_token(texts.select("doc_id"), signed).join(signed, "doc_id").collect()
+    assert len(found) == len(rows) and all(x.common in x.lowest for x in found)
+    groups, smallest = ({(x.doc_id // 100, key(x)) for x in found} for key in (lambda x: x.common, lambda x: x.lowest[0]))
+    assert len(groups) <= 0.7 * len(smallest)
